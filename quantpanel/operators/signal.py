@@ -1,7 +1,7 @@
 """Signal construction on the daily panel.
 
-Two window axes: per asset through time (``ASSET``) and per date across assets
-(``CROSS``). All per-asset windows share one specification, so after the single
+Two window axes: per asset through time (:func:`asset_window`) and per date across
+assets (:func:`cross_window`). All per-asset windows share one specification, so after the single
 exchange by ``barrid`` Spark only sorts once and chains the window operators,
 filters included, inside that stage. The cross-sectional step adds one exchange
 by ``date``; the evaluation tables downstream aggregate by ``date`` and reuse it.
@@ -21,8 +21,16 @@ from pyspark.sql import functions as F
 from quantpanel.functions.columns import nan_to_null, safe_log1p
 from quantpanel.sources.schemas import PANEL_COLUMNS, SIGNAL_COLUMNS
 
-ASSET = Window.partitionBy("barrid").orderBy("date")
-CROSS = Window.partitionBy("date")
+
+def asset_window() -> Window:
+    """Per asset through time."""
+    return Window.partitionBy("barrid").orderBy("date")
+
+
+def cross_window() -> Window:
+    """Per date across assets."""
+    return Window.partitionBy("date")
+
 
 # Momentum recipe: 230 trailing rows of log return, skipping the latest 22 rows
 # (about one month), alpha = 0.05 * score * specific risk, price screen at $5.
@@ -47,9 +55,9 @@ def with_forward_returns(
     """
     cols: dict[str, Column] = {}
     for h in horizons:
-        ahead = F.lead(return_col, h).over(ASSET) * scale
+        ahead = F.lead(return_col, h).over(asset_window()) * scale
         if h == 1:
-            cols["next_date"] = F.lead("date", 1).over(ASSET)
+            cols["next_date"] = F.lead("date", 1).over(asset_window())
             cols["next_return"] = ahead
         else:
             cols[f"next_return_{h}"] = ahead
@@ -62,7 +70,7 @@ def lagged_price_filter(df: DataFrame, min_price: float = MIN_PRICE) -> DataFram
     The asset's first row and rows with a NULL or NaN previous price drop.
     Adds ``prev_price``.
     """
-    return df.withColumn("prev_price", nan_to_null(F.lag("price").over(ASSET))).where(
+    return df.withColumn("prev_price", nan_to_null(F.lag("price").over(asset_window()))).where(
         F.col("prev_price") > min_price
     )
 
@@ -88,19 +96,19 @@ def trailing_sum(
     NULL unless all ``window`` rows exist and hold a non-NULL value. Computed
     from a running sum and count, in time linear in the rows.
     """
-    running = ASSET.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = asset_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = df.withColumns(
         {
-            "_rn": F.row_number().over(ASSET),
+            "_rn": F.row_number().over(asset_window()),
             "_s": F.coalesce(F.sum(col).over(running), F.lit(0.0)),
             "_c": F.count(col).over(running),
         }
     )
     far = skip + window
-    hi_s = F.lag("_s", skip).over(ASSET) if skip else F.col("_s")
-    hi_c = F.lag("_c", skip).over(ASSET) if skip else F.col("_c")
-    lo_s = F.lag("_s", far, 0.0).over(ASSET)
-    lo_c = F.lag("_c", far, 0).over(ASSET)
+    hi_s = F.lag("_s", skip).over(asset_window()) if skip else F.col("_s")
+    hi_c = F.lag("_c", skip).over(asset_window()) if skip else F.col("_c")
+    lo_s = F.lag("_s", far, 0.0).over(asset_window())
+    lo_c = F.lag("_c", far, 0).over(asset_window())
     value = F.when((F.col("_rn") >= far) & (hi_c - lo_c == window), hi_s - lo_s)
     return staged.withColumn(out, value).drop("_rn", "_s", "_c")
 
@@ -112,8 +120,8 @@ def cross_sectional_zscore(df: DataFrame, col: str = "signal", out: str = "score
     or 0 (fewer than two values, or all equal).
     """
     x = F.col(col)
-    sd = F.stddev_samp(x).over(CROSS)
-    return df.withColumn(out, F.when(sd > 0, (x - F.avg(x).over(CROSS)) / sd))
+    sd = F.stddev_samp(x).over(cross_window())
+    return df.withColumn(out, F.when(sd > 0, (x - F.avg(x).over(cross_window())) / sd))
 
 
 def scale_alpha(df: DataFrame, ic: float = MOMENTUM_IC) -> DataFrame:
@@ -159,8 +167,8 @@ def momentum_signal(
 
 
 __all__ = [
-    "ASSET",
-    "CROSS",
+    "asset_window",
+    "cross_window",
     "MIN_PRICE",
     "MOMENTUM_IC",
     "MOMENTUM_SKIP",
