@@ -21,8 +21,8 @@ def total_return(r: str | Column) -> Column:
 
 
 def compounded_return(r: str | Column) -> Column:
-    """``prod(1 + r) - 1`` computed in log space; -1 on a wipe-out day."""
-    return total_return(r)
+    """``prod(1 + r) - 1``, exact for any return."""
+    return F.product(1 + col_(r)) - 1
 
 
 def annual_return(r: str | Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantpanel.functions.columns import SQRT_TRADING_DAYS, TRADING_DAYS, safe_log1p
-from quantpanel.functions.stats import annual_sharpe, series_metrics, total_return
+from quantpanel.functions.stats import annual_sharpe, compounded_return, series_metrics
 
 RUN = ("run_id",)
 
@@ -186,7 +186,7 @@ def monthly_returns(returns: DataFrame, keys: Sequence[str] = RUN) -> DataFrame:
     """Compounded return per calendar month and the number of dates in it."""
     month = F.trunc("date", "month").alias("month")
     return returns.groupBy(*keys, month).agg(
-        total_return("return").alias("monthly_return"), F.count(F.lit(1)).alias("n_days")
+        compounded_return("return").alias("monthly_return"), F.count(F.lit(1)).alias("n_days")
     )
 
 
@@ -198,7 +198,7 @@ def yearly_performance(returns: DataFrame, keys: Sequence[str] = RUN) -> DataFra
         (F.avg(r) * TRADING_DAYS).alias("annual_return"),
         (F.stddev_samp(r) * SQRT_TRADING_DAYS).alias("annual_vol"),
         annual_sharpe(r).alias("sharpe_ratio"),
-        total_return(r).alias("total_return"),
+        compounded_return(r).alias("total_return"),
     )
 
 

@@ -21,6 +21,7 @@ from quantpanel.operators.ic import daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
 from quantpanel.plans.common import run_weights, signal_with_forward, weighted_returns, with_panel_fields
+from quantpanel.sources.panel import require_rows
 from quantpanel.sources.tables import (
     path_of,
     read_backtest_runs,
@@ -230,7 +231,8 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
 
 def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     """Every table of the portfolio report, lazily."""
-    weights = run_weights(spark, table_dir)
+    weights = require_rows(run_weights(spark, table_dir), "weights")
+    sig = require_rows(signal_with_forward(spark, table_dir), "signal")
     weighted = weighted_returns(spark, table_dir)
     daily = perf.portfolio_returns(weighted)
     cum = perf.drawdown(perf.cumulative_log_return(daily))
@@ -249,7 +251,6 @@ def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame
             F.col("rolling_turnover").alias("two_sided_turnover"),
         )
     )
-    sig = signal_with_forward(spark, table_dir)
     ics = daily_ic(sig, method="rank")
     factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
     fit = regression.ols_by_group(
