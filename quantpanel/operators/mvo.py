@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
+from quantpanel.sources.sinks import materialize
+
 ZERO_INVESTMENT = "ZeroInvestment"
 ZERO_BETA = "ZeroBeta"
 KNOWN_CONSTRAINTS = (ZERO_BETA, ZERO_INVESTMENT)
@@ -133,13 +135,6 @@ def factor_covariance_matrix(cov: DataFrame, factors: Sequence[str] = RISK_FACTO
     return cov.groupBy("date").agg(*cells).dropna()
 
 
-_MOMENT_NAMES = (
-    [f"m_{i}_{j}" for i in range(3) for j in range(i, 3)]
-    + [f"xa_{i}" for i in range(3)]
-    + [f"xb_{i}" for i in range(3)]
-    + ["su", "sub", "subb", "sua", "suab"]
-)
-
 _MULTIPLIERS = StructType(
     [StructField("date", DateType())]
     + [StructField(c, DoubleType()) for c in ("lam0", "lam1", "g0", "g1", "g2")]
@@ -216,7 +211,9 @@ def factor_risk_mvo(
         .where(F.col("size").isNotNull() & F.col("value").isNotNull())
     )
     fmat = factor_covariance_matrix(factor_cov)
-    assets = assets.join(fmat.select("date"), "date", "left_semi")
+    # The eligible assets feed both the moments and the final weights; store
+    # them once instead of recomputing the signal for each branch.
+    assets = materialize(assets.join(fmat.select("date"), "date", "left_semi"), "mvo_assets")
     u = 1.0 / (F.col("specific_risk") * F.col("specific_risk"))
     x = [F.col("predicted_beta"), F.col("size"), F.col("value")]
     a, b = F.col("alpha"), F.col("predicted_beta")

@@ -20,7 +20,14 @@ from quantpanel.operators.configs import parse_backtest_configs as parse_configs
 from quantpanel.operators.ic import daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
-from quantpanel.plans.common import run_weights, signal_with_forward, weighted_returns, with_panel_fields
+from quantpanel.plans.common import (
+    forward_panel,
+    run_weights,
+    signal_with_forward,
+    weighted_returns,
+    with_panel_fields,
+)
+from quantpanel.sources.sinks import materialize
 from quantpanel.sources.panel import require_rows
 from quantpanel.sources.tables import (
     path_of,
@@ -231,9 +238,11 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
 
 def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     """Every table of the portfolio report, lazily."""
-    weights = require_rows(run_weights(spark, table_dir), "weights")
+    # Cleaned weights feed returns, leverage and turnover: store them once.
+    weights = materialize(require_rows(run_weights(spark, table_dir), "weights"), "report_weights")
     sig = require_rows(signal_with_forward(spark, table_dir), "signal")
-    weighted = weighted_returns(spark, table_dir)
+    fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
+    weighted = weights.join(fwd, ["date", "barrid"], "left")
     daily = perf.portfolio_returns(weighted)
     cum = perf.drawdown(perf.cumulative_log_return(daily))
     lev = perf.leverage(weights)

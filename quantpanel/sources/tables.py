@@ -51,10 +51,16 @@ def clean_run_weights(weights: DataFrame) -> DataFrame:
     """Collapse exact copies and drop NULL weights.
 
     Rows equal in ``(run_id, date, barrid)`` are copies, so the key decides.
-    The dedupe is a hash aggregate with a map-side partial step; a rewritten
-    year doubles rows but never a single key beyond two.
+    The rows are hashed by ``(run_id, barrid)`` first: the dedupe and every
+    per-run, per-asset window (turnover) then share that one exchange, and a
+    partition holds at most one row per trading day of a run's asset, however
+    large the run.
     """
-    return weights.where(F.col("weight").isNotNull()).dropDuplicates(["run_id", "date", "barrid"])
+    return (
+        weights.where(F.col("weight").isNotNull())
+        .repartition("run_id", "barrid")
+        .dropDuplicates(["run_id", "date", "barrid"])
+    )
 
 
 def read_year_weights(spark: SparkSession, directory: str) -> DataFrame:
