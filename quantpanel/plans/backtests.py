@@ -22,6 +22,7 @@ from quantpanel.operators.mvo import (
 )
 from quantpanel.plans.common import signal, signal_with_forward
 from quantpanel.sources.panel import require_rows
+from quantpanel.sources.schemas import RUN_YEAR_WEIGHTS, WEIGHTS, with_year
 from quantpanel.sources.sinks import (
     fresh_dir,
     list_partition_values,
@@ -124,7 +125,7 @@ def run_mvo_backtest(spark: SparkSession, table_dir: str, out_dir: str | None =
     require_rows(sig, "signal")
     target = out_dir or fresh_dir(spark, "mvo_backtest")
     write_year_outputs(mvo_weights(sig, DEFAULT_GAMMA, BOTH), target)
-    return spark.read.parquet(target).select("date", "barrid", "weight")
+    return spark.read.schema(with_year(WEIGHTS)).parquet(target).select("date", "barrid", "weight")
 
 
 def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: str | None = None) -> DataFrame:
@@ -176,7 +177,7 @@ def run_configured_backtests(spark: SparkSession, table_dir: str, out_dir: str |
         replace_partitions(staged, target, ["run_id", "year"])
     if not path_exists(spark, target):
         return weights.limit(0)
-    return spark.read.parquet(target).select("run_id", "date", "barrid", "weight")
+    return spark.read.schema(RUN_YEAR_WEIGHTS).parquet(target).select("run_id", "date", "barrid", "weight")
 
 
 __all__ = [

@@ -28,7 +28,7 @@ from quantpanel.sources.panel import (
     require_columns,
     require_rows,
 )
-from quantpanel.sources.schemas import ASSET_DAYS, SIGNAL_COLUMNS
+from quantpanel.sources.schemas import ASSET_DAYS, SIGNAL, SIGNAL_COLUMNS, SIGNAL_STAGE, with_year
 from quantpanel.sources.sinks import (
     fresh_dir,
     materialize,
@@ -70,7 +70,7 @@ def ingest_asset_panel(
     good = checked.where(F.col("reason").isNull()).drop("reason")
     write_table(good.withColumn("year", F.year("date")), clean_dir, ["year"])
     write_table(checked.where(F.col("reason").isNotNull()), bad_dir)
-    return spark.read.parquet(clean_dir).select(*RECORD_COLUMNS)
+    return spark.read.schema(with_year(ASSET_DAYS)).parquet(clean_dir).select(*RECORD_COLUMNS)
 
 
 def ticker_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, target_dir: st
         write_mark(spark, state, dt.datetime.combine(last_day, dt.time()))
     if not path_exists(spark, data):
         return deliveries.limit(0)
-    return spark.read.parquet(data).select(*RECORD_COLUMNS)
+    return spark.read.schema(with_year(ASSET_DAYS)).parquet(data).select(*RECORD_COLUMNS)
 
 
 def upsert_asset_deliveries(spark: SparkSession, table_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -191,20 +191,23 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
     stage_dir = os.path.join(store_dir, "stage")
     signal_dir = os.path.join(store_dir, "signal")
     batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch")
+    def stored(path, schema):
+        return spark.read.schema(with_year(schema)).parquet(path).drop("year")
+
     if batch.isEmpty():
-        return spark.read.parquet(signal_dir).select(*SIGNAL_COLUMNS) if path_exists(spark, signal_dir) else _finish(_stage(batch))
+        return stored(signal_dir, SIGNAL) if path_exists(spark, signal_dir) else _finish(_stage(batch))
     first_build = not path_exists(spark, stage_dir)
     merge_latest(batch, panel_dir)
-    stored_panel = spark.read.parquet(panel_dir).drop("year")
+    stored_panel = stored(panel_dir, ASSET_DAYS)
     if first_build:
         stage = materialize(_stage(stored_panel), "signal_stage")
         write_table(stage.withColumn("year", F.year("date")), stage_dir, ["year"])
         write_table(_finish(stage).withColumn("year", F.year("date")), signal_dir, ["year"])
-        return spark.read.parquet(signal_dir).select(*SIGNAL_COLUMNS)
+        return stored(signal_dir, SIGNAL)
 
     assets = batch.select("barrid").distinct()
     fresh = materialize(_stage(stored_panel.join(assets, "barrid", "left_semi")), "stage_fresh")
-    old_stage = spark.read.parquet(stage_dir).drop("year")
+    old_stage = stored(stage_dir, SIGNAL_STAGE)
     old = old_stage.join(assets, "barrid", "left_semi")
     cols = [c for c in fresh.columns if c not in ("date", "barrid")]
     same = None
@@ -220,7 +223,7 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
     )
     changed = materialize(diff, "changed_dates")
     if changed.isEmpty():
-        return spark.read.parquet(signal_dir).select(*SIGNAL_COLUMNS)
+        return stored(signal_dir, SIGNAL)
     years = [r["y"] for r in changed.select(F.year("date").alias("y")).distinct().collect()]
     in_years = F.year("date").isin(years)
     new_stage = old_stage.where(in_years).join(assets, "barrid", "left_anti").unionByName(
@@ -228,11 +231,11 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
     )
     new_stage = materialize(new_stage, "stage_years")
     rescored = _finish(new_stage.join(changed, "date", "left_semi"))
-    kept = spark.read.parquet(signal_dir).drop("year").where(in_years).join(changed, "date", "left_anti")
+    kept = stored(signal_dir, SIGNAL).where(in_years).join(changed, "date", "left_anti")
     new_signal = kept.select(*SIGNAL_COLUMNS).unionByName(rescored)
     replace_partitions(new_stage.withColumn("year", F.year("date")), stage_dir, ["year"])
     replace_partitions(new_signal.withColumn("year", F.year("date")), signal_dir, ["year"])
-    return spark.read.parquet(signal_dir).select(*SIGNAL_COLUMNS)
+    return stored(signal_dir, SIGNAL)
 
 
 def refresh_signal_incremental(spark: SparkSession, deliveries: DataFrame, store_dir: str) -> DataFrame:

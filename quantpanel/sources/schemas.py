@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -96,6 +97,34 @@ SIGNAL_COLUMNS = PANEL_COLUMNS + ["signal", "score", "alpha"]
 
 CONSTRAINT_LIST = ArrayType(StringType())
 
+# Raw-signal stage and signal tables as stored (dates, ids, decimals).
+SIGNAL_STAGE = StructType(
+    [
+        StructField("date", DateType()),
+        StructField("barrid", StringType()),
+        StructField("ticker", StringType()),
+        StructField("price", DoubleType()),
+        StructField("return", DoubleType()),
+        StructField("specific_risk", DoubleType()),
+        StructField("predicted_beta", DoubleType()),
+        StructField("signal", DoubleType()),
+    ]
+)
+
+SIGNAL = StructType(
+    SIGNAL_STAGE.fields + [StructField("score", DoubleType()), StructField("alpha", DoubleType())]
+)
+
+
+def with_year(schema: StructType) -> StructType:
+    """The schema of a table stored partitioned by ``year``."""
+    return StructType(schema.fields + [StructField("year", IntegerType())])
+
+
+RUN_YEAR_WEIGHTS = StructType(
+    WEIGHTS.fields + [StructField("run_id", LongType()), StructField("year", IntegerType())]
+)
+
 __all__ = [
     "ASSET_DAYS",
     "ASSET_EXPOSURES",
@@ -105,6 +134,10 @@ __all__ = [
     "FACTOR_RETURNS",
     "PANEL_COLUMNS",
     "RUN_WEIGHTS",
+    "RUN_YEAR_WEIGHTS",
+    "SIGNAL",
+    "SIGNAL_STAGE",
     "SIGNAL_COLUMNS",
     "WEIGHTS",
+    "with_year",
 ]

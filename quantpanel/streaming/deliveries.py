@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quantpanel.operators.quality import lag_days
 from quantpanel.plans.ingest import RECORD_COLUMNS, merge_latest, refresh_signal
-from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL_COLUMNS
+from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS, with_year
 from quantpanel.sources.sinks import fresh_dir, path_exists, replace_partitions
 from quantpanel.sources.tables import path_of
 
@@ -62,7 +62,7 @@ def stream_panel(spark: SparkSession, source: str, store_dir: str, max_files: in
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
     if not path_exists(spark, table):
         return spark.createDataFrame([], ASSET_DAYS)
-    return spark.read.parquet(table).select(*RECORD_COLUMNS)
+    return spark.read.schema(with_year(ASSET_DAYS)).parquet(table).select(*RECORD_COLUMNS)
 
 
 def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -78,8 +78,8 @@ def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: i
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
     signal_dir = os.path.join(store_dir, "signal")
     if not path_exists(spark, signal_dir):
-        return spark.createDataFrame([], "date date, barrid string").limit(0)
-    return spark.read.parquet(signal_dir).select(*SIGNAL_COLUMNS)
+        return spark.createDataFrame([], SIGNAL)
+    return spark.read.schema(with_year(SIGNAL)).parquet(signal_dir).select(*SIGNAL_COLUMNS)
 
 
 def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -127,7 +127,7 @@ def _returns_for(
         .where(F.col("weight").isNotNull())
     )
     held = weights.select("barrid").distinct()
-    panel = spark.read.parquet(panel_table).drop("year").join(held, "barrid", "left_semi")
+    panel = spark.read.schema(with_year(ASSET_DAYS)).parquet(panel_table).drop("year").join(held, "barrid", "left_semi")
     order = Window.partitionBy("barrid").orderBy("date")
     ret = F.nanvl(F.col("return"), F.lit(None).cast("double"))
     fwd = panel.select("date", "barrid", (F.lead(ret).over(order) / 100).alias("next_return"))
