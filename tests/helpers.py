@@ -5,13 +5,25 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+DATE_COLUMNS = {"date", "next_date", "month", "first_date", "last_date", "peak_date", "trough_date", "recovery_date"}
+
+
+def _text(series: pd.Series) -> np.ndarray:
+    """Values as text with one spelling for every kind of NULL."""
+    return np.array(["NULL" if pd.isna(v) else str(v) for v in series.astype(object)])
+
 
 def normalise(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
-        if str(out[c].dtype).startswith("datetime64") or c in ("date", "next_date", "month"):
-            out[c] = pd.to_datetime(out[c]).dt.tz_localize(None) if hasattr(pd.to_datetime(out[c]).dt, "tz") and pd.to_datetime(out[c]).dt.tz is not None else pd.to_datetime(out[c])
-    return out.sort_values(keys).reset_index(drop=True)
+        if c in DATE_COLUMNS or str(out[c].dtype).startswith("datetime64"):
+            values = pd.to_datetime(out[c])
+            if getattr(values.dt, "tz", None) is not None:
+                values = values.dt.tz_convert("UTC").dt.tz_localize(None)
+            out[c] = values
+    if keys:
+        out = out.sort_values(keys)
+    return out.reset_index(drop=True)
 
 
 def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, keys: list[str], rtol=1e-9, atol=1e-9):
@@ -20,7 +32,7 @@ def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, keys: list[str],
     want = normalise(want, keys)
     assert len(got) == len(want), (len(got), len(want))
     for k in keys:
-        assert (got[k].astype(str).values == want[k].astype(str).values).all(), f"keys differ in {k}"
+        assert (_text(got[k]) == _text(want[k])).all(), f"keys differ in {k}"
     for c in want.columns:
         if c in keys:
             continue
@@ -32,4 +44,4 @@ def assert_frames_close(got: pd.DataFrame, want: pd.DataFrame, keys: list[str],
             ok = ~np.isnan(b)
             assert np.allclose(a[ok], b[ok], rtol=rtol, atol=atol), f"values differ in {c}"
         else:
-            assert (a.astype(str).values == b.astype(str).values).all(), f"values differ in {c}"
+            assert (_text(a) == _text(b)).all(), f"values differ in {c}"
