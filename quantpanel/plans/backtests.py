@@ -114,7 +114,7 @@ def write_year_outputs(weights: DataFrame, out_dir: str) -> list[int]:
         with_year = with_year.where(~F.col("year").isin(sorted(done)))
     years = sorted(r["year"] for r in with_year.select("year").distinct().collect())
     if years:
-        replace_partitions(with_year, out_dir, ["year"])
+        replace_partitions(with_year, out_dir, ["year"], reads_target=False)
     return years
 
 
@@ -174,7 +174,7 @@ def run_configured_backtests(spark: SparkSession, table_dir: str, out_dir: str |
         finished = spark.createDataFrame(sorted(done), "run_id bigint, year int")
         staged = staged.join(finished, ["run_id", "year"], "left_anti")
     if not staged.isEmpty():
-        replace_partitions(staged, target, ["run_id", "year"])
+        replace_partitions(staged, target, ["run_id", "year"], reads_target=False)
     if not path_exists(spark, target):
         return weights.limit(0)
     return spark.read.schema(RUN_YEAR_WEIGHTS).parquet(target).select("run_id", "date", "barrid", "weight")

@@ -109,7 +109,8 @@ def merge_latest(
     if not years:
         return []
     combined = staged
-    if path_exists(spark, table_path):
+    exists = path_exists(spark, table_path)
+    if exists:
         current = spark.read.parquet(table_path).where(F.col("year").isin(years))
         combined = current.unionByName(staged.select(*current.columns))
     values = [c for c in combined.columns if c not in keys and c != "year"]
@@ -118,7 +119,7 @@ def merge_latest(
         .agg(F.max_by(F.struct(*values), order).alias("_rec"))
         .select(*keys, "year", *[F.col(f"_rec.{c}").alias(c) for c in values])
     )
-    replace_partitions(latest, table_path, ["year"])
+    replace_partitions(latest, table_path, ["year"], reads_target=exists)
     return years
 
 

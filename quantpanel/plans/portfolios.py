@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -27,7 +27,6 @@ from quantpanel.plans.common import (
     weighted_returns,
     with_panel_fields,
 )
-from quantpanel.sources.sinks import materialize
 from quantpanel.sources.panel import require_rows
 from quantpanel.sources.tables import (
     path_of,
@@ -238,28 +237,38 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
 
 def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     """Every table of the portfolio report, lazily."""
-    # Cleaned weights feed returns, leverage and turnover: store them once.
-    weights = materialize(require_rows(run_weights(spark, table_dir), "weights"), "report_weights")
+    # One pass over the weights: the per-asset change (for turnover) is taken
+    # in the (run_id, barrid) partitioning the dedupe already made, then one
+    # join with next returns and one aggregation give return, leverage and
+    # turnover per run and date together.
+    weights = require_rows(run_weights(spark, table_dir), "weights")
     sig = require_rows(signal_with_forward(spark, table_dir), "signal")
     fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
-    weighted = weights.join(fwd, ["date", "barrid"], "left")
-    daily = perf.portfolio_returns(weighted)
-    cum = perf.drawdown(perf.cumulative_log_return(daily))
-    lev = perf.leverage(weights)
-    turn = perf.rolling_mean(perf.daily_turnover(weights), "two_sided_turnover", 252, "rolling_turnover")
-    main = (
-        cum.join(lev, ["run_id", "date"], "left")
-        .join(turn.select("run_id", "date", "rolling_turnover"), ["run_id", "date"], "left")
-        .select(
-            "run_id",
-            "date",
-            "return",
-            "cumulative_log_return",
-            "drawdown",
-            "leverage",
-            F.col("rolling_turnover").alias("two_sided_turnover"),
+    per_asset = Window.partitionBy("run_id", "barrid").orderBy("date")
+    w = F.col("weight")
+    day = (
+        weights.withColumn("_chg", F.abs(w - F.lag("weight").over(per_asset)))
+        .join(fwd, ["date", "barrid"], "left")
+        .groupBy("run_id", "date")
+        .agg(
+            F.sum(w * F.coalesce(F.col("next_return"), F.lit(0.0))).alias("return"),
+            F.sum(F.abs(w)).alias("leverage"),
+            F.coalesce(F.sum("_chg"), F.lit(0.0)).alias("two_sided_turnover"),
         )
     )
+    daily = day.select("run_id", "date", "return")
+    lev = day.select("run_id", "date", "leverage")
+    cum = perf.drawdown(perf.cumulative_log_return(day))
+    turn = perf.rolling_mean(day, "two_sided_turnover", 252, "rolling_turnover")
+    main = perf.rolling_mean(cum, "two_sided_turnover", 252, "rolling_turnover").select(
+        "run_id",
+        "date",
+        "return",
+        "cumulative_log_return",
+        "drawdown",
+        "leverage",
+        F.col("rolling_turnover").alias("two_sided_turnover"),
+    )
     ics = daily_ic(sig, method="rank")
     factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
     fit = regression.ols_by_group(

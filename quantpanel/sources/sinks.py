@@ -66,14 +66,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], reads_target: bool = True
+) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
-    ``df`` may read from ``path`` itself: it is first stored in a fresh staging
-    folder, so the overwrite never reads the files it replaces.
+    When ``df`` may read from ``path`` itself it is first stored in a fresh
+    staging folder, so the overwrite never reads the files it replaces.
     """
-    spark = df.sparkSession
-    staged = materialize(df, "staging")
+    staged = materialize(df, "staging") if reads_target else df
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -97,7 +97,7 @@ def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: i
             F.count(F.when(lag_days() > 1, 1)).alias("late_records"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        replace_partitions(partial.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+        replace_partitions(partial.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"], reads_target=False)
 
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
     if not path_exists(spark, table):
@@ -167,14 +167,19 @@ def stream_returns(
         merge_latest(batch, panel_table)
         if not path_exists(session, weights_table):
             return
-        stored = session.read.parquet(panel_table).select("date", "barrid")
         keys = batch.select("date", "barrid").distinct()
+        stored = (
+            session.read.schema(with_year(ASSET_DAYS))
+            .parquet(panel_table)
+            .select("date", "barrid")
+            .join(keys.select("barrid").distinct(), "barrid", "left_semi")
+        )
+        order = Window.partitionBy("barrid").orderBy("date")
         before = (
-            keys.alias("k")
-            .join(stored.alias("p"), (F.col("k.barrid") == F.col("p.barrid")) & (F.col("p.date") < F.col("k.date")))
-            .groupBy("k.barrid", "k.date")
-            .agg(F.max("p.date").alias("prev"))
-            .select(F.col("prev").alias("date"))
+            stored.withColumn("_prev", F.lag("date").over(order))
+            .join(keys, ["date", "barrid"], "left_semi")
+            .select(F.col("_prev").alias("date"))
+            .where(F.col("date").isNotNull())
         )
         dates = keys.select("date").unionByName(before).distinct()
         weights = session.read.parquet(weights_table).select("run_id", "date")
