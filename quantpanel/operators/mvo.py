@@ -12,23 +12,17 @@ so the whole solve is column arithmetic after one exchange by date.
 Factor risk (``V = X F X' + diag(s^2)``) uses the Woodbury identity
 ``V^-1 = D^-1 - D^-1 X (I + F X'D^-1 X)^-1 F X'D^-1``, which holds for singular
 ``F`` too. Every quantity it needs is a ``u``-weighted moment over the date's
-assets (a 3x3, a 3x2 and a 2x2 matrix and two vectors). Spark aggregates them
-with map-side partial sums; the small per-date solves run in vectorised NumPy
-over batches of dates; the per-date multipliers join back to the assets.
-No N x N matrix is ever formed.
+assets (a 3x3, a 3x2 and a 2x2 matrix and two vectors), again window sums; the
+3x3 and 2x2 solves are closed-form column expressions. No N x N matrix is ever
+formed and no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
-
-from quantpanel.sources.sinks import materialize
 
 ZERO_INVESTMENT = "ZeroInvestment"
 ZERO_BETA = "ZeroBeta"
@@ -135,60 +129,38 @@ def factor_covariance_matrix(cov: DataFrame, factors: Sequence[str] = RISK_FACTO
     return cov.groupBy("date").agg(*cells).dropna()
 
 
-_MULTIPLIERS = StructType(
-    [StructField("date", DateType())]
-    + [StructField(c, DoubleType()) for c in ("lam0", "lam1", "g0", "g1", "g2")]
-)
-
-
-def _solve_factor_dates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per-date Woodbury solve, vectorised over the dates of each batch."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        d = len(pdf)
-        M = np.zeros((d, 3, 3))
-        for i in range(3):
-            for j in range(i, 3):
-                M[:, i, j] = M[:, j, i] = pdf[f"m_{i}_{j}"].to_numpy()
-        Fm = np.zeros((d, 3, 3))
-        for i in range(3):
-            for j in range(3):
-                Fm[:, i, j] = pdf[f"f_{i}_{j}"].to_numpy()
-        xa = np.stack([pdf[f"xa_{i}"].to_numpy() for i in range(3)], axis=1)
-        # X'D^-1 A, columns: ones, beta
-        xA = np.zeros((d, 3, 2))
-        xA[:, :, 0] = np.stack([pdf[f"xb_{i}"].to_numpy() for i in range(3)], axis=1)
-        xA[:, 0, 1] = pdf["m_0_0"].to_numpy()
-        xA[:, 1, 1] = pdf["m_0_1"].to_numpy()
-        xA[:, 2, 1] = pdf["m_0_2"].to_numpy()
-        AA = np.zeros((d, 2, 2))
-        AA[:, 0, 0] = pdf["su"].to_numpy()
-        AA[:, 0, 1] = AA[:, 1, 0] = pdf["sub"].to_numpy()
-        AA[:, 1, 1] = pdf["subb"].to_numpy()
-        Aa = np.stack([pdf["sua"].to_numpy(), pdf["suab"].to_numpy()], axis=1)
-        G = np.linalg.solve(np.eye(3)[None, :, :] + Fm @ M, Fm)
-        AVA = AA - np.transpose(xA, (0, 2, 1)) @ G @ xA
-        AVa = Aa - (np.transpose(xA, (0, 2, 1)) @ G @ xa[:, :, None])[:, :, 0]
-        dependent = pdf["dependent"].to_numpy().astype(bool)
-        lam = np.zeros((d, 2))
-        full = ~dependent
-        if full.any():
-            lam[full] = np.linalg.solve(AVA[full], AVa[full][:, :, None])[:, :, 0]
-        if dependent.any():
-            lam[dependent, 0] = AVa[dependent, 0] / AVA[dependent, 0, 0]
-        xr = xa - (xA @ lam[:, :, None])[:, :, 0]
-        g = (G @ xr[:, :, None])[:, :, 0]
-        yield pd.DataFrame(
-            {
-                "date": pdf["date"],
-                "lam0": lam[:, 0],
-                "lam1": lam[:, 1],
-                "g0": g[:, 0],
-                "g1": g[:, 1],
-                "g2": g[:, 2],
-            }
-        )
+def _inv3(k: list[list[Column]]) -> tuple[list[list[Column]], Column]:
+    """Adjugate and determinant of a 3x3 matrix of columns."""
+    adj = [
+        [
+            k[1][1] * k[2][2] - k[1][2] * k[2][1],
+            k[0][2] * k[2][1] - k[0][1] * k[2][2],
+            k[0][1] * k[1][2] - k[0][2] * k[1][1],
+        ],
+        [
+            k[1][2] * k[2][0] - k[1][0] * k[2][2],
+            k[0][0] * k[2][2] - k[0][2] * k[2][0],
+            k[0][2] * k[1][0] - k[0][0] * k[1][2],
+        ],
+        [
+            k[1][0] * k[2][1] - k[1][1] * k[2][0],
+            k[0][1] * k[2][0] - k[0][0] * k[2][1],
+            k[0][0] * k[1][1] - k[0][1] * k[1][0],
+        ],
+    ]
+    det = k[0][0] * adj[0][0] + k[0][1] * adj[1][0] + k[0][2] * adj[2][0]
+    return adj, det
+
+
+def _named(prefix: str, rows: int, cols: int) -> list[list[Column]]:
+    return [[F.col(f"{prefix}{i}{j}") for j in range(cols)] for i in range(rows)]
+
+
+def _dot(terms) -> Column:
+    total = None
+    for t in terms:
+        total = t if total is None else total + t
+    return total
 
 
 def factor_risk_mvo(
@@ -202,48 +174,90 @@ def factor_risk_mvo(
     ``x = (predicted_beta, size, value)`` for factors beta, size, value. Dates
     without the full 3x3 ``F`` are skipped. When the two constraints are
     dependent on a date only ``sum(w) = 0`` is kept.
+
+    With ``u = 1/s^2`` and ``M = X'D^-1 X`` (window sums over the date), the
+    Woodbury identity gives ``V^-1 = D^-1 - D^-1 X G X'D^-1`` with
+    ``G = (I + F M)^-1 F``. The multipliers follow from 3x3 and 2x2 systems of
+    per-date moments, solved in closed form as column expressions in staged
+    projections; each asset then gets
+    ``w = u (alpha - lambda_0 - lambda_1 b - x'g) / gamma``. One exchange by
+    date, no Python and no join back.
     """
     if gamma <= 0:
         raise ValueError("gamma must be above 0")
+    fmat = factor_covariance_matrix(factor_cov)
     assets = (
         eligible_assets(signal)
         .join(exposures.select("date", "barrid", "size", "value"), ["date", "barrid"])
         .where(F.col("size").isNotNull() & F.col("value").isNotNull())
+        .join(fmat, "date")
     )
-    fmat = factor_covariance_matrix(factor_cov)
-    # The eligible assets feed both the moments and the final weights; store
-    # them once instead of recomputing the signal for each branch.
-    assets = materialize(assets.join(fmat.select("date"), "date", "left_semi"), "mvo_assets")
     u = 1.0 / (F.col("specific_risk") * F.col("specific_risk"))
     x = [F.col("predicted_beta"), F.col("size"), F.col("value")]
     a, b = F.col("alpha"), F.col("predicted_beta")
-    sums = []
+    cs = Window.partitionBy("date")
+    sums: dict[str, Column] = {}
     for i in range(3):
         for j in range(i, 3):
-            sums.append(F.sum(u * x[i] * x[j]).alias(f"m_{i}_{j}"))
-    sums += [F.sum(u * x[i] * a).alias(f"xa_{i}") for i in range(3)]
-    sums += [F.sum(u * x[i]).alias(f"xb_{i}") for i in range(3)]
-    sums += [
-        F.sum(u).alias("su"),
-        F.sum(u * b).alias("sub"),
-        F.sum(u * b * b).alias("subb"),
-        F.sum(u * a).alias("sua"),
-        F.sum(u * a * b).alias("suab"),
-        (F.min(b) == F.max(b)).alias("dependent"),
-    ]
-    moments = assets.groupBy("date").agg(*sums).join(fmat, "date")
-    multipliers = moments.mapInPandas(_solve_factor_dates, _MULTIPLIERS)
-    resid = (
-        a
-        - F.col("lam0")
-        - F.col("lam1") * b
-        - F.col("g0") * x[0]
-        - F.col("g1") * x[1]
-        - F.col("g2") * x[2]
+            sums[f"_m{i}{j}"] = F.sum(u * x[i] * x[j]).over(cs)
+        sums[f"_xa{i}"] = F.sum(u * x[i] * a).over(cs)
+        sums[f"_xb{i}"] = F.sum(u * x[i]).over(cs)
+    sums["_su"] = F.sum(u).over(cs)
+    sums["_sua"] = F.sum(u * a).over(cs)
+    sums["_dep"] = F.min(b).over(cs) == F.max(b).over(cs)
+    df = assets.withColumns(sums)
+
+    def m(i: int, j: int) -> Column:
+        return F.col(f"_m{min(i, j)}{max(i, j)}")
+
+    fm = [[F.col(f"f_{i}_{j}") for j in range(3)] for i in range(3)]
+    # K = I + F M, then its adjugate and determinant.
+    df = df.withColumns(
+        {
+            f"_k{i}{j}": _dot(fm[i][t] * m(t, j) for t in range(3)) + (1.0 if i == j else 0.0)
+            for i in range(3)
+            for j in range(3)
+        }
     )
-    return assets.join(multipliers, "date").select(
-        "date", "barrid", (u * resid / F.lit(float(gamma))).alias("weight")
+    adj, det = _inv3(_named("_k", 3, 3))
+    df = df.withColumns({f"_ki{i}{j}": adj[i][j] for i in range(3) for j in range(3)}).withColumn("_kdet", det)
+    kinv = [[F.col(f"_ki{i}{j}") / F.col("_kdet") for j in range(3)] for i in range(3)]
+    # G = K^-1 F
+    df = df.withColumns(
+        {f"_g{i}{j}": _dot(kinv[i][t] * fm[t][j] for t in range(3)) for i in range(3) for j in range(3)}
+    )
+    g = _named("_g", 3, 3)
+    # X'D^-1 A with A = [ones, beta] (beta is the first exposure), and X'D^-1 alpha.
+    xA = [[F.col(f"_xb{i}"), m(0, i)] for i in range(3)]
+    xa = [F.col(f"_xa{i}") for i in range(3)]
+    stage = {f"_gA{i}{p}": _dot(g[i][t] * xA[t][p] for t in range(3)) for i in range(3) for p in range(2)}
+    stage.update({f"_ga{i}": _dot(g[i][t] * xa[t] for t in range(3)) for i in range(3)})
+    df = df.withColumns(stage)
+    gA = _named("_gA", 3, 2)
+    ga = [F.col(f"_ga{i}") for i in range(3)]
+    # A'V^-1 A and A'V^-1 alpha
+    AA = [[F.col("_su"), F.col("_xb0")], [F.col("_xb0"), m(0, 0)]]
+    Aa = [F.col("_sua"), F.col("_xa0")]
+    stage = {
+        f"_v{p}{q}": AA[p][q] - _dot(xA[t][p] * gA[t][q] for t in range(3)) for p in range(2) for q in range(2)
+    }
+    stage.update({f"_r{p}": Aa[p] - _dot(xA[t][p] * ga[t] for t in range(3)) for p in range(2)})
+    df = df.withColumns(stage)
+    v = _named("_v", 2, 2)
+    r = [F.col("_r0"), F.col("_r1")]
+    det2 = v[0][0] * v[1][1] - v[0][1] * v[1][0]
+    dep = F.col("_dep")
+    df = df.withColumns(
+        {
+            "_lam0": F.when(dep, r[0] / v[0][0]).otherwise((r[0] * v[1][1] - v[0][1] * r[1]) / det2),
+            "_lam1": F.when(dep, F.lit(0.0)).otherwise((v[0][0] * r[1] - v[1][0] * r[0]) / det2),
+        }
     )
+    lam = [F.col("_lam0"), F.col("_lam1")]
+    # g = G X'D^-1 (alpha - A lambda)
+    df = df.withColumns({f"_gv{i}": ga[i] - gA[i][0] * lam[0] - gA[i][1] * lam[1] for i in range(3)})
+    resid = a - lam[0] - lam[1] * b - _dot(F.col(f"_gv{i}") * x[i] for i in range(3))
+    return df.select("date", "barrid", (u * resid / F.lit(float(gamma))).alias("weight"))
 
 
 __all__ = [
