@@ -61,6 +61,16 @@ def complete_dates(wide: DataFrame) -> DataFrame:
     return wide.dropna()
 
 
+def select_series(long: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Keep the named series of a long return table, or drop some (e.g. a benchmark)."""
+    out = long
+    if include is not None:
+        out = out.where(F.col("quantile").isin(*include))
+    if exclude:
+        out = out.where(~F.col("quantile").isin(*exclude))
+    return out
+
+
 def unpivot_returns(wide: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Wide ``(date, p_1.., spread)`` to long ``(date, quantile, return)``; keeps NULLs."""
     cols = list(series) if series is not None else [c for c in wide.columns if c != "date"]
@@ -124,6 +134,7 @@ __all__ = [
     "quantile_metrics",
     "quantile_performance",
     "quantile_returns",
+    "select_series",
     "series_labels",
     "unpivot_returns",
 ]

@@ -34,6 +34,7 @@ from quantpanel.sources.tables import (
     read_exposures,
     read_factor_covariance,
     read_factor_returns,
+    read_run_weights,
 )
 
 CONSTRAINT_TOLERANCE = 1e-4
@@ -241,7 +242,8 @@ def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame
     # in the (run_id, barrid) partitioning the dedupe already made, then one
     # join with next returns and one aggregation give return, leverage and
     # turnover per run and date together.
-    weights = require_rows(run_weights(spark, table_dir), "weights")
+    require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")
+    weights = run_weights(spark, table_dir)
     sig = require_rows(signal_with_forward(spark, table_dir), "signal")
     fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
     per_asset = Window.partitionBy("run_id", "barrid").orderBy("date")

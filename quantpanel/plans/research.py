@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quantpanel.functions.columns import safe_log1p
 from quantpanel.functions.stats import daily_sharpe, information_ratio
 from quantpanel.operators import diagnostics, ic, quantiles, regression, risk
+from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels
 from quantpanel.operators.signal import (
     cross_sectional_zscore,
     lagged_price_filter,
@@ -31,8 +32,6 @@ from quantpanel.sources.panel import load_assets
 from quantpanel.sources.sinks import fresh_dir, write_table
 from quantpanel.sources.tables import path_of, read_exposures, read_factor_returns
 
-SAMPLE_CUTOFF = dt.date(2018, 1, 1)
-
 
 # Panel preparation -----------------------------------------------------------
 
@@ -230,9 +229,7 @@ def ic_horizon_decay(spark: SparkSession, table_dir: str, max_horizon: int = 22)
 
 def in_out_sample_metrics(spark: SparkSession, table_dir: str, cutoff: dt.date = SAMPLE_CUTOFF) -> DataFrame:
     """Spread portfolio and rank IC before, after and across the sample cutoff."""
-    sample = F.explode(
-        F.array(F.lit("full"), F.when(F.col("date") <= F.lit(cutoff), "in").otherwise("out"))
-    ).alias("sample")
+    sample = sample_labels(cutoff)
     spread = quantiles.complete_dates(_wide(spark, table_dir, 5)).select("date", "spread")
     s = F.col("spread")
     spread_stats = spread.select(sample, s).groupBy("sample").agg(
@@ -242,7 +239,7 @@ def in_out_sample_metrics(spark: SparkSession, table_dir: str, cutoff: dt.date =
     ic_stats = ics.select(sample, "ic").groupBy("sample").agg(
         F.avg("ic").alias("ic_mean"), information_ratio("ic").alias("icir")
     )
-    labels = spark.createDataFrame([("in",), ("out",), ("full",)], "sample string")
+    labels = spark.createDataFrame([(s,) for s in SAMPLES], "sample string")
     return (
         labels.join(spread_stats, "sample", "left")
         .join(ic_stats, "sample", "left")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.functions.columns import nan_to_null
-from quantpanel.sources.schemas import ASSET_DAYS, PANEL_COLUMNS
+from quantpanel.sources.schemas import ASSET_DAYS, PANEL_COLUMNS, SIGNAL, SIGNAL_COLUMNS
 
 DOUBLE_COLUMNS = ("price", "return", "specific_risk", "predicted_beta", "market_cap")
 
@@ -90,6 +90,16 @@ def load_assets(
     return out.select(*columns)
 
 
+def read_signal(spark: SparkSession, path: str) -> DataFrame:
+    """A stored signal table (decimals, with ``signal``, ``score`` and ``alpha``)."""
+    return spark.read.schema(SIGNAL).parquet(path)
+
+
+def write_signal(signal: DataFrame, path: str) -> None:
+    """Store a signal table, replacing any earlier one."""
+    signal.select(*SIGNAL_COLUMNS).write.mode("overwrite").parquet(path)
+
+
 __all__ = [
     "DEFAULT_END",
     "DEFAULT_START",
@@ -97,7 +107,9 @@ __all__ = [
     "latest_records",
     "load_assets",
     "read_asset_days",
+    "read_signal",
     "reduced_panel",
     "require_columns",
     "require_rows",
+    "write_signal",
 ]

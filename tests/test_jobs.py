@@ -293,3 +293,13 @@ def test_pooled_ols_matches_lstsq_and_stores_coefficients(spark):
         assert stored.loc["intercept", "coefficient"] == pytest.approx(coef[0], rel=1e-6)
     test = rows[pd.to_datetime(rows.date) > pd.Timestamp("2018-01-01")].dropna(subset=feats)
     assert len(preds) == len(test)
+
+
+def test_command_line_writes_the_signal(spark):
+    from quantpanel.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "signal.parquet")
+    assert main(["signal", "--tables", data_dir(SF), "--out", out]) == 0
+    stored = spark.read.parquet(out)
+    assert stored.columns == ["date", "barrid", "ticker", "price", "return", "specific_risk", "predicted_beta", "signal", "score", "alpha"]
+    assert stored.count() == research.create_momentum_signal(spark, data_dir(SF)).count()
