@@ -84,6 +84,42 @@ def add_log_return(df: DataFrame, col: str = "return", out: str = "log_return")
     return df.withColumn(out, safe_log1p(col))
 
 
+STATE_COLUMNS = ("row_index", "cum_value", "cum_count")
+
+
+def running_state(df: DataFrame, col: str) -> DataFrame:
+    """Per asset in date order: ``row_index``, running sum ``cum_value`` (0 before
+    the first value) and running count ``cum_count`` of ``col``.
+
+    Stored with a table, this state lets a later refresh continue the sums from
+    an asset's latest rows instead of recomputing its history.
+    """
+    running = asset_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns(
+        {
+            "row_index": F.row_number().over(asset_window()),
+            "cum_value": F.coalesce(F.sum(col).over(running), F.lit(0.0)),
+            "cum_count": F.count(col).over(running),
+        }
+    )
+
+
+def trailing_from_state(df: DataFrame, window: int, skip: int = 0, out: str = "trailing_sum") -> DataFrame:
+    """The trailing sum over rows ``t-skip-window+1 .. t-skip`` from running state.
+
+    NULL unless all ``window`` rows exist and hold a value. The input must hold
+    each asset's rows in an unbroken run of at least ``window + skip`` rows
+    before the first row whose value is wanted (or all of its rows).
+    """
+    far = skip + window
+    w = asset_window()
+    hi_s = F.lag("cum_value", skip).over(w) if skip else F.col("cum_value")
+    hi_c = F.lag("cum_count", skip).over(w) if skip else F.col("cum_count")
+    lo_s = F.lag("cum_value", far, 0.0).over(w)
+    lo_c = F.lag("cum_count", far, 0).over(w)
+    return df.withColumn(out, F.when((F.col("row_index") >= far) & (hi_c - lo_c == window), hi_s - lo_s))
+
+
 def trailing_sum(
     df: DataFrame,
     col: str,
@@ -96,21 +132,7 @@ def trailing_sum(
     NULL unless all ``window`` rows exist and hold a non-NULL value. Computed
     from a running sum and count, in time linear in the rows.
     """
-    running = asset_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.withColumns(
-        {
-            "_rn": F.row_number().over(asset_window()),
-            "_s": F.coalesce(F.sum(col).over(running), F.lit(0.0)),
-            "_c": F.count(col).over(running),
-        }
-    )
-    far = skip + window
-    hi_s = F.lag("_s", skip).over(asset_window()) if skip else F.col("_s")
-    hi_c = F.lag("_c", skip).over(asset_window()) if skip else F.col("_c")
-    lo_s = F.lag("_s", far, 0.0).over(asset_window())
-    lo_c = F.lag("_c", far, 0).over(asset_window())
-    value = F.when((F.col("_rn") >= far) & (hi_c - lo_c == window), hi_s - lo_s)
-    return staged.withColumn(out, value).drop("_rn", "_s", "_c")
+    return trailing_from_state(running_state(df, col), window, skip, out).drop(*STATE_COLUMNS)
 
 
 def cross_sectional_zscore(df: DataFrame, col: str = "signal", out: str = "score") -> DataFrame:
@@ -129,6 +151,23 @@ def scale_alpha(df: DataFrame, ic: float = MOMENTUM_IC) -> DataFrame:
     return df.withColumn("alpha", F.lit(ic) * F.col("score") * F.col("specific_risk"))
 
 
+def screened_decimals(assets: DataFrame, min_price: float = MIN_PRICE) -> DataFrame:
+    """Price-screened rows in decimals with their ``log_return``."""
+    screened = lagged_price_filter(assets, min_price).drop("prev_price")
+    return add_log_return(percent_to_decimal(screened))
+
+
+def skip_month_stage(
+    assets: DataFrame,
+    window: int = MOMENTUM_WINDOW,
+    skip: int = MOMENTUM_SKIP,
+    min_price: float = MIN_PRICE,
+) -> DataFrame:
+    """:func:`skip_month_momentum` with the running state kept (see :func:`running_state`)."""
+    state = running_state(screened_decimals(assets, min_price), "log_return")
+    return trailing_from_state(state, window, skip, out="signal").drop("log_return")
+
+
 def skip_month_momentum(
     assets: DataFrame,
     window: int = MOMENTUM_WINDOW,
@@ -141,9 +180,7 @@ def skip_month_momentum(
     rows that pass the price screen, so the first value falls on an asset's
     ``(window + skip)``-th surviving row. Extra input columns pass through.
     """
-    screened = lagged_price_filter(assets, min_price).drop("prev_price")
-    decimals = add_log_return(percent_to_decimal(screened))
-    return trailing_sum(decimals, "log_return", window, skip, out="signal").drop("log_return")
+    return skip_month_stage(assets, window, skip, min_price).drop(*STATE_COLUMNS)
 
 
 def momentum_signal(
@@ -174,13 +211,18 @@ __all__ = [
     "MOMENTUM_SKIP",
     "MOMENTUM_WINDOW",
     "PANEL_COLUMNS",
+    "STATE_COLUMNS",
     "add_log_return",
     "cross_sectional_zscore",
     "lagged_price_filter",
     "momentum_signal",
     "percent_to_decimal",
+    "running_state",
     "scale_alpha",
+    "screened_decimals",
     "skip_month_momentum",
+    "skip_month_stage",
+    "trailing_from_state",
     "trailing_sum",
     "with_forward_returns",
 ]

@@ -13,22 +13,42 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from quantpanel.functions.columns import utc_day
 from quantpanel.operators import quality
-from quantpanel.operators.signal import cross_sectional_zscore, scale_alpha, skip_month_momentum
+from quantpanel.functions.columns import nan_to_null
+from quantpanel.operators.signal import (
+    MOMENTUM_SKIP,
+    MOMENTUM_WINDOW,
+    STATE_COLUMNS,
+    cross_sectional_zscore,
+    scale_alpha,
+    screened_decimals,
+    skip_month_stage,
+    trailing_from_state,
+)
 from quantpanel.operators.risk import factor_covariance_estimate as estimate_factor_covariance
 from quantpanel.plans.common import panel, raw_panel
 from quantpanel.sources.panel import (
+    DOUBLE_COLUMNS,
     latest_records,
     load_assets,
     require_columns,
     require_rows,
 )
-from quantpanel.sources.schemas import ASSET_DAYS, SIGNAL, SIGNAL_COLUMNS, SIGNAL_STAGE, with_year
+from quantpanel.sources.schemas import (
+    ASSET_DAYS,
+    PANEL_COLUMNS,
+    SIGNAL,
+    SIGNAL_COLUMNS,
+    SIGNAL_STAGE,
+    SIGNAL_STAGE_STATE,
+    with_partition,
+    with_year,
+)
 from quantpanel.sources.sinks import (
     fresh_dir,
     materialize,
@@ -92,35 +112,53 @@ def factor_covariance_estimate(spark: SparkSession, table_dir: str) -> DataFrame
 # Keyed upserts -------------------------------------------------------------------
 
 
+STORE_PARTITION = "month"
+
+
+def month_key(col: str = "date"):
+    """Calendar month of a date as ``yyyymm``: the partition of keyed tables.
+
+    A day's deliveries touch about one month, so an upsert rewrites about one
+    month of the table rather than a year.
+    """
+    return (F.year(col) * 100 + F.month(col)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A keyed table stored partitioned by month, without the partition column."""
+    return spark.read.schema(with_partition(schema, STORE_PARTITION)).parquet(path).drop(STORE_PARTITION)
+
+
 def merge_latest(
     updates: DataFrame,
     table_path: str,
     keys: tuple[str, ...] = ("date", "barrid"),
     order: str = "loaded_at",
 ) -> list[int]:
-    """Upsert ``updates`` into the year-partitioned table at ``table_path``.
+    """Upsert ``updates`` into the month-partitioned table at ``table_path``.
 
-    Per key the row with the greatest ``order`` wins. Only the years present in
-    ``updates`` are rewritten. Returns those years.
+    Per key the row with the greatest ``order`` wins. Only the months present
+    in ``updates`` are rewritten. Returns those months.
     """
     spark = updates.sparkSession
-    staged = materialize(updates.withColumn("year", F.year("date").cast("int")), "upsert_batch")
-    years = sorted(r["year"] for r in staged.select("year").distinct().collect())
-    if not years:
+    part = STORE_PARTITION
+    staged = materialize(updates.withColumn(part, month_key("date")), "upsert_batch")
+    months = sorted(r[part] for r in staged.select(part).distinct().collect())
+    if not months:
         return []
     combined = staged
     exists = path_exists(spark, table_path)
     if exists:
-        current = spark.read.parquet(table_path).where(F.col("year").isin(years))
+        current = spark.read.parquet(table_path).where(F.col(part).isin(months))
         combined = current.unionByName(staged.select(*current.columns))
-    values = [c for c in combined.columns if c not in keys and c != "year"]
+    values = [c for c in combined.columns if c not in keys and c != part]
     latest = (
-        combined.groupBy(*keys, "year")
+        combined.groupBy(*keys, part)
         .agg(F.max_by(F.struct(*values), order).alias("_rec"))
-        .select(*keys, "year", *[F.col(f"_rec.{c}").alias(c) for c in values])
+        .select(*keys, part, *[F.col(f"_rec.{c}").alias(c) for c in values])
     )
-    replace_partitions(latest, table_path, ["year"], reads_target=exists)
-    return years
+    replace_partitions(latest, table_path, [part], reads_target=exists)
+    return months
 
 
 _STATE = StructType([StructField("name", StringType()), StructField("mark", TimestampType())])
@@ -157,7 +195,7 @@ def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, target_dir: st
         write_mark(spark, state, dt.datetime.combine(last_day, dt.time()))
     if not path_exists(spark, data):
         return deliveries.limit(0)
-    return spark.read.schema(with_year(ASSET_DAYS)).parquet(data).select(*RECORD_COLUMNS)
+    return read_keyed(spark, data, ASSET_DAYS).select(*RECORD_COLUMNS)
 
 
 def upsert_asset_deliveries(spark: SparkSession, table_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -168,75 +206,140 @@ def upsert_asset_deliveries(spark: SparkSession, table_dir: str, target_dir: str
 # Incremental signal refresh ---------------------------------------------------------
 
 
-def _stage(panel_records: DataFrame) -> DataFrame:
-    """Screened panel with the raw momentum signal, from stored latest records."""
-    reduced = latest_records(panel_records.select(*RECORD_COLUMNS))
-    return skip_month_momentum(load_assets(reduced))
-
-
 def _finish(stage: DataFrame) -> DataFrame:
     scored = scale_alpha(cross_sectional_zscore(stage, "signal", "score"))
     return scored.where(F.col("alpha").isNotNull()).select(*SIGNAL_COLUMNS)
 
 
+STAGE_COLUMNS = [f.name for f in SIGNAL_STAGE_STATE.fields]
+TAIL_ROWS = MOMENTUM_WINDOW + MOMENTUM_SKIP
+
+
+def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) -> DataFrame:
+    """Stage rows of the affected assets from their first changed date on.
+
+    ``first`` holds each affected asset's earliest new record date. Rows before
+    it are unchanged, so the price screen restarts from the asset's last
+    universe row before that date and the running sums continue from the
+    asset's last ``TAIL_ROWS`` stored stage rows, adding in the same order a
+    full rebuild does: the values are the same to the last bit.
+    """
+    universe = load_assets(panel.join(first, "barrid"), columns=PANEL_COLUMNS + ["_first"])
+    seed = universe.where(F.col("date") < F.col("_first")).groupBy("barrid").agg(F.max("date").alias("_seed"))
+    recent = universe.join(seed, "barrid", "left").where(
+        F.col("date") >= F.coalesce(F.col("_seed"), F.col("_first"))
+    )
+    fresh = screened_decimals(recent.drop("_seed")).where(F.col("date") >= F.col("_first"))
+
+    newest_first = Window.partitionBy("barrid").orderBy(F.col("date").desc())
+    tail = (
+        old_stage.join(first, "barrid")
+        .where(F.col("date") < F.col("_first"))
+        .withColumn("_k", F.row_number().over(newest_first))
+        .where(F.col("_k") <= TAIL_ROWS)
+        .drop("_k")
+    )
+    last = tail.groupBy("barrid").agg(
+        F.max_by(F.struct("date", *STATE_COLUMNS), "row_index").alias("_last")
+    ).select("barrid", "_last.*")
+    seeds = last.select(
+        "barrid",
+        "date",
+        F.col("cum_value").alias("log_return"),
+        F.lit(True).alias("_is_seed"),
+    )
+    rows = fresh.select("barrid", "date", "log_return", F.lit(False).alias("_is_seed")).unionByName(seeds)
+    order = Window.partitionBy("barrid").orderBy("date")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    new_rows = F.col("_is_seed") == F.lit(False)
+    state = (
+        rows.join(last.select("barrid", F.col("row_index").alias("_rn0"), F.col("cum_count").alias("_c0")), "barrid", "left")
+        .withColumns(
+            {
+                "cum_value": F.coalesce(F.sum("log_return").over(running), F.lit(0.0)),
+                "cum_count": F.count(F.when(new_rows, F.col("log_return"))).over(running)
+                + F.coalesce(F.col("_c0"), F.lit(0)),
+                "row_index": (F.sum(F.when(new_rows, 1).otherwise(0)).over(running)
+                + F.coalesce(F.col("_rn0"), F.lit(0))).cast("int"),
+            }
+        )
+        .where(new_rows)
+        .select("barrid", "date", *STATE_COLUMNS)
+    )
+    continued = fresh.drop("log_return").join(state, ["barrid", "date"])
+    combined = tail.select(*continued.columns, "signal").drop("signal").unionByName(continued)
+    out = trailing_from_state(combined, MOMENTUM_WINDOW, MOMENTUM_SKIP, out="signal")
+    return out.where(F.col("date") >= F.col("_first")).select(*STAGE_COLUMNS)
+
+
 def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str) -> DataFrame:
     """Bring the stored momentum signal up to date with ``new_records``.
 
-    The store keeps the latest panel records, the raw-signal stage and the
-    signal, each partitioned by year. New records change only their assets'
-    time series, so only those assets are recomputed (their whole history,
-    bounded by the calendar); their changed dates are then re-standardised
-    across all assets. Only years holding changed dates are rewritten.
+    The store keeps the latest panel records, the screened stage (with each
+    asset's running sums) and the signal, each partitioned by month. New
+    records change their assets' series only from their earliest date on, so
+    only those rows are recomputed, continuing from the stored running sums;
+    the dates whose rows changed are then re-standardised across all assets.
+    Only months holding changed rows are rewritten.
     """
     panel_dir = os.path.join(store_dir, "panel")
     stage_dir = os.path.join(store_dir, "stage")
     signal_dir = os.path.join(store_dir, "signal")
+    part = STORE_PARTITION
     batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch")
-    def stored(path, schema):
-        return spark.read.schema(with_year(schema)).parquet(path).drop("year")
-
     if batch.isEmpty():
-        return stored(signal_dir, SIGNAL) if path_exists(spark, signal_dir) else _finish(_stage(batch))
+        if path_exists(spark, signal_dir):
+            return read_keyed(spark, signal_dir, SIGNAL)
+        return spark.createDataFrame([], SIGNAL)
     first_build = not path_exists(spark, stage_dir)
     merge_latest(batch, panel_dir)
-    stored_panel = stored(panel_dir, ASSET_DAYS)
+    panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS)) if first_build else None
     if first_build:
-        stage = materialize(_stage(stored_panel), "signal_stage")
-        write_table(stage.withColumn("year", F.year("date")), stage_dir, ["year"])
-        write_table(_finish(stage).withColumn("year", F.year("date")), signal_dir, ["year"])
-        return stored(signal_dir, SIGNAL)
-
-    assets = batch.select("barrid").distinct()
-    fresh = materialize(_stage(stored_panel.join(assets, "barrid", "left_semi")), "stage_fresh")
-    old_stage = stored(stage_dir, SIGNAL_STAGE)
-    old = old_stage.join(assets, "barrid", "left_semi")
-    cols = [c for c in fresh.columns if c not in ("date", "barrid")]
+        stage = materialize(skip_month_stage(load_assets(panel)), "signal_stage")
+        write_table(stage.withColumn(part, month_key()), stage_dir, [part])
+        write_table(_finish(stage).withColumn(part, month_key()), signal_dir, [part])
+        return read_keyed(spark, signal_dir, SIGNAL)
+
+    stored_panel = read_keyed(spark, panel_dir, ASSET_DAYS)
+    clean_panel = stored_panel.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS})
+    first = materialize(batch.groupBy("barrid").agg(F.min("date").alias("_first")), "refresh_assets")
+    old_stage = read_keyed(spark, stage_dir, SIGNAL_STAGE_STATE)
+    fresh = materialize(_continue_stage(clean_panel, old_stage, first), "stage_fresh")
+    affected_old = old_stage.join(first, "barrid").where(F.col("date") >= F.col("_first")).drop("_first")
+    cols = [f.name for f in SIGNAL_STAGE.fields if f.name not in ("date", "barrid")]
     same = None
     for c in cols:
         eq = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
         same = eq if same is None else same & eq
-    diff = (
-        old.alias("o")
+    changed = materialize(
+        affected_old.alias("o")
         .join(fresh.alias("n"), ["date", "barrid"], "full")
         .where(~F.coalesce(same, F.lit(False)))
         .select("date")
-        .distinct()
+        .distinct(),
+        "changed_dates",
     )
-    changed = materialize(diff, "changed_dates")
-    if changed.isEmpty():
-        return stored(signal_dir, SIGNAL)
-    years = [r["y"] for r in changed.select(F.year("date").alias("y")).distinct().collect()]
-    in_years = F.year("date").isin(years)
-    new_stage = old_stage.where(in_years).join(assets, "barrid", "left_anti").unionByName(
-        fresh.where(in_years)
+    touched = fresh.select("date").unionByName(affected_old.select("date"))
+    months = sorted(r["m"] for r in touched.select(month_key().alias("m")).distinct().collect())
+    if not months:
+        return read_keyed(spark, signal_dir, SIGNAL)
+    in_months = month_key().isin(months)
+    replaced = (
+        old_stage.where(in_months)
+        .join(first, "barrid", "left")
+        .where(F.col("_first").isNull() | (F.col("date") < F.col("_first")))
+        .drop("_first")
     )
-    new_stage = materialize(new_stage, "stage_years")
-    rescored = _finish(new_stage.join(changed, "date", "left_semi"))
-    kept = stored(signal_dir, SIGNAL).where(in_years).join(changed, "date", "left_anti")
-    new_signal = kept.select(*SIGNAL_COLUMNS).unionByName(rescored)
-    replace_partitions(new_stage.withColumn("year", F.year("date")), stage_dir, ["year"])
-    replace_partitions(new_signal.withColumn("year", F.year("date")), signal_dir, ["year"])
-    return stored(signal_dir, SIGNAL)
+    new_stage = materialize(replaced.unionByName(fresh.where(in_months)), "stage_months")
+    if not changed.isEmpty():
+        change_months = sorted(r["m"] for r in changed.select(month_key().alias("m")).distinct().collect())
+        in_change_months = month_key().isin(change_months)
+        rescored = _finish(new_stage.join(changed, "date", "left_semi"))
+        kept = read_keyed(spark, signal_dir, SIGNAL).where(in_change_months).join(changed, "date", "left_anti")
+        new_signal = kept.select(*SIGNAL_COLUMNS).unionByName(rescored)
+        replace_partitions(new_signal.withColumn(part, month_key()), signal_dir, [part])
+    replace_partitions(new_stage.withColumn(part, month_key()), stage_dir, [part], reads_target=False)
+    return read_keyed(spark, signal_dir, SIGNAL)
 
 
 def refresh_signal_incremental(spark: SparkSession, deliveries: DataFrame, store_dir: str) -> DataFrame:

@@ -116,9 +116,24 @@ SIGNAL = StructType(
 )
 
 
+SIGNAL_STAGE_STATE = StructType(
+    SIGNAL_STAGE.fields
+    + [
+        StructField("row_index", IntegerType()),
+        StructField("cum_value", DoubleType()),
+        StructField("cum_count", LongType()),
+    ]
+)
+
+
+def with_partition(schema: StructType, name: str) -> StructType:
+    """The schema of a table stored partitioned by the integer column ``name``."""
+    return StructType(schema.fields + [StructField(name, IntegerType())])
+
+
 def with_year(schema: StructType) -> StructType:
     """The schema of a table stored partitioned by ``year``."""
-    return StructType(schema.fields + [StructField("year", IntegerType())])
+    return with_partition(schema, "year")
 
 
 RUN_YEAR_WEIGHTS = StructType(
@@ -137,7 +152,9 @@ __all__ = [
     "RUN_YEAR_WEIGHTS",
     "SIGNAL",
     "SIGNAL_STAGE",
+    "SIGNAL_STAGE_STATE",
     "SIGNAL_COLUMNS",
     "WEIGHTS",
+    "with_partition",
     "with_year",
 ]

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over panel deliveries and run weights.
 
 Every job reads Parquet files as a stream and hands each micro-batch to a
-``foreachBatch`` function that updates year-partitioned tables with the same
+``foreachBatch`` function that updates month-partitioned tables with the same
 keyed, latest-wins merge the batch jobs use. The merge is idempotent, so when a
 batch is replayed after a stop (Spark replays the last uncommitted batch from
 its checkpoint) the tables end up exactly as if it had run once. Jobs run with
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantpanel.operators.quality import lag_days
-from quantpanel.plans.ingest import RECORD_COLUMNS, merge_latest, refresh_signal
-from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS, with_year
+from quantpanel.plans.ingest import STORE_PARTITION, RECORD_COLUMNS, merge_latest, read_keyed, refresh_signal
+from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS
 from quantpanel.sources.sinks import fresh_dir, path_exists, replace_partitions
 from quantpanel.sources.tables import path_of
 
@@ -62,7 +62,7 @@ def stream_panel(spark: SparkSession, source: str, store_dir: str, max_files: in
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
     if not path_exists(spark, table):
         return spark.createDataFrame([], ASSET_DAYS)
-    return spark.read.schema(with_year(ASSET_DAYS)).parquet(table).select(*RECORD_COLUMNS)
+    return read_keyed(spark, table, ASSET_DAYS).select(*RECORD_COLUMNS)
 
 
 def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: i
     signal_dir = os.path.join(store_dir, "signal")
     if not path_exists(spark, signal_dir):
         return spark.createDataFrame([], SIGNAL)
-    return spark.read.schema(with_year(SIGNAL)).parquet(signal_dir).select(*SIGNAL_COLUMNS)
+    return read_keyed(spark, signal_dir, SIGNAL).select(*SIGNAL_COLUMNS)
 
 
 def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -122,12 +122,12 @@ def _returns_for(
     """Portfolio returns of the given ``(run_id, date)`` pairs from the stored tables."""
     weights = (
         spark.read.parquet(weights_table)
-        .drop("year")
+        .drop(STORE_PARTITION)
         .join(run_dates, ["run_id", "date"], "left_semi")
         .where(F.col("weight").isNotNull())
     )
     held = weights.select("barrid").distinct()
-    panel = spark.read.schema(with_year(ASSET_DAYS)).parquet(panel_table).drop("year").join(held, "barrid", "left_semi")
+    panel = read_keyed(spark, panel_table, ASSET_DAYS).join(held, "barrid", "left_semi")
     order = Window.partitionBy("barrid").orderBy("date")
     ret = F.nanvl(F.col("return"), F.lit(None).cast("double"))
     fwd = panel.select("date", "barrid", (F.lead(ret).over(order) / 100).alias("next_return"))
@@ -169,8 +169,7 @@ def stream_returns(
             return
         keys = batch.select("date", "barrid").distinct()
         stored = (
-            session.read.schema(with_year(ASSET_DAYS))
-            .parquet(panel_table)
+            read_keyed(session, panel_table, ASSET_DAYS)
             .select("date", "barrid")
             .join(keys.select("barrid").distinct(), "barrid", "left_semi")
         )

@@ -28,6 +28,13 @@ def landing(spark, source: str, parts: int) -> list[str]:
     return folders
 
 
+def assert_same_signal(got, want):
+    """The raw signal continues bit for bit; per-date means and deviations
+    depend on summation order, so scores and alphas agree to rounding."""
+    pd.testing.assert_series_equal(got["signal"], want["signal"], check_exact=True)
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-12, atol=1e-15)
+
+
 def as_sorted(df, keys):
     pdf = df.toPandas()
     return pdf.sort_values(keys).reset_index(drop=True)
@@ -66,7 +73,7 @@ def test_stream_signal_and_counts_equal_batch(spark, pieces):
     sig = as_sorted(deliveries.stream_signal(spark, flat, tempfile.mkdtemp(), max_files=1), ["date", "barrid"])
     want = as_sorted(research.create_momentum_signal(spark, data_dir("sf0.01")), ["date", "barrid"])
     assert len(sig) == len(want)
-    pd.testing.assert_frame_equal(sig, want, check_exact=False, rtol=1e-12, atol=1e-15)
+    assert_same_signal(sig, want)
     counts = as_sorted(deliveries.stream_counts(spark, flat, tempfile.mkdtemp(), max_files=1), ["date"])
     raw = spark.read.parquet(os.path.join(data_dir("sf0.01"), "asset_days.parquet"))
     direct = raw.groupBy("date").agg(F.count(F.lit(1)).alias("records"), F.count_distinct("barrid").alias("assets"))
@@ -85,5 +92,5 @@ def test_refresh_twice_changes_nothing(spark):
     first = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
     again = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
     want = as_sorted(research.create_momentum_signal(spark, folder), ["date", "barrid"])
-    pd.testing.assert_frame_equal(first, want, check_exact=False, rtol=1e-12, atol=1e-15)
+    assert_same_signal(first, want)
     pd.testing.assert_frame_equal(again, first)
