@@ -65,9 +65,13 @@ RECORD_COLUMNS = [f.name for f in ASSET_DAYS.fields]
 
 
 def check_panel_integrity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Data-quality counts of the raw panel; stops on missing columns or no rows."""
+    """Data-quality counts of the raw panel; stops on missing columns or no rows.
+
+    The column check reads the files' own schema: a declared-schema read would
+    silently fill a missing column with NULLs.
+    """
+    require_columns(spark.read.parquet(path_of(table_dir, "asset_days")), RECORD_COLUMNS, "asset_days")
     raw = raw_panel(spark, table_dir)
-    require_columns(raw, RECORD_COLUMNS, "asset_days")
     require_rows(raw, "asset_days")
     return quality.panel_integrity(raw)
 

@@ -303,3 +303,19 @@ def test_command_line_writes_the_signal(spark):
     stored = spark.read.parquet(out)
     assert stored.columns == ["date", "barrid", "ticker", "price", "return", "specific_risk", "predicted_beta", "signal", "score", "alpha"]
     assert stored.count() == research.create_momentum_signal(spark, data_dir(SF)).count()
+
+
+def test_integrity_check_stops_on_missing_column_or_no_rows(spark):
+    from quantpanel.plans import ingest
+    from quantpanel.sources.schemas import ASSET_DAYS
+
+    folder = data_dir(SF)
+    raw = spark.read.parquet(os.path.join(folder, "asset_days.parquet"))
+    missing = tempfile.mkdtemp(prefix="integrity-")
+    raw.drop("market_cap").limit(10).write.parquet(os.path.join(missing, "asset_days.parquet"))
+    with pytest.raises(ValueError, match="market_cap"):
+        ingest.check_panel_integrity(spark, missing)
+    empty = tempfile.mkdtemp(prefix="integrity-")
+    spark.createDataFrame([], ASSET_DAYS).write.parquet(os.path.join(empty, "asset_days.parquet"))
+    with pytest.raises(ValueError, match="empty"):
+        ingest.check_panel_integrity(spark, empty)

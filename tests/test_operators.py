@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from quantpanel.operators import diagnostics, ic, mvo, performance, quantiles, regression
 from quantpanel.operators.signal import cross_sectional_zscore, lagged_price_filter, trailing_sum
