@@ -217,11 +217,13 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
     """Pearson correlation of daily returns for every pair of runs sharing at
     least ``min_common`` dates.
 
-    Daily returns are partitioned by date; each partition turns its slice into
-    a dates x runs matrix and emits partial pair sums, which are then added up
-    per pair. Raw sums are combined in double precision.
+    Daily returns are range-partitioned by date, so each task holds a
+    contiguous period and only the runs alive in it. It turns its slice into a
+    dates x runs matrix and emits partial pair sums for the pairs that overlap
+    there, which are then added up per pair. Raw sums are combined in double
+    precision.
     """
-    daily = portfolio_daily_returns(spark, table_dir).repartition("date")
+    daily = portfolio_daily_returns(spark, table_dir).repartitionByRange("date")
     parts = daily.mapInPandas(_block_pair_moments, _CORR_SCHEMA)
     tot = parts.groupBy("run_a", "run_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n")
