@@ -42,15 +42,23 @@ def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> D
     return momentum_signal(assets, keep=extra)
 
 
-def run_weights(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Stored run weights, exact copies collapsed and NULL weights dropped."""
-    return clean_run_weights(read_run_weights(spark, path_of(table_dir, "run_weights")))
+BY_RUN_ASSET = ("run_id", "barrid")
+BY_DATE_ASSET = ("date", "barrid")
+
+
+def run_weights(spark: SparkSession, table_dir: str, partition_by: tuple[str, ...] = BY_RUN_ASSET) -> DataFrame:
+    """Stored run weights, exact copies collapsed and NULL weights dropped.
+
+    Hashed by ``(run_id, barrid)`` for per-asset windows, or by
+    ``(date, barrid)`` when the next step joins the panel.
+    """
+    return clean_run_weights(read_run_weights(spark, path_of(table_dir, "run_weights")), partition_by)
 
 
 def weighted_returns(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run weights with each asset's next return (NULL for unknown assets)."""
     fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
-    return run_weights(spark, table_dir).join(fwd, ["date", "barrid"], "left")
+    return run_weights(spark, table_dir, BY_DATE_ASSET).join(fwd, ["date", "barrid"], "left")
 
 
 def with_panel_fields(weights: DataFrame, spark: SparkSession, table_dir: str, fields) -> DataFrame:

@@ -21,6 +21,7 @@ from quantpanel.operators.ic import daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
 from quantpanel.plans.common import (
+    BY_DATE_ASSET,
     forward_panel,
     run_weights,
     signal_with_forward,
@@ -128,12 +129,12 @@ def asset_return_contribution(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def portfolio_exposures_daily(spark: SparkSession, table_dir: str) -> DataFrame:
-    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta"])
+    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta"])
     return perf.exposures_daily(w)
 
 
 def factor_risk_decomposition(spark: SparkSession, table_dir: str) -> DataFrame:
-    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta", "specific_risk"])
+    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta", "specific_risk"])
     expo = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
     w = w.join(expo, ["date", "barrid"], "left").withColumn("specific_risk", F.col("specific_risk") / 100)
     cov = read_factor_covariance(spark, path_of(table_dir, "factor_covariance"))
@@ -146,7 +147,7 @@ def check_weight_constraints(spark: SparkSession, table_dir: str) -> DataFrame:
     Use :func:`enforce_weight_constraints` to fail a pipeline on any row.
     """
     configs = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs"))).where("valid")
-    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta"])
+    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta"])
     sums = w.groupBy("run_id", "date").agg(
         F.sum("weight").alias(ZERO_INVESTMENT), F.sum(F.col("weight") * F.col("predicted_beta")).alias(ZERO_BETA)
     )

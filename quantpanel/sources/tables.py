@@ -47,18 +47,18 @@ def read_run_weights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RUN_WEIGHTS).parquet(path)
 
 
-def clean_run_weights(weights: DataFrame) -> DataFrame:
+def clean_run_weights(weights: DataFrame, partition_by: tuple[str, ...] = ("run_id", "barrid")) -> DataFrame:
     """Collapse exact copies and drop NULL weights.
 
     Rows equal in ``(run_id, date, barrid)`` are copies, so the key decides.
-    The rows are hashed by ``(run_id, barrid)`` first: the dedupe and every
-    per-run, per-asset window (turnover) then share that one exchange, and a
-    partition holds at most one row per trading day of a run's asset, however
-    large the run.
+    The rows are hashed by ``partition_by`` first, and the dedupe reuses that
+    exchange. ``(run_id, barrid)`` also serves per-run, per-asset windows
+    (turnover); ``(date, barrid)`` serves the join with the panel. Either way
+    a key holds at most one row per run, however large the run.
     """
     return (
         weights.where(F.col("weight").isNotNull())
-        .repartition("run_id", "barrid")
+        .repartition(*partition_by)
         .dropDuplicates(["run_id", "date", "barrid"])
     )
 
