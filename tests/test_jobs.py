@@ -319,3 +319,29 @@ def test_integrity_check_stops_on_missing_column_or_no_rows(spark):
     spark.createDataFrame([], ASSET_DAYS).write.parquet(os.path.join(empty, "asset_days.parquet"))
     with pytest.raises(ValueError, match="empty"):
         ingest.check_panel_integrity(spark, empty)
+
+
+def test_drawdown_episodes_match_a_plain_scan(spark):
+    folder = data_dir(SF)
+    dd = pdf(portfolios.portfolio_drawdown(spark, folder), ["run_id", "date"]).dropna(subset=["drawdown"])
+    expected = []
+    for run, g in dd.groupby("run_id"):
+        dates, vals = list(g["date"]), list(g["drawdown"])
+        i = 0
+        while i < len(vals):
+            if vals[i] < 0:
+                j = i
+                while j < len(vals) and vals[j] < 0:
+                    j += 1
+                seg = vals[i:j]
+                k = int(np.argmin(seg))
+                expected.append((run, dates[i - 1], dates[i + k], dates[j] if j < len(vals) else None, seg[k], j - i))
+                i = j
+            else:
+                i += 1
+    got = pdf(portfolios.drawdown_episodes(spark, folder), ["run_id", "peak_date"])
+    assert len(got) == len(expected)
+    for (run, peak, trough, rec, depth, length), (_, row) in zip(expected, got.iterrows()):
+        assert (row.run_id, row.peak_date, row.trough_date, row.length) == (run, peak, trough, length)
+        assert (row.recovery_date if not pd.isna(row.recovery_date) else None) == rec
+        assert row.depth == pytest.approx(depth, rel=1e-12)
