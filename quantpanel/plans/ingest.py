@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from quantpanel.functions.columns import utc_day
 from quantpanel.operators import quality
@@ -165,38 +165,40 @@ def merge_latest(
     return months
 
 
-_STATE = StructType([StructField("name", StringType()), StructField("mark", TimestampType())])
+_STATE = StructType([StructField("day", DateType()), StructField("micros", LongType())])
 
 
-def read_mark(spark: SparkSession, state_path: str) -> dt.datetime | None:
-    """The stored progress mark (a delivery time), or None before the first run."""
+def read_mark(spark: SparkSession, state_path: str) -> tuple[dt.date | None, int | None]:
+    """The stored progress: last applied delivery day and high-water mark of
+    ``loaded_at`` in microseconds since the epoch; ``(None, None)`` before the
+    first run. Dates and integers round-trip whatever the session time zone."""
     if not path_exists(spark, state_path):
-        return None
+        return None, None
     rows = spark.read.schema(_STATE).parquet(state_path).collect()
-    return rows[0]["mark"] if rows else None
+    return (rows[0]["day"], rows[0]["micros"]) if rows else (None, None)
 
 
-def write_mark(spark: SparkSession, state_path: str, mark: dt.datetime | None) -> None:
-    spark.createDataFrame([("mark", mark)], _STATE).coalesce(1).write.mode("overwrite").parquet(state_path)
+def write_mark(spark: SparkSession, state_path: str, day: dt.date | None, micros: int | None) -> None:
+    spark.createDataFrame([(day, micros)], _STATE).coalesce(1).write.mode("overwrite").parquet(state_path)
 
 
 def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, target_dir: str) -> DataFrame:
     """Apply every delivery day not yet applied to the keyed panel under ``target_dir``.
 
-    Batches are UTC days of ``loaded_at``. The last applied day's end is stored
-    after a successful merge; a rerun resumes at the first unapplied day.
-    Pending days merge in one pass: with latest-wins per key this equals
-    applying them one by one in order.
+    Batches are UTC days of ``loaded_at``. The last applied day is stored after
+    a successful merge; a rerun resumes at the first unapplied day. Pending
+    days merge in one pass: with latest-wins per key this equals applying them
+    one by one in order.
     """
     data = os.path.join(target_dir, "data")
     state = os.path.join(target_dir, "state")
-    mark = read_mark(spark, state)
+    done_day, _ = read_mark(spark, state)
     day = utc_day("loaded_at")
-    pending = deliveries if mark is None else deliveries.where(day > F.lit(mark.date()))
+    pending = deliveries if done_day is None else deliveries.where(day > F.lit(done_day))
     last_day = pending.agg(F.max(day).alias("d")).first()["d"]
     if last_day is not None:
         merge_latest(pending, data)
-        write_mark(spark, state, dt.datetime.combine(last_day, dt.time()))
+        write_mark(spark, state, last_day, None)
     if not path_exists(spark, data):
         return deliveries.limit(0)
     return read_keyed(spark, data, ASSET_DAYS).select(*RECORD_COLUMNS)
@@ -353,12 +355,14 @@ def refresh_signal_incremental(spark: SparkSession, deliveries: DataFrame, store
     reruns from the previous mark; the rerun is idempotent.
     """
     state = os.path.join(store_dir, "state")
-    mark = read_mark(spark, state)
-    new = deliveries if mark is None else deliveries.where(F.col("loaded_at") > F.lit(mark))
-    top = new.agg(F.max("loaded_at").alias("m")).first()["m"]
+    _, mark = read_mark(spark, state)
+    new = deliveries
+    if mark is not None:
+        new = deliveries.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    top = new.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()["m"]
     result = refresh_signal(spark, new, store_dir)
     if top is not None:
-        write_mark(spark, state, top)
+        write_mark(spark, state, None, top)
     return result
 
 

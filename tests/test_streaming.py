@@ -94,3 +94,16 @@ def test_refresh_twice_changes_nothing(spark):
     want = as_sorted(research.create_momentum_signal(spark, folder), ["date", "barrid"])
     assert_same_signal(first, want)
     pd.testing.assert_frame_equal(again, first)
+
+
+def test_upsert_in_steps_equals_all_at_once_and_reapplying_changes_nothing(spark):
+    folder = data_dir("sf0.01")
+    raw = spark.read.parquet(os.path.join(folder, "asset_days.parquet"))
+    last = raw.agg(F.max("loaded_at")).first()[0]
+    target = tempfile.mkdtemp(prefix="upsert-")
+    ingest.upsert_deliveries(spark, raw.where(F.col("loaded_at") <= F.lit(last - dt.timedelta(days=200))), target)
+    stepped = as_sorted(ingest.upsert_deliveries(spark, raw, target), ["date", "barrid"])
+    again = as_sorted(ingest.upsert_deliveries(spark, raw, target), ["date", "barrid"])
+    once = as_sorted(ingest.upsert_deliveries(spark, raw, tempfile.mkdtemp(prefix="upsert-")), ["date", "barrid"])
+    pd.testing.assert_frame_equal(stepped, once)
+    pd.testing.assert_frame_equal(again, once)
