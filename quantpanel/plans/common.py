@@ -15,19 +15,27 @@ def raw_panel(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_asset_days(spark, path_of(table_dir, "asset_days"))
 
 
-def panel(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``asset_days`` reduced to the latest record per key, NaN as NULL."""
-    return reduced_panel(spark, path_of(table_dir, "asset_days"))
+# Fields the signal needs from the panel: the loader's columns and membership.
+SIGNAL_FIELDS = PANEL_COLUMNS + ["in_universe"]
 
 
-def forward_panel(spark: SparkSession, table_dir: str, horizons=(1,)) -> DataFrame:
+def panel(spark: SparkSession, table_dir: str, columns=None) -> DataFrame:
+    """``asset_days`` reduced to the latest record per key, NaN as NULL.
+
+    ``columns`` names the fields the caller needs; only those are read.
+    """
+    return reduced_panel(spark, path_of(table_dir, "asset_days"), columns)
+
+
+def forward_panel(spark: SparkSession, table_dir: str, horizons=(1,), columns=None) -> DataFrame:
     """The reduced panel with each asset's next-row return (decimal)."""
-    return with_forward_returns(panel(spark, table_dir), horizons)
+    needed = None if columns is None else list(columns) + ["return"]
+    return with_forward_returns(panel(spark, table_dir, needed), horizons)
 
 
 def signal(spark: SparkSession, table_dir: str) -> DataFrame:
     """The momentum signal table with default parameters."""
-    return momentum_signal(load_assets(panel(spark, table_dir)))
+    return momentum_signal(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
 
 
 def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> DataFrame:
@@ -36,7 +44,7 @@ def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> D
     Forward returns come from the full reduced panel, computed in the same
     per-asset pass as the signal, so evaluating the signal needs no join.
     """
-    fwd = forward_panel(spark, table_dir, horizons)
+    fwd = forward_panel(spark, table_dir, horizons, SIGNAL_FIELDS)
     extra = [c for c in fwd.columns if c.startswith("next_return")]
     assets = load_assets(fwd, columns=PANEL_COLUMNS + extra)
     return momentum_signal(assets, keep=extra)
@@ -57,13 +65,13 @@ def run_weights(spark: SparkSession, table_dir: str, partition_by: tuple[str, ..
 
 def weighted_returns(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run weights with each asset's next return (NULL for unknown assets)."""
-    fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
+    fwd = forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_return")
     return run_weights(spark, table_dir, BY_DATE_ASSET).join(fwd, ["date", "barrid"], "left")
 
 
 def with_panel_fields(weights: DataFrame, spark: SparkSession, table_dir: str, fields) -> DataFrame:
     """Weights with fields of the asset's latest panel record that date."""
-    rec = panel(spark, table_dir).select("date", "barrid", *fields)
+    rec = panel(spark, table_dir, list(fields)).select("date", "barrid", *fields)
     return weights.join(rec, ["date", "barrid"], "left")
 
 

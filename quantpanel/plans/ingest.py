@@ -98,15 +98,15 @@ def ingest_asset_panel(
 
 
 def ticker_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.ticker_periods(panel(spark, table_dir))
+    return quality.ticker_periods(panel(spark, table_dir, ["ticker"]))
 
 
 def daily_universe_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.universe_stats(panel(spark, table_dir))
+    return quality.universe_stats(panel(spark, table_dir, ["in_universe", "return", "market_cap"]))
 
 
 def universe_membership_changes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.membership_changes(panel(spark, table_dir))
+    return quality.membership_changes(panel(spark, table_dir, ["in_universe"]))
 
 
 def factor_covariance_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
         return spark.createDataFrame([], SIGNAL)
     first_build = not path_exists(spark, stage_dir)
     merge_latest(batch, panel_dir)
-    panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS)) if first_build else None
+    panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS), columns=PANEL_COLUMNS + ["in_universe"]) if first_build else None
     if first_build:
         stage = materialize(skip_month_stage(load_assets(panel)), "signal_stage")
         write_table(stage.withColumn(part, month_key()), stage_dir, [part])

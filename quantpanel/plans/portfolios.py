@@ -248,7 +248,7 @@ def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame
     require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")
     weights = run_weights(spark, table_dir)
     sig = require_rows(signal_with_forward(spark, table_dir), "signal")
-    fwd = forward_panel(spark, table_dir).select("date", "barrid", "next_return")
+    fwd = forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_return")
     per_asset = Window.partitionBy("run_id", "barrid").orderBy("date")
     w = F.col("weight")
     day = (

@@ -22,6 +22,7 @@ from quantpanel.operators.signal import (
     trailing_sum,
 )
 from quantpanel.plans.common import (
+    SIGNAL_FIELDS,
     forward_panel,
     one_row,
     panel,
@@ -44,19 +45,19 @@ def create_momentum_signal(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def load_asset_panel(spark: SparkSession, table_dir: str) -> DataFrame:
     """Universe rows from 1996-01-01 to 2024-12-31 with the signal job's columns."""
-    return load_assets(panel(spark, table_dir))
+    return load_assets(panel(spark, table_dir, SIGNAL_FIELDS))
 
 
 def lagged_price_screen(spark: SparkSession, table_dir: str) -> DataFrame:
     """Universe rows whose asset's previous row priced above $5."""
-    return lagged_price_filter(load_assets(panel(spark, table_dir))).select(
+    return lagged_price_filter(load_assets(panel(spark, table_dir, SIGNAL_FIELDS))).select(
         "date", "barrid", "price", "prev_price"
     )
 
 
 def decimal_log_returns(spark: SparkSession, table_dir: str) -> DataFrame:
     """Panel returns and specific risk in decimals, with the daily log return."""
-    p = panel(spark, table_dir)
+    p = panel(spark, table_dir, ["return", "specific_risk"])
     r = F.col("return") / 100
     return p.select(
         "date",
@@ -69,7 +70,7 @@ def decimal_log_returns(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def rolling_log_return_sum(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per asset, the sum of log returns over its latest 230 rows of the panel."""
-    p = panel(spark, table_dir).withColumn("_lr", safe_log1p(F.col("return") / 100))
+    p = panel(spark, table_dir, ["return"]).withColumn("_lr", safe_log1p(F.col("return") / 100))
     return trailing_sum(p, "_lr", 230, 0, out="log_return_sum").select(
         "date", "barrid", "log_return_sum"
     )
@@ -77,7 +78,7 @@ def rolling_log_return_sum(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def skip_month_signal(spark: SparkSession, table_dir: str) -> DataFrame:
     """Screened panel rows with the raw momentum signal (NULL during warm-up)."""
-    return skip_month_momentum(load_assets(panel(spark, table_dir)))
+    return skip_month_momentum(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
 
 
 def cross_sectional_zscores(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def cross_sectional_zscores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def forward_return_alignment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each panel row with its asset's next row date and return (decimal)."""
-    return forward_panel(spark, table_dir).select("date", "barrid", "next_date", "next_return")
+    return forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_date", "next_return")
 
 
 def sorted_panel_preview(spark: SparkSession, table_dir: str, n: int = 5) -> DataFrame:
@@ -117,12 +118,12 @@ def approx_signal_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def approx_asset_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return diagnostics.approx_distinct_by_year(panel(spark, table_dir))
+    return diagnostics.approx_distinct_by_year(panel(spark, table_dir, ["in_universe"]))
 
 
 def signal_coverage_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per date, the share of universe rows that carry a signal alpha."""
-    universe = load_assets(panel(spark, table_dir), columns=["date", "barrid"])
+    universe = load_assets(panel(spark, table_dir, ["in_universe"]), columns=["date", "barrid"])
     counts = signal(spark, table_dir).groupBy("date").agg(F.count(F.lit(1)).alias("n_signal"))
     return (
         universe.groupBy("date")
@@ -170,11 +171,13 @@ def quantile_performance_metrics(spark: SparkSession, table_dir: str) -> DataFra
 
 
 def cap_weighted_benchmark_returns(spark: SparkSession, table_dir: str) -> DataFrame:
-    return risk.cap_weighted_benchmark(forward_panel(spark, table_dir))
+    return risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=["in_universe", "market_cap"]))
 
 
 def benchmark_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame:
-    bmk = risk.cap_weighted_benchmark(forward_panel(spark, table_dir)).select("date", "bmk_return")
+    bmk = risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=["in_universe", "market_cap"])).select(
+        "date", "bmk_return"
+    )
     return (
         _wide(spark, table_dir, 5)
         .join(bmk, "date", "left")
@@ -183,7 +186,7 @@ def benchmark_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def panel_factor_returns(spark: SparkSession, table_dir: str) -> DataFrame:
-    return risk.panel_factor_returns(panel(spark, table_dir))
+    return risk.panel_factor_returns(panel(spark, table_dir, ["in_universe", "return", "market_cap", "predicted_beta"]))
 
 
 # Information coefficients ------------------------------------------------------

@@ -46,14 +46,20 @@ def require_rows(df: DataFrame, name: str = "input") -> DataFrame:
     return df
 
 
-def latest_records(raw: DataFrame, nan_as_null: bool = True) -> DataFrame:
+def latest_records(
+    raw: DataFrame, nan_as_null: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per ``(date, barrid)``: the record with the latest ``loaded_at``.
 
     Exact copies collapse because they share ``loaded_at``. With ``nan_as_null``
     every NaN measure becomes NULL, so later comparisons such as ``price > 5``
     cannot be fooled by NaN (which Spark orders above every number).
+    ``columns`` limits the carried fields: the latest record travels as one
+    struct, which Catalyst cannot prune, so naming the needed fields keeps the
+    Parquet scan to them (plus ``loaded_at`` for the ordering).
     """
-    values = [c for c in raw.columns if c not in ("date", "barrid")]
+    wanted = raw.columns if columns is None else [c for c in raw.columns if c in set(columns) | {"loaded_at"}]
+    values = [c for c in wanted if c not in ("date", "barrid")]
     reduced = (
         raw.repartition("barrid")
         .groupBy("barrid", "date")
@@ -67,9 +73,12 @@ def latest_records(raw: DataFrame, nan_as_null: bool = True) -> DataFrame:
     return reduced
 
 
-def reduced_panel(spark: SparkSession, path: str) -> DataFrame:
-    """``asset_days`` at ``path`` reduced to its latest records, NaN as NULL."""
-    return latest_records(read_asset_days(spark, path))
+def reduced_panel(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``asset_days`` at ``path`` reduced to its latest records, NaN as NULL.
+
+    ``columns`` names the fields a job needs (all by default).
+    """
+    return latest_records(read_asset_days(spark, path), columns=columns)
 
 
 def load_assets(
