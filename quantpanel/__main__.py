@@ -39,6 +39,7 @@ REPORT_JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job and store its output; returns the exit status."""
     parser = argparse.ArgumentParser(prog="quantpanel", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(["signal", "backtest", *TABLE_JOBS, *REPORT_JOBS]))
     parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")

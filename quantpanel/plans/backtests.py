@@ -42,22 +42,27 @@ BOTH = [ZERO_BETA, ZERO_INVESTMENT]
 
 
 def mvo_unconstrained_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-date gamma-50 weights ``alpha / (gamma s^2)`` without constraints."""
     return mvo_weights(signal(spark, table_dir), DEFAULT_GAMMA, [])
 
 
 def mvo_zero_investment_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-date gamma-50 weights that sum to zero (dollar neutral)."""
     return mvo_weights(signal(spark, table_dir), DEFAULT_GAMMA, [ZERO_INVESTMENT])
 
 
 def mvo_zero_beta_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-date gamma-50 weights with zero predicted-beta exposure."""
     return mvo_weights(signal(spark, table_dir), DEFAULT_GAMMA, [ZERO_BETA])
 
 
 def mvo_both_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-date gamma-50 weights, dollar and beta neutral; only dollar neutral where the two are dependent."""
     return mvo_weights(signal(spark, table_dir), DEFAULT_GAMMA, BOTH)
 
 
 def mvo_factor_risk_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Dollar- and beta-neutral gamma-50 weights under the beta/size/value risk model plus specific risk."""
     expo = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
     cov = read_factor_covariance(spark, path_of(table_dir, "factor_covariance"))
     return factor_risk_mvo(signal(spark, table_dir), expo, cov, DEFAULT_GAMMA)

@@ -12,6 +12,7 @@ from quantpanel.sources.tables import clean_run_weights, path_of, read_run_weigh
 
 
 def raw_panel(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Raw ``asset_days`` deliveries with the declared schema."""
     return read_asset_days(spark, path_of(table_dir, "asset_days"))
 
 

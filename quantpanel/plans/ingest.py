@@ -77,6 +77,7 @@ def check_panel_integrity(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def delivery_lateness_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Records per delivery lag (UTC delivery day minus trading day) and their share."""
     return quality.lateness_profile(raw_panel(spark, table_dir))
 
 
@@ -98,18 +99,22 @@ def ingest_asset_panel(
 
 
 def ticker_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Periods of consecutive rows under one normalised ticker, per asset."""
     return quality.ticker_periods(panel(spark, table_dir, ["ticker"]))
 
 
 def daily_universe_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per date: panel size, universe size, universe mean return and total market value."""
     return quality.universe_stats(panel(spark, table_dir, ["in_universe", "return", "market_cap"]))
 
 
 def universe_membership_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per date, assets entering and leaving the estimation universe."""
     return quality.membership_changes(panel(spark, table_dir, ["in_universe"]))
 
 
 def factor_covariance_estimate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Annualised factor covariance from the trailing 252 complete factor-return rows."""
     return estimate_factor_covariance(read_factor_returns(spark, path_of(table_dir, "factor_returns")))
 
 
@@ -179,6 +184,7 @@ def read_mark(spark: SparkSession, state_path: str) -> tuple[dt.date | None, int
 
 
 def write_mark(spark: SparkSession, state_path: str, day: dt.date | None, micros: int | None) -> None:
+    """Store the progress mark, replacing the previous one."""
     spark.createDataFrame([(day, micros)], _STATE).coalesce(1).write.mode("overwrite").parquet(state_path)
 
 

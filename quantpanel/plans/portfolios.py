@@ -42,47 +42,57 @@ CONSTRAINT_TOLERANCE = 1e-4
 
 
 def portfolio_daily_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily return: sum of weight times the asset's next return."""
     return perf.portfolio_returns(weighted_returns(spark, table_dir))
 
 
 def portfolio_leverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily gross leverage, the sum of absolute weights."""
     return perf.leverage(run_weights(spark, table_dir))
 
 
 def portfolio_cumulative_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's running sum of daily log returns."""
     return perf.cumulative_log_return(portfolio_daily_returns(spark, table_dir)).select(
         "run_id", "date", "cumulative_log_return"
     )
 
 
 def portfolio_drawdown(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily drawdown from its running peak of cumulative log return."""
     cum = perf.cumulative_log_return(portfolio_daily_returns(spark, table_dir))
     return perf.drawdown(cum).select("run_id", "date", "drawdown")
 
 
 def returns_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run: count, annualised return, volatility, Sharpe ratio and total return."""
     return perf.returns_summary(portfolio_daily_returns(spark, table_dir)).select(
         "run_id", "n_obs", "annual_return", "annual_vol", "sharpe_ratio", "total_return"
     )
 
 
 def drawdown_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run: mean, worst and latest drawdown and the longest spell under water."""
     return perf.drawdown_summary(portfolio_drawdown(spark, table_dir))
 
 
 def drawdown_episodes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's drawdown episodes with peak, trough, recovery, depth and length."""
     return perf.underwater_spells(portfolio_drawdown(spark, table_dir))
 
 
 def leverage_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run: count, mean, min, max and sample deviation of daily leverage."""
     return perf.leverage_summary(portfolio_leverage(spark, table_dir))
 
 
 def daily_turnover(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily two-sided turnover against each asset's previous weight."""
     return perf.daily_turnover(run_weights(spark, table_dir))
 
 
 def rolling_turnover(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's 252-date trailing mean of daily turnover."""
     daily = perf.daily_turnover(run_weights(spark, table_dir))
     return perf.rolling_mean(daily, "two_sided_turnover", 252, "rolling_turnover").select(
         "run_id", "date", "rolling_turnover"
@@ -90,10 +100,12 @@ def rolling_turnover(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def turnover_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per run: mean, min and max of the 252-date rolling turnover."""
     return perf.turnover_summary(rolling_turnover(spark, table_dir))
 
 
 def rolling_portfolio_sharpe(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's trailing 252-date annualised Sharpe ratio."""
     return perf.rolling_sharpe(portfolio_daily_returns(spark, table_dir)).select(
         "run_id", "date", "rolling_sharpe"
     )
@@ -105,6 +117,7 @@ def _paired_factors(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def rolling_factor_betas(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's trailing 252-date beta to the next date's market factor."""
     return perf.rolling_beta(_paired_factors(spark, table_dir), "mkt_rf").select(
         "run_id", "date", "market_beta"
     )
@@ -117,23 +130,28 @@ def factor_regression(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def portfolio_monthly_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's compounded return per calendar month."""
     return perf.monthly_returns(portfolio_daily_returns(spark, table_dir))
 
 
 def yearly_performance_breakdown(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's annualised return, volatility, Sharpe and compounded return per year."""
     return perf.yearly_performance(portfolio_daily_returns(spark, table_dir))
 
 
 def asset_return_contribution(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's total return attributed to the assets it held."""
     return perf.asset_contribution(weighted_returns(spark, table_dir))
 
 
 def portfolio_exposures_daily(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily net, gross and beta exposure and long/short counts."""
     w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta"])
     return perf.exposures_daily(w)
 
 
 def factor_risk_decomposition(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's predicted daily variance split into factor and specific parts."""
     w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta", "specific_risk"])
     expo = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
     w = w.join(expo, ["date", "barrid"], "left").withColumn("specific_risk", F.col("specific_risk") / 100)

@@ -102,22 +102,27 @@ def sorted_panel_preview(spark: SparkSession, table_dir: str, n: int = 5) -> Dat
 
 
 def date_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """First date, last date and number of distinct dates of the signal."""
     return diagnostics.date_coverage(signal(spark, table_dir))
 
 
 def signal_summary_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of the raw signal."""
     return diagnostics.summary_stats(signal(spark, table_dir), "signal")
 
 
 def signal_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counts of the raw signal in 50 equal-width bins between its minimum and maximum."""
     return diagnostics.histogram(signal(spark, table_dir), "signal", 50)
 
 
 def approx_signal_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sketch percentiles (1 to 99) of alpha across the whole signal history."""
     return diagnostics.approx_quantiles(signal(spark, table_dir), "alpha")
 
 
 def approx_asset_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct assets and universe members per year."""
     return diagnostics.approx_distinct_by_year(panel(spark, table_dir, ["in_universe"]))
 
 
@@ -142,6 +147,7 @@ def signal_coverage_daily(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def assign_quantile_bins(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per date, five alpha bins ordered by alpha then asset id."""
     return quantiles.assign_quantiles(signal(spark, table_dir), "alpha", 5).select(
         "date", "barrid", "alpha", "bin"
     )
@@ -153,28 +159,34 @@ def _wide(spark: SparkSession, table_dir: str, num_bins: int = 5) -> DataFrame:
 
 
 def quantile_portfolio_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Equal-weight next returns of the five alpha quintiles per date, and the spread."""
     return _wide(spark, table_dir, 5)
 
 
 def unpivot_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quintile returns as one row per date and series."""
     return quantiles.unpivot_returns(_wide(spark, table_dir, 5), quantiles.series_labels(5))
 
 
 def quantile_cumulative_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cumulative log return paths (percent) per series, on dates without gaps."""
     wide = quantiles.complete_dates(_wide(spark, table_dir, 5))
     long = quantiles.unpivot_returns(wide, quantiles.series_labels(5))
     return quantiles.cumulative_log_returns(long).select("date", "quantile", "cum_return")
 
 
 def quantile_performance_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Annualised return, volatility, daily Sharpe and total return of ten deciles and their spread."""
     return quantiles.quantile_performance(signal_with_forward(spark, table_dir), 10)
 
 
 def cap_weighted_benchmark_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Capitalisation-weighted next-day return of the universe per date."""
     return risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=["in_universe", "market_cap"]))
 
 
 def benchmark_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quintile returns with the cap-weighted benchmark and the spread over it."""
     bmk = risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=["in_universe", "market_cap"])).select(
         "date", "bmk_return"
     )
@@ -186,6 +198,7 @@ def benchmark_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def panel_factor_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Daily market, size and low-minus-high beta factor returns built from the universe panel."""
     return risk.panel_factor_returns(panel(spark, table_dir, ["in_universe", "return", "market_cap", "predicted_beta"]))
 
 
@@ -193,22 +206,27 @@ def panel_factor_returns(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def daily_rank_ic(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per date, Spearman correlation of alpha with the next return."""
     return ic.daily_ic(signal_with_forward(spark, table_dir), method="rank")
 
 
 def daily_pearson_ic(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per date, Pearson correlation of alpha with the next return."""
     return ic.daily_ic(signal_with_forward(spark, table_dir), method="pearson")
 
 
 def ic_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean daily rank IC, its deviation, information ratio and count."""
     return ic.ic_summary(daily_rank_ic(spark, table_dir))
 
 
 def cumulative_ic(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running total of the daily rank IC, a missing IC counting as 0."""
     return ic.cumulative_ic(daily_rank_ic(spark, table_dir))
 
 
 def ic_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Mean rank IC and information ratio per calendar year."""
     ics = daily_rank_ic(spark, table_dir).withColumn("year", F.year("date").cast("int"))
     return ic.ic_summary(ics, ("year",)).select("year", "ic_mean", "icir", "n_dates")
 
@@ -297,6 +315,7 @@ def equal_weight_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def signal_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row: spread Sharpe, spread annual return, mean rank IC and IC IR."""
     return equal_weight_report(spark, table_dir)["scorecard"]
 
 
@@ -312,10 +331,12 @@ def _quantile_regression(spark: SparkSession, table_dir: str, num_bins: int) ->
 
 
 def quantile_factor_regression(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Market/size/value regression of each quintile series and the spread."""
     return _quantile_regression(spark, table_dir, 5)
 
 
 def signal_research_deciles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Market/size/value regression of each decile series and the spread."""
     return _quantile_regression(spark, table_dir, 10)
 
 

@@ -108,6 +108,7 @@ def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: i
 
 
 def delivery_counts_view(partials: DataFrame) -> DataFrame:
+    """Per-date counts from the per-batch partial counts."""
     return partials.groupBy("date").agg(
         F.sum("records").cast("long").alias("records"),
         F.count_distinct("barrid").alias("assets"),
@@ -200,18 +201,22 @@ def stream_returns(
 
 
 def stream_asset_panel(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keyed panel kept current from the delivery stream in ``table_dir``."""
     return stream_panel(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_panel"))
 
 
 def stream_daily_signal(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Momentum signal kept current from the delivery stream in ``table_dir``."""
     return stream_signal(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_signal"))
 
 
 def stream_delivery_counts(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per-date delivery counts kept current from the delivery stream in ``table_dir``."""
     return stream_counts(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_counts"))
 
 
 def stream_portfolio_returns(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Run returns kept current from the weight and delivery streams in ``table_dir``."""
     return stream_returns(
         spark,
         path_of(table_dir, "asset_days"),
