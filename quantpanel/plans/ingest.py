@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from quantpanel.functions.columns import utc_day
 from quantpanel.operators import quality
@@ -47,7 +47,6 @@ from quantpanel.sources.schemas import (
     SIGNAL_STAGE,
     SIGNAL_STAGE_STATE,
     with_partition,
-    with_year,
 )
 from quantpanel.sources.sinks import (
     fresh_dir,
@@ -81,21 +80,35 @@ def delivery_lateness_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.lateness_profile(raw_panel(spark, table_dir))
 
 
-def ingest_asset_panel(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None
-) -> DataFrame:
+CLEAN = "clean"
+QUARANTINE = "quarantine"
+
+
+def ingest_asset_panel(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean panel: one valid latest record per key, bad latest records quarantined.
 
-    Writes the clean panel partitioned by year (replacing it) and the
-    quarantined keys with their record and reason; returns the clean panel.
+    One pass writes both outputs under ``out_dir``, partitioned by status and
+    year and replacing earlier ones: ``status=clean`` holds the clean panel,
+    ``status=quarantine`` each bad key's record with its ``reason``. Returns the
+    clean panel.
     """
-    checked = materialize(quality.validate_latest(raw_panel(spark, table_dir)), "validated_panel")
-    clean_dir = out_dir or fresh_dir(spark, "clean_panel")
-    bad_dir = quarantine_dir or fresh_dir(spark, "quarantine")
-    good = checked.where(F.col("reason").isNull()).drop("reason")
-    write_table(good.withColumn("year", F.year("date")), clean_dir, ["year"])
-    write_table(checked.where(F.col("reason").isNotNull()), bad_dir)
-    return spark.read.schema(with_year(ASSET_DAYS)).parquet(clean_dir).select(*RECORD_COLUMNS)
+    target = out_dir or fresh_dir(spark, "ingested_panel")
+    checked = quality.validate_latest(raw_panel(spark, table_dir))
+    status = F.when(F.col("reason").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
+    write_table(
+        checked.withColumns({"status": status, "year": F.year("date")}), target, ["status", "year"]
+    )
+    return read_ingested(spark, target)
+
+
+def read_ingested(spark: SparkSession, out_dir: str, status: str = CLEAN) -> DataFrame:
+    """The clean panel (or the quarantined records) written by :func:`ingest_asset_panel`."""
+    schema = StructType(
+        ASSET_DAYS.fields
+        + [StructField("reason", StringType()), StructField("status", StringType()), StructField("year", IntegerType())]
+    )
+    rows = spark.read.schema(schema).parquet(out_dir).where(F.col("status") == status)
+    return rows.select(*RECORD_COLUMNS, *(["reason"] if status == QUARANTINE else []))
 
 
 def ticker_change_log(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quantpanel.operators.quality import lag_days
@@ -35,17 +36,27 @@ def read_stream(spark: SparkSession, source: str, schema=ASSET_DAYS, max_files:
     return reader.parquet(source)
 
 
+def start_stream(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start ``handle`` on each micro-batch of ``stream``.
+
+    With ``every`` (for example ``"1 minute"``) the query keeps running on that
+    interval; without it, it consumes what is available and stops.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_until_caught_up(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
     """Process every available micro-batch with ``handle`` and stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_stream(stream, handle, checkpoint).awaitTermination()
 
 
 def stream_panel(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
@@ -65,6 +76,20 @@ def stream_panel(spark: SparkSession, source: str, store_dir: str, max_files: in
     return read_keyed(spark, table, ASSET_DAYS).select(*RECORD_COLUMNS)
 
 
+def start_panel_stream(
+    spark: SparkSession, source: str, store_dir: str, every: str = "1 minute", max_files: int | None = None
+) -> StreamingQuery:
+    """Keep the keyed panel under ``store_dir`` current on an interval; returns the running query."""
+    table = os.path.join(store_dir, "panel")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, table)
+
+    return start_stream(
+        read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"), every
+    )
+
+
 def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the momentum signal current as deliveries stream in.
 
@@ -229,6 +254,8 @@ __all__ = [
     "delivery_counts_view",
     "read_stream",
     "run_until_caught_up",
+    "start_panel_stream",
+    "start_stream",
     "stream_asset_panel",
     "stream_counts",
     "stream_daily_signal",

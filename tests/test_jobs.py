@@ -345,3 +345,15 @@ def test_drawdown_episodes_match_a_plain_scan(spark):
         assert (row.run_id, row.peak_date, row.trough_date, row.length) == (run, peak, trough, length)
         assert (row.recovery_date if not pd.isna(row.recovery_date) else None) == rec
         assert row.depth == pytest.approx(depth, rel=1e-12)
+
+
+def test_ingest_splits_clean_and_quarantined_keys(spark):
+    from quantpanel.plans import ingest
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    clean = ingest.ingest_asset_panel(spark, data_dir("odd"), out)
+    bad = ingest.read_ingested(spark, out, ingest.QUARANTINE).toPandas()
+    keys = spark.read.parquet(os.path.join(data_dir("odd"), "asset_days.parquet")).select("date", "barrid").distinct().count()
+    assert clean.count() + len(bad) == keys
+    assert set(bad["reason"]) <= {"bad_price", "missing_return"} and len(bad) > 0
+    assert clean.where("price IS NULL OR price <= 0 OR `return` IS NULL").count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quantpanel.plans import ingest, research
+from quantpanel.sources.schemas import ASSET_DAYS
 from quantpanel.streaming import deliveries
 
 
@@ -107,3 +108,23 @@ def test_upsert_in_steps_equals_all_at_once_and_reapplying_changes_nothing(spark
     once = as_sorted(ingest.upsert_deliveries(spark, raw, tempfile.mkdtemp(prefix="upsert-")), ["date", "barrid"])
     pd.testing.assert_frame_equal(stepped, once)
     pd.testing.assert_frame_equal(again, once)
+
+
+def test_interval_stream_keeps_the_panel_current(spark, pieces):
+    flat = tempfile.mkdtemp(prefix="live-")
+    store = tempfile.mkdtemp(prefix="live-store-")
+    for name in os.listdir(pieces[0]):
+        if name.endswith(".parquet"):
+            os.link(os.path.join(pieces[0], name), os.path.join(flat, f"p0-{name}"))
+    query = deliveries.start_panel_stream(spark, flat, store, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = ingest.read_keyed(spark, os.path.join(store, "panel"), ASSET_DAYS).count()
+        for name in os.listdir(pieces[1]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(pieces[1], name), os.path.join(flat, f"p1-{name}"))
+        query.processAllAvailable()
+        second = ingest.read_keyed(spark, os.path.join(store, "panel"), ASSET_DAYS).count()
+    finally:
+        query.stop()
+    assert 0 < first < second
