@@ -19,8 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from quantpanel.operators.quality import lag_days
-from quantpanel.plans.ingest import STORE_PARTITION, RECORD_COLUMNS, merge_latest, read_keyed, refresh_signal
-from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS
+from quantpanel.plans.ingest import (
+    RECORD_COLUMNS,
+    STORE_PARTITION,
+    merge_latest,
+    month_key,
+    read_keyed,
+    refresh_signal,
+)
+from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS, with_partition
 from quantpanel.sources.sinks import fresh_dir, path_exists, replace_partitions
 from quantpanel.sources.tables import path_of
 
@@ -145,15 +152,29 @@ def delivery_counts_view(partials: DataFrame) -> DataFrame:
 def _returns_for(
     spark: SparkSession, weights_table: str, panel_table: str, run_dates: DataFrame
 ) -> DataFrame:
-    """Portfolio returns of the given ``(run_id, date)`` pairs from the stored tables."""
+    """Portfolio returns of the given ``(run_id, date)`` pairs from the stored tables.
+
+    Only the weight months holding those dates are read, and panel months from
+    the earliest of them on (an asset's next row can lie in a later month).
+    """
+    months = sorted(r["m"] for r in run_dates.select(month_key().alias("m")).distinct().collect())
+    if not months:
+        return spark.createDataFrame([], "run_id bigint, date date, return double")
     weights = (
         spark.read.parquet(weights_table)
+        .where(F.col(STORE_PARTITION).isin(months))
         .drop(STORE_PARTITION)
         .join(run_dates, ["run_id", "date"], "left_semi")
         .where(F.col("weight").isNotNull())
     )
     held = weights.select("barrid").distinct()
-    panel = read_keyed(spark, panel_table, ASSET_DAYS).join(held, "barrid", "left_semi")
+    panel = (
+        spark.read.schema(with_partition(ASSET_DAYS, STORE_PARTITION))
+        .parquet(panel_table)
+        .where(F.col(STORE_PARTITION) >= months[0])
+        .drop(STORE_PARTITION)
+        .join(held, "barrid", "left_semi")
+    )
     order = Window.partitionBy("barrid").orderBy("date")
     ret = F.nanvl(F.col("return"), F.lit(None).cast("double"))
     fwd = panel.select("date", "barrid", (F.lead(ret).over(order) / 100).alias("next_return"))

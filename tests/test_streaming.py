@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import Window
@@ -128,3 +129,26 @@ def test_interval_stream_keeps_the_panel_current(spark, pieces):
     finally:
         query.stop()
     assert 0 < first < second
+
+
+def test_returns_stream_in_many_batches_equals_batch(spark, pieces):
+    folder = data_dir("sf0.01")
+    panel_flat = tempfile.mkdtemp(prefix="panel-flat-")
+    for i, f in enumerate(pieces):
+        for name in os.listdir(f):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(f, name), os.path.join(panel_flat, f"p{i}-{name}"))
+    weights_flat = tempfile.mkdtemp(prefix="weights-flat-")
+    w = spark.read.parquet(os.path.join(folder, "run_weights.parquet"))
+    w.withColumn("_part", F.ntile(3).over(Window.orderBy("date", "run_id", "barrid"))).repartition(3, "_part").drop(
+        "_part"
+    ).write.mode("overwrite").parquet(weights_flat)
+    from quantpanel.plans import portfolios
+
+    got = as_sorted(
+        deliveries.stream_returns(spark, panel_flat, weights_flat, tempfile.mkdtemp(prefix="ret-"), max_files=1),
+        ["run_id", "date"],
+    )
+    want = as_sorted(portfolios.portfolio_daily_returns(spark, folder), ["run_id", "date"])
+    assert len(got) == len(want)
+    assert np.allclose(got["return"], want["return"], rtol=1e-12, atol=1e-15)
