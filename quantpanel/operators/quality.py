@@ -35,12 +35,12 @@ def lag_days(loaded_at: str = "loaded_at", date: str = "date"):
 def panel_integrity(raw: DataFrame) -> DataFrame:
     """One row per check with the number of offending records or keys.
 
-    Distinct records come from grouping on every column after one exchange by
-    ``(date, barrid)``; the per-key and overall counts then reuse that
-    partitioning, so the whole report costs a single shuffle.
+    Distinct records come from grouping on every column, which counts copies
+    map-side before the shuffle, so a record delivered a great many times
+    makes no hot task. The per-key counts and the totals follow.
     """
     cols = [f.name for f in ASSET_DAYS.fields]
-    records = raw.select(*cols).repartition("date", "barrid").groupBy(*cols).agg(
+    records = raw.select(*cols).groupBy(*cols).agg(
         F.count(F.lit(1)).alias("_c")
     )
     c = F.col("_c")

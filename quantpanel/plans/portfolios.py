@@ -21,7 +21,6 @@ from quantpanel.operators.ic import daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
 from quantpanel.plans.common import (
-    BY_DATE_ASSET,
     forward_panel,
     run_weights,
     signal_with_forward,
@@ -146,13 +145,13 @@ def asset_return_contribution(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def portfolio_exposures_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each run's daily net, gross and beta exposure and long/short counts."""
-    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta"])
+    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta"])
     return perf.exposures_daily(w)
 
 
 def factor_risk_decomposition(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each run's predicted daily variance split into factor and specific parts."""
-    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta", "specific_risk"])
+    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta", "specific_risk"])
     expo = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
     w = w.join(expo, ["date", "barrid"], "left").withColumn("specific_risk", F.col("specific_risk") / 100)
     cov = read_factor_covariance(spark, path_of(table_dir, "factor_covariance"))
@@ -165,7 +164,7 @@ def check_weight_constraints(spark: SparkSession, table_dir: str) -> DataFrame:
     Use :func:`enforce_weight_constraints` to fail a pipeline on any row.
     """
     configs = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs"))).where("valid")
-    w = with_panel_fields(run_weights(spark, table_dir, BY_DATE_ASSET), spark, table_dir, ["predicted_beta"])
+    w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta"])
     sums = w.groupBy("run_id", "date").agg(
         F.sum("weight").alias(ZERO_INVESTMENT), F.sum(F.col("weight") * F.col("predicted_beta")).alias(ZERO_BETA)
     )
@@ -259,8 +258,7 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
 
 def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
     """Every table of the portfolio report, lazily."""
-    # One pass over the weights: the per-asset change (for turnover) is taken
-    # in the (run_id, barrid) partitioning the dedupe already made, then one
+    # One pass over the weights: the per-asset change (for turnover), then one
     # join with next returns and one aggregation give return, leverage and
     # turnover per run and date together.
     require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")

@@ -1,12 +1,12 @@
 """The daily asset panel: raw deliveries, the latest-record reduction and the loader.
 
-Physical design. The raw panel is hash-partitioned by ``barrid`` exactly once.
-That single exchange serves both the reduction to one record per
-``(date, barrid)`` (its grouping keys contain ``barrid``, so the aggregate needs
-no further exchange) and every per-asset time-series window downstream
-(``partitionBy('barrid').orderBy('date')``), which then only sorts. An asset holds
-at most one valid row per trading day, so no partition can grow beyond the
-calendar however large the panel gets.
+Physical design. The reduction to one record per ``(date, barrid)`` is a plain
+aggregation, so Spark keeps the latest record within each input split before
+the shuffle: a key delivered many times over (a group of copies could hold a
+large share of all records) collapses map-side and never lands whole in one
+task. The per-asset windows downstream then hash the reduced rows by
+``barrid``; an asset holds at most one row per trading day, so no partition
+can grow beyond the calendar however large the panel gets.
 """
 
 from __future__ import annotations
@@ -61,8 +61,7 @@ def latest_records(
     wanted = raw.columns if columns is None else [c for c in raw.columns if c in set(columns) | {"loaded_at"}]
     values = [c for c in wanted if c not in ("date", "barrid")]
     reduced = (
-        raw.repartition("barrid")
-        .groupBy("barrid", "date")
+        raw.groupBy("barrid", "date")
         .agg(F.max_by(F.struct(*values), "loaded_at").alias("_rec"))
         .select("date", "barrid", *[F.col(f"_rec.{c}").alias(c) for c in values])
     )

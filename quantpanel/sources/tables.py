@@ -47,20 +47,15 @@ def read_run_weights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RUN_WEIGHTS).parquet(path)
 
 
-def clean_run_weights(weights: DataFrame, partition_by: tuple[str, ...] = ("run_id", "barrid")) -> DataFrame:
+def clean_run_weights(weights: DataFrame) -> DataFrame:
     """Collapse exact copies and drop NULL weights.
 
     Rows equal in ``(run_id, date, barrid)`` are copies, so the key decides.
-    The rows are hashed by ``partition_by`` first, and the dedupe reuses that
-    exchange. ``(run_id, barrid)`` also serves per-run, per-asset windows
-    (turnover); ``(date, barrid)`` serves the join with the panel. Either way
-    a key holds at most one row per run, however large the run.
+    The dedupe is a plain aggregation: copies collapse map-side before the
+    shuffle, so even a row copied a great many times makes no hot task. After
+    it every key holds one row per run, however large the run.
     """
-    return (
-        weights.where(F.col("weight").isNotNull())
-        .repartition(*partition_by)
-        .dropDuplicates(["run_id", "date", "barrid"])
-    )
+    return weights.where(F.col("weight").isNotNull()).dropDuplicates(["run_id", "date", "barrid"])
 
 
 def read_year_weights(spark: SparkSession, directory: str) -> DataFrame:

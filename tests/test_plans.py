@@ -19,11 +19,24 @@ def exchanges(plan: str) -> list[str]:
     return re.findall(r"\(\d+\) Exchange\n", plan)
 
 
-def test_signal_uses_two_exchanges_and_stays_in_the_jvm(spark):
-    plan = plan_of(spark, research.create_momentum_signal(spark, data_dir(SF)))
-    assert len(exchanges(plan)) == 2
+def simple_plan(spark, df) -> list[str]:
+    df.createOrReplaceTempView("plan_probe")
+    return spark.sql("EXPLAIN SELECT * FROM plan_probe").first()[0].splitlines()
+
+
+def copies_collapse_before_the_first_shuffle(lines: list[str]) -> bool:
+    """The deepest exchange sits above a partial (map-side) aggregate."""
+    last_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    return any("partial_" in line for line in lines[last_exchange + 1:])
+
+
+def test_signal_plan_collapses_copies_then_shuffles_by_asset_and_date(spark):
+    df = research.create_momentum_signal(spark, data_dir(SF))
+    plan = plan_of(spark, df)
+    assert len(exchanges(plan)) == 3
     assert "hashpartitioning(barrid" in plan and "hashpartitioning(date" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert copies_collapse_before_the_first_shuffle(simple_plan(spark, df))
 
 
 def test_date_bounds_reach_the_scan(spark):
@@ -57,6 +70,6 @@ def test_no_cartesian_or_python_rows(spark, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_turnover_reuses_the_dedupe_exchange(spark):
-    plan = plan_of(spark, portfolios.daily_turnover(spark, data_dir(SF)))
-    assert len(exchanges(plan)) == 2
+def test_weight_copies_collapse_before_the_first_shuffle(spark):
+    for job in (portfolios.daily_turnover, portfolios.portfolio_daily_returns):
+        assert copies_collapse_before_the_first_shuffle(simple_plan(spark, job(spark, data_dir(SF))))
