@@ -357,3 +357,31 @@ def test_ingest_splits_clean_and_quarantined_keys(spark):
     assert clean.count() + len(bad) == keys
     assert set(bad["reason"]) <= {"bad_price", "missing_return"} and len(bad) > 0
     assert clean.where("price IS NULL OR price <= 0 OR `return` IS NULL").count() == 0
+
+
+def test_results_do_not_depend_on_input_layout(spark):
+    """The same records split into other files, in another order, give the same tables."""
+    folder = data_dir(SF)
+    shuffled = tempfile.mkdtemp(prefix="shuffled-")
+    for name in ("asset_days", "run_weights"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).orderBy(F.rand(7)).repartition(7).write.parquet(
+            os.path.join(shuffled, f"{name}.parquet")
+        )
+    for job, keys in [
+        (research.create_momentum_signal, ["date", "barrid"]),
+        (portfolios.portfolio_daily_returns, ["run_id", "date"]),
+        (portfolios.daily_turnover, ["run_id", "date"]),
+    ]:
+        a = pdf(job(spark, folder), keys)
+        b = pdf(job(spark, shuffled), keys)
+        pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12, atol=1e-15)
+
+
+def test_exact_quartiles_with_heavy_ties(spark):
+    from quantpanel.operators import diagnostics
+
+    values = [1.0] * 500 + [2.0] * 3 + [3.0] * 500 + [float(v) for v in range(10, 20)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    n, qs = diagnostics.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99])
+    assert n == len(values)
+    assert qs == pytest.approx(list(np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.99])))
