@@ -52,6 +52,7 @@ from quantpanel.sources.sinks import (
     fresh_dir,
     materialize,
     path_exists,
+    remove_scratch,
     replace_partitions,
     write_table,
 )
@@ -164,9 +165,11 @@ def merge_latest(
     """
     spark = updates.sparkSession
     part = STORE_PARTITION
-    staged = materialize(updates.withColumn(part, month_key("date")), "upsert_batch")
+    scratch: list[str] = []
+    staged = materialize(updates.withColumn(part, month_key("date")), "upsert_batch", scratch)
     months = sorted(r[part] for r in staged.select(part).distinct().collect())
     if not months:
+        remove_scratch(spark, scratch)
         return []
     combined = staged
     exists = path_exists(spark, table_path)
@@ -180,6 +183,7 @@ def merge_latest(
         .select(*keys, part, *[F.col(f"_rec.{c}").alias(c) for c in values])
     )
     replace_partitions(latest, table_path, [part], reads_target=exists)
+    remove_scratch(spark, scratch)
     return months
 
 
@@ -310,8 +314,18 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
     panel_dir = os.path.join(store_dir, "panel")
     stage_dir = os.path.join(store_dir, "stage")
     signal_dir = os.path.join(store_dir, "signal")
+    scratch: list[str] = []
+    try:
+        return _refresh(spark, new_records, panel_dir, stage_dir, signal_dir, scratch)
+    finally:
+        remove_scratch(spark, scratch)
+
+
+def _refresh(
+    spark: SparkSession, new_records: DataFrame, panel_dir: str, stage_dir: str, signal_dir: str, scratch: list[str]
+) -> DataFrame:
     part = STORE_PARTITION
-    batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch")
+    batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch", scratch)
     if batch.isEmpty():
         if path_exists(spark, signal_dir):
             return read_keyed(spark, signal_dir, SIGNAL)
@@ -320,16 +334,16 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
     merge_latest(batch, panel_dir)
     panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS), columns=PANEL_COLUMNS + ["in_universe"]) if first_build else None
     if first_build:
-        stage = materialize(skip_month_stage(load_assets(panel)), "signal_stage")
+        stage = materialize(skip_month_stage(load_assets(panel)), "signal_stage", scratch)
         write_table(stage.withColumn(part, month_key()), stage_dir, [part])
         write_table(_finish(stage).withColumn(part, month_key()), signal_dir, [part])
         return read_keyed(spark, signal_dir, SIGNAL)
 
     stored_panel = read_keyed(spark, panel_dir, ASSET_DAYS)
     clean_panel = stored_panel.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS})
-    first = materialize(batch.groupBy("barrid").agg(F.min("date").alias("_first")), "refresh_assets")
+    first = materialize(batch.groupBy("barrid").agg(F.min("date").alias("_first")), "refresh_assets", scratch)
     old_stage = read_keyed(spark, stage_dir, SIGNAL_STAGE_STATE)
-    fresh = materialize(_continue_stage(clean_panel, old_stage, first), "stage_fresh")
+    fresh = materialize(_continue_stage(clean_panel, old_stage, first), "stage_fresh", scratch)
     affected_old = old_stage.join(first, "barrid").where(F.col("date") >= F.col("_first")).drop("_first")
     cols = [f.name for f in SIGNAL_STAGE.fields if f.name not in ("date", "barrid")]
     same = None
@@ -343,6 +357,7 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
         .select("date")
         .distinct(),
         "changed_dates",
+        scratch,
     )
     touched = fresh.select("date").unionByName(affected_old.select("date"))
     months = sorted(r["m"] for r in touched.select(month_key().alias("m")).distinct().collect())
@@ -355,7 +370,7 @@ def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str)
         .where(F.col("_first").isNull() | (F.col("date") < F.col("_first")))
         .drop("_first")
     )
-    new_stage = materialize(replaced.unionByName(fresh.where(in_months)), "stage_months")
+    new_stage = materialize(replaced.unionByName(fresh.where(in_months)), "stage_months", scratch)
     if not changed.isEmpty():
         change_months = sorted(r["m"] for r in changed.select(month_key().alias("m")).distinct().collect())
         in_change_months = month_key().isin(change_months)

@@ -46,18 +46,30 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, scratch: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Cuts the lineage, so a lost executor recomputes from the stored table, not
-    from the raw inputs.
+    from the raw inputs. When ``scratch`` is given the folder is recorded there,
+    so the caller can remove it with :func:`remove_scratch` once done.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    if scratch is not None:
+        scratch.append(path)
     return spark.read.parquet(path)
 
 
+def remove_scratch(spark: SparkSession, scratch: list[str]) -> None:
+    """Delete the folders this run created with :func:`materialize`, and only those."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while scratch:
+        hpath = jvm.org.apache.hadoop.fs.Path(scratch.pop())
+        hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a whole table, replacing any earlier one."""
     writer = df.write.mode("overwrite")
@@ -74,13 +86,15 @@ def replace_partitions(
     When ``df`` may read from ``path`` itself it is first stored in a fresh
     staging folder, so the overwrite never reads the files it replaces.
     """
-    staged = materialize(df, "staging") if reads_target else df
+    scratch: list[str] = []
+    staged = materialize(df, "staging", scratch) if reads_target else df
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    remove_scratch(df.sparkSession, scratch)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -112,6 +126,7 @@ __all__ = [
     "list_partition_values",
     "materialize",
     "path_exists",
+    "remove_scratch",
     "replace_partitions",
     "work_dir",
     "write_table",
