@@ -6,10 +6,12 @@ factor or risk-model tables it needs) from ``table_dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -20,6 +22,7 @@ from quantpanel.operators.configs import parse_backtest_configs as parse_configs
 from quantpanel.operators.ic import daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
+from quantpanel.operators.samples import SAMPLE_CUTOFF, sample_split
 from quantpanel.plans.common import (
     forward_panel,
     run_weights,
@@ -27,14 +30,16 @@ from quantpanel.plans.common import (
     weighted_returns,
     with_panel_fields,
 )
-from quantpanel.sources.panel import require_rows
+from quantpanel.sources.panel import read_signal, require_rows
 from quantpanel.sources.tables import (
+    clean_run_weights,
     path_of,
     read_backtest_runs,
     read_exposures,
     read_factor_covariance,
     read_factor_returns,
     read_run_weights,
+    read_year_weights,
 )
 
 CONSTRAINT_TOLERANCE = 1e-4
@@ -256,15 +261,28 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
     )
 
 
-def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
-    """Every table of the portfolio report, lazily."""
+def portfolio_report(
+    weights: DataFrame,
+    forward: DataFrame,
+    signal: DataFrame,
+    factors: DataFrame,
+    sample: str = "full",
+    cutoff: dt.date = SAMPLE_CUTOFF,
+) -> dict[str, DataFrame]:
+    """Every table of the portfolio report, lazily.
+
+    ``weights`` holds ``run_id, date, barrid, weight`` (copies collapsed),
+    ``forward`` each asset's ``next_return`` by ``(date, barrid)``, ``signal``
+    the signal with ``alpha`` and ``next_return`` (for the ICs) and ``factors``
+    the factor returns. The sample split comes first, so paths and turnover
+    restart at the cutoff.
+    """
+    weights = sample_split(weights, sample, cutoff)
+    sig = sample_split(signal, sample, cutoff)
+    fwd = forward.select("date", "barrid", "next_return")
     # One pass over the weights: the per-asset change (for turnover), then one
     # join with next returns and one aggregation give return, leverage and
     # turnover per run and date together.
-    require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")
-    weights = run_weights(spark, table_dir)
-    sig = require_rows(signal_with_forward(spark, table_dir), "signal")
-    fwd = forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_return")
     per_asset = Window.partitionBy("run_id", "barrid").orderBy("date")
     w = F.col("weight")
     day = (
@@ -291,7 +309,6 @@ def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame
         F.col("rolling_turnover").alias("two_sided_turnover"),
     )
     ics = daily_ic(sig, method="rank")
-    factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
     fit = regression.ols_by_group(
         regression.pair_with_next_factors(daily, factors), "return", list(regression.FACTORS), ["run_id"]
     )
@@ -307,6 +324,52 @@ def optimized_report(spark: SparkSession, table_dir: str) -> dict[str, DataFrame
     }
 
 
+def optimized_report(
+    spark: SparkSession, table_dir: str, sample: str = "full", cutoff: dt.date = SAMPLE_CUTOFF
+) -> dict[str, DataFrame]:
+    """:func:`portfolio_report` of every stored run in ``table_dir``; stops if the
+    weights or the signal are empty."""
+    require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")
+    sig = require_rows(signal_with_forward(spark, table_dir), "signal")
+    return portfolio_report(
+        run_weights(spark, table_dir),
+        forward_panel(spark, table_dir, columns=[]),
+        sig,
+        read_factor_returns(spark, path_of(table_dir, "factor_returns")),
+        sample,
+        cutoff,
+    )
+
+
+SINGLE_PORTFOLIO = 0
+
+
+def stored_weights_report(
+    spark: SparkSession,
+    weights_dir: str,
+    table_dir: str,
+    signal_path: str | None = None,
+    sample: str = "full",
+    cutoff: dt.date = SAMPLE_CUTOFF,
+) -> dict[str, DataFrame]:
+    """:func:`portfolio_report` of one backtest stored as ``YYYY.parquet`` outputs.
+
+    Only outputs named by a four-digit year are read; the portfolio gets
+    ``run_id`` 0. ICs use the stored signal at ``signal_path`` when given, else
+    the momentum signal built from the panel. Stops if weights or signal are empty.
+    """
+    stored = require_rows(read_year_weights(spark, weights_dir), "weights")
+    weights = clean_run_weights(stored.withColumn("run_id", F.lit(SINGLE_PORTFOLIO).cast("long")))
+    fwd = forward_panel(spark, table_dir, columns=[])
+    if signal_path is None:
+        sig = signal_with_forward(spark, table_dir)
+    else:
+        sig = read_signal(spark, signal_path).join(fwd.select("date", "barrid", "next_return"), ["date", "barrid"], "left")
+    require_rows(sig.where(F.col("alpha").isNotNull()), "signal")
+    factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
+    return portfolio_report(weights, fwd, sig, factors, sample, cutoff)
+
+
 def optimized_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per run and date: return, cumulative log return, drawdown, leverage and
     252-day rolling turnover. Side tables come from :func:`optimized_report`."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quantpanel.functions.columns import safe_log1p
 from quantpanel.functions.stats import daily_sharpe, information_ratio
 from quantpanel.operators import diagnostics, ic, quantiles, regression, risk
-from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels
+from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels, sample_split
 from quantpanel.operators.signal import (
     cross_sectional_zscore,
     lagged_price_filter,
@@ -29,7 +29,7 @@ from quantpanel.plans.common import (
     signal,
     signal_with_forward,
 )
-from quantpanel.sources.panel import load_assets
+from quantpanel.sources.panel import load_assets, read_signal, require_columns
 from quantpanel.sources.sinks import fresh_dir, write_table
 from quantpanel.sources.tables import path_of, read_exposures, read_factor_returns
 
@@ -278,9 +278,22 @@ def in_out_sample_metrics(spark: SparkSession, table_dir: str, cutoff: dt.date =
 # Reports -------------------------------------------------------------------------
 
 
-def equal_weight_report(spark: SparkSession, table_dir: str, num_bins: int = 5) -> dict[str, DataFrame]:
-    """Every table of the equal-weight evaluation of the signal, lazily."""
-    sig = signal_with_forward(spark, table_dir)
+def signal_report(
+    signal: DataFrame,
+    num_bins: int = 5,
+    sample: str = "full",
+    cutoff: dt.date = SAMPLE_CUTOFF,
+) -> dict[str, DataFrame]:
+    """Every table of the equal-weight evaluation of a signal, lazily.
+
+    ``signal`` needs ``date, barrid, alpha`` and each asset's ``next_return``.
+    The sample split (``full``, ``in`` or ``out`` of ``cutoff``) comes first,
+    so running totals restart at the cutoff. Bins range from 2 to 10.
+    """
+    if not 2 <= num_bins <= 10:
+        raise ValueError("num_bins must be between 2 and 10")
+    require_columns(signal, ["date", "barrid", "alpha", "next_return"], "signal")
+    sig = sample_split(signal, sample, cutoff)
     wide = quantiles.complete_dates(
         quantiles.quantile_returns(quantiles.assign_quantiles(sig, "alpha", num_bins), num_bins)
     )
@@ -306,6 +319,28 @@ def equal_weight_report(spark: SparkSession, table_dir: str, num_bins: int = 5)
     }
 
 
+def equal_weight_report(
+    spark: SparkSession, table_dir: str, num_bins: int = 5, sample: str = "full", cutoff: dt.date = SAMPLE_CUTOFF
+) -> dict[str, DataFrame]:
+    """:func:`signal_report` of the momentum signal built from the panel in ``table_dir``."""
+    return signal_report(signal_with_forward(spark, table_dir), num_bins, sample, cutoff)
+
+
+def stored_signal_report(
+    spark: SparkSession,
+    signal_path: str,
+    table_dir: str,
+    num_bins: int = 5,
+    sample: str = "full",
+    cutoff: dt.date = SAMPLE_CUTOFF,
+) -> dict[str, DataFrame]:
+    """:func:`signal_report` of a stored signal table (any signal with ``alpha``),
+    its next returns taken from the panel in ``table_dir``."""
+    stored = read_signal(spark, signal_path).where(F.col("alpha").isNotNull())
+    fwd = forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_return")
+    return signal_report(stored.join(fwd, ["date", "barrid"], "left"), num_bins, sample, cutoff)
+
+
 def equal_weight_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-series performance of the five equal-weight quantile portfolios and
     the spread. The side tables come from :func:`equal_weight_report`;

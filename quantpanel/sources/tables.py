@@ -7,6 +7,7 @@ one directory argument and find every input it needs.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,6 @@ from quantpanel.sources.schemas import (
     WEIGHTS,
 )
 
-YEAR_FILE_GLOB = "[0-9][0-9][0-9][0-9].parquet"
-
-
 def path_of(table_dir: str, name: str) -> str:
     return os.path.join(table_dir, f"{name}.parquet")
 
@@ -58,17 +56,31 @@ def clean_run_weights(weights: DataFrame) -> DataFrame:
     return weights.where(F.col("weight").isNotNull()).dropDuplicates(["run_id", "date", "barrid"])
 
 
+YEAR_OUTPUT = re.compile(r"^(\d{4}\.parquet|year=\d{4})$")
+
+
 def read_year_weights(spark: SparkSession, directory: str) -> DataFrame:
     """Weights stored one output per year.
 
-    Reads outputs named by a four-digit year (``2019.parquet``) and ignores any
-    other file in the directory.
+    Reads outputs named by a four-digit year, ``2019.parquet`` files or folders
+    and ``year=2019`` partition folders, and ignores anything else in the
+    directory.
     """
-    return spark.read.schema(WEIGHTS).parquet(os.path.join(directory, YEAR_FILE_GLOB))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = sorted(
+        status.getPath().toString()
+        for status in fs.listStatus(root)
+        if YEAR_OUTPUT.match(status.getPath().getName())
+    )
+    if not paths:
+        return spark.createDataFrame([], WEIGHTS)
+    return spark.read.schema(WEIGHTS).parquet(*paths)
 
 
 __all__ = [
-    "YEAR_FILE_GLOB",
+    "YEAR_OUTPUT",
     "clean_run_weights",
     "path_of",
     "read_backtest_runs",

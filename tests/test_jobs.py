@@ -385,3 +385,32 @@ def test_exact_quartiles_with_heavy_ties(spark):
     n, qs = diagnostics.exact_quantiles(df, "x", [0.1, 0.25, 0.5, 0.75, 0.99])
     assert n == len(values)
     assert qs == pytest.approx(list(np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.99])))
+
+
+def test_stored_backtest_feeds_the_portfolio_report(spark):
+    folder = data_dir(SF)
+    out = tempfile.mkdtemp(prefix="bt-")
+    backtests.run_mvo_backtest(spark, folder, out)
+    report = portfolios.stored_weights_report(spark, out, folder)
+    got = pdf(report["daily"], ["date"])
+    from quantpanel.plans.common import forward_panel
+
+    w = backtests.mvo_both_weights(spark, folder).toPandas()
+    fwd = forward_panel(spark, folder).select("date", "barrid", "next_return").toPandas()
+    m = w.merge(fwd, on=["date", "barrid"], how="left")
+    want = (m.weight * m.next_return.fillna(0)).groupby(m.date).sum().sort_index()
+    assert (got["run_id"] == 0).all() and len(got) == len(want)
+    assert np.allclose(got["return"].to_numpy(), want.to_numpy(), rtol=1e-12, atol=1e-15)
+    out_sample = pdf(portfolios.stored_weights_report(spark, out, folder, sample="out")["daily"], ["date"])
+    assert len(out_sample) == len(want)
+
+
+def test_stored_signal_report_matches_the_built_one(spark):
+    folder = data_dir(SF)
+    path = os.path.join(tempfile.mkdtemp(prefix="sig-"), "signal.parquet")
+    from quantpanel.sources.panel import write_signal
+
+    write_signal(research.create_momentum_signal(spark, folder), path)
+    a = pdf(research.stored_signal_report(spark, path, folder, num_bins=10)["metrics"], ["quantile"])
+    b = pdf(research.quantile_performance_metrics(spark, folder), ["quantile"])
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
