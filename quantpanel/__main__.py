@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from quantpanel.plans import backtests, ingest, portfolios, research
-from quantpanel.sources.panel import write_signal
+from quantpanel.sources.panel import read_signal, write_signal
 
 TABLE_JOBS = {
     "panel-integrity": ingest.check_panel_integrity,
@@ -44,14 +44,30 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(["signal", "backtest", *TABLE_JOBS, *REPORT_JOBS]))
     parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
     parser.add_argument("--out", required=True, help="output path")
+    parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
+    parser.add_argument("--gamma", type=float, default=50.0, help="risk aversion for backtest, above 0")
+    parser.add_argument(
+        "--constraints", default="ZeroBeta,ZeroInvestment", help="comma-separated constraints for backtest, or empty"
+    )
+    parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
+    parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"quantpanel {args.job}").getOrCreate()
     if args.job == "signal":
         write_signal(research.create_momentum_signal(spark, args.tables), args.out)
     elif args.job == "backtest":
-        backtests.run_mvo_backtest(spark, args.tables, args.out)
+        source = read_signal(spark, args.signal) if args.signal else research.create_momentum_signal(spark, args.tables)
+        constraints = [c.strip() for c in args.constraints.split(",") if c.strip()]
+        backtests.run_backtest(source, args.out, args.gamma, constraints)
     elif args.job in REPORT_JOBS:
-        for part, frame in REPORT_JOBS[args.job](spark, args.tables).items():
+        if args.job == "signal-report":
+            if args.signal:
+                tables = research.stored_signal_report(spark, args.signal, args.tables, args.bins, args.sample)
+            else:
+                tables = research.equal_weight_report(spark, args.tables, args.bins, args.sample)
+        else:
+            tables = portfolios.optimized_report(spark, args.tables, args.sample)
+        for part, frame in tables.items():
             frame.write.mode("overwrite").parquet(os.path.join(args.out, part))
     else:
         TABLE_JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -5,6 +5,7 @@ run and year, with restart that only recomputes what is missing.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,14 +124,27 @@ def write_year_outputs(weights: DataFrame, out_dir: str) -> list[int]:
     return years
 
 
+def run_backtest(
+    signal_df: DataFrame,
+    out_dir: str,
+    gamma: float = DEFAULT_GAMMA,
+    constraints: Sequence[str] = BOTH,
+) -> DataFrame:
+    """Mean-variance weights of any signal (``alpha``, ``predicted_beta`` and
+    decimal ``specific_risk`` per date and asset), stored one output per year.
+
+    ``gamma`` may be any number above 0; unknown constraint names raise. Years
+    already stored are skipped, so a stopped run resumes where it left off.
+    """
+    require_rows(signal_df, "signal")
+    write_year_outputs(mvo_weights(signal_df, gamma, constraints), out_dir)
+    return signal_df.sparkSession.read.schema(with_year(WEIGHTS)).parquet(out_dir).select("date", "barrid", "weight")
+
+
 def run_mvo_backtest(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
     """Momentum signal to gamma-50 weights under ZeroBeta and ZeroInvestment,
     written one output per year under ``out_dir`` and read back."""
-    sig = signal(spark, table_dir)
-    require_rows(sig, "signal")
-    target = out_dir or fresh_dir(spark, "mvo_backtest")
-    write_year_outputs(mvo_weights(sig, DEFAULT_GAMMA, BOTH), target)
-    return spark.read.schema(with_year(WEIGHTS)).parquet(target).select("date", "barrid", "weight")
+    return run_backtest(signal(spark, table_dir), out_dir or fresh_dir(spark, "mvo_backtest"))
 
 
 def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: str | None = None) -> DataFrame:
@@ -194,6 +208,7 @@ __all__ = [
     "mvo_zero_beta_weights",
     "mvo_zero_investment_weights",
     "parse_backtest_configs",
+    "run_backtest",
     "run_configured_backtests",
     "run_mvo_backtest",
     "write_year_outputs",

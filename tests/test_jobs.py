@@ -414,3 +414,15 @@ def test_stored_signal_report_matches_the_built_one(spark):
     a = pdf(research.stored_signal_report(spark, path, folder, num_bins=10)["metrics"], ["quantile"])
     b = pdf(research.quantile_performance_metrics(spark, folder), ["quantile"])
     pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
+
+
+def test_command_line_backtest_with_settings(spark):
+    from quantpanel.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-bt-")
+    assert main(["backtest", "--tables", data_dir(SF), "--out", out, "--gamma", "100", "--constraints", "ZeroInvestment"]) == 0
+    got = pdf(spark.read.parquet(out).select("date", "barrid", "weight"), ["date", "barrid"])
+    want = pdf(mvo.mvo_weights(research.create_momentum_signal(spark, data_dir(SF)), 100, ["ZeroInvestment"]), ["date", "barrid"])
+    assert np.allclose(got["weight"], want["weight"], rtol=1e-12, atol=1e-16)
+    with pytest.raises(ValueError):
+        backtests.run_backtest(research.create_momentum_signal(spark, data_dir(SF)), tempfile.mkdtemp(), 50, ["Turnover"])
