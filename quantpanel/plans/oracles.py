@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Check SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each ``sql/<name>.sql`` file computes what the job of the same name returns,
 over the input tables registered as views under their names. Tests run both

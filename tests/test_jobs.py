@@ -213,7 +213,7 @@ def test_constraint_sweep_is_the_four_weight_sets(spark):
         assert row.mean_leverage == pytest.approx(lev.mean(), rel=1e-9)
 
 
-def test_configured_backtests_reproduce_the_reference_run(spark):
+def test_configured_backtests_reproduce_the_shared_run(spark):
     folder = data_dir(SF)
     out = tempfile.mkdtemp(prefix="runs-")
     got = pdf(backtests.run_configured_backtests(spark, folder, out), ["run_id", "date", "barrid"])
