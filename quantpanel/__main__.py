@@ -14,9 +14,8 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
-
 from quantpanel.plans import backtests, ingest, portfolios, research
+from quantpanel.session import get_session
 from quantpanel.sources.panel import read_signal, write_signal
 
 TABLE_JOBS = {
@@ -52,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
     parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"quantpanel {args.job}").getOrCreate()
+    spark = get_session(f"quantpanel {args.job}")
     if args.job == "signal":
         write_signal(research.create_momentum_signal(spark, args.tables), args.out)
     elif args.job == "backtest":
