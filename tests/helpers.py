@@ -5,12 +5,29 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-DATE_COLUMNS = {"date", "next_date", "month", "first_date", "last_date", "peak_date", "trough_date", "recovery_date"}
+DATE_COLUMNS = {
+    "date", "next_date", "month", "first_date", "last_date", "peak_date", "trough_date", "recovery_date",
+    "start_date", "end_date",
+}
+
+
+def _is_null(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    return isinstance(v, float) and np.isnan(v)
 
 
 def _text(series: pd.Series) -> np.ndarray:
-    """Values as text with one spelling for every kind of NULL."""
-    return np.array(["NULL" if pd.isna(v) else str(v) for v in series.astype(object)])
+    """Values as text with one spelling for every kind of NULL; lists as lists."""
+    out = []
+    for v in series.astype(object):
+        if _is_null(v):
+            out.append("NULL")
+        elif isinstance(v, (list, tuple, np.ndarray)):
+            out.append(str([str(x) for x in v]))
+        else:
+            out.append(str(v))
+    return np.array(out)
 
 
 def normalise(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
