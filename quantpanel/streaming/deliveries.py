@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql import functions as F
 
 from quantpanel.operators.quality import lag_days
@@ -28,7 +29,7 @@ from quantpanel.plans.ingest import (
     refresh_signal,
 )
 from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS, with_partition
-from quantpanel.sources.sinks import fresh_dir, path_exists, replace_partitions
+from quantpanel.sources.sinks import fresh_dir, path_exists
 from quantpanel.sources.tables import path_of
 
 
@@ -114,34 +115,58 @@ def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: i
     return read_keyed(spark, signal_dir, SIGNAL).select(*SIGNAL_COLUMNS)
 
 
+COUNTS = StructType(
+    [
+        StructField("date", DateType()),
+        StructField("barrid", StringType()),
+        StructField("records", LongType()),
+        StructField("late_records", LongType()),
+        StructField("last_loaded_at", TimestampType()),
+        StructField("_batch", LongType()),
+    ]
+)
+
+
 def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
     """Per trading date: records, distinct assets, late records, last delivery.
 
-    Each micro-batch writes its per-(date, asset) partial counts under its own
-    batch id, replacing that batch's earlier output, so a replay never double
-    counts. The per-date view adds the partials up.
+    A streaming aggregation keeps running totals per ``(date, barrid)`` in
+    Spark's checkpointed state store; in update mode each micro-batch emits
+    the keys it changed with their full totals, which replace the stored rows
+    of a month-partitioned table. Replaying a batch writes the same totals
+    again, so nothing is double counted, and late records of any age simply
+    update their key. The per-date view sums the table.
     """
     table = os.path.join(store_dir, "counts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("date", "barrid").agg(
+    totals = (
+        read_stream(spark, source, max_files=max_files)
+        .groupBy("date", "barrid")
+        .agg(
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(lag_days() > 1, 1)).alias("late_records"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        replace_partitions(partial.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"], reads_target=False)
+    )
 
-    run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.withColumn("_batch", F.lit(batch_id).cast("long")), table, ("date", "barrid"), "_batch")
+
+    query = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(store_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     if not path_exists(spark, table):
-        return spark.createDataFrame(
-            [], "date date, records bigint, assets bigint, late_records bigint, last_loaded_at timestamp"
-        )
-    return delivery_counts_view(spark.read.parquet(table))
+        return delivery_counts_view(spark.createDataFrame([], COUNTS))
+    return delivery_counts_view(read_keyed(spark, table, COUNTS))
 
 
-def delivery_counts_view(partials: DataFrame) -> DataFrame:
-    """Per-date counts from the per-batch partial counts."""
-    return partials.groupBy("date").agg(
+def delivery_counts_view(totals: DataFrame) -> DataFrame:
+    """Per-date counts from the per-key totals."""
+    return totals.groupBy("date").agg(
         F.sum("records").cast("long").alias("records"),
         F.count_distinct("barrid").alias("assets"),
         F.sum("late_records").cast("long").alias("late_records"),
