@@ -165,10 +165,10 @@ def stream_counts(spark: SparkSession, source: str, store_dir: str, max_files: i
 
 
 def delivery_counts_view(totals: DataFrame) -> DataFrame:
-    """Per-date counts from the per-key totals."""
+    """Per-date counts from the per-key totals (one row per date and asset)."""
     return totals.groupBy("date").agg(
         F.sum("records").cast("long").alias("records"),
-        F.count_distinct("barrid").alias("assets"),
+        F.count(F.lit(1)).alias("assets"),
         F.sum("late_records").cast("long").alias("late_records"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
