@@ -46,6 +46,7 @@ class LineRuns:
         self.fan_in = fan_in
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
+        self.paths: dict[str, str] = {}
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Take in a batch; returns ``document, lines``: the hashes of the lines that each document loses.
@@ -62,18 +63,16 @@ class LineRuns:
             .select("document", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check")),
             "line-hashes",
         )
-        held = hashed.groupBy(*HASHES).agg(F.min("document").alias("first"), F.max("document").alias("last"))
+        held = hashed.groupBy(*HASHES).agg(F.min("document").alias("first"))
         fresh = held
         for run in self._runs():
             fresh = fresh.join(self.spark.table(run), HASHES, "left_anti")
-        new_run = self._write(fresh.select(*HASHES, "first", "last"))
-        # Everything in the new run is new; a line outside it was seen in an earlier batch.
-        repeated = self.spark.table(new_run).where("first = last").select(*HASHES)
-        first = self.spark.table(new_run).where("first < last").select(*HASHES, "first")
+        new_run = self._write(fresh)
+        # A line outside the new run was seen in an earlier batch. The run is read without
+        # its buckets here, so that Spark can split the rows of a very common line.
+        known = self.spark.read.schema(fresh.schema).parquet(self.paths[new_run])
         lost = (
-            hashed.join(repeated, HASHES, "left_anti")
-            .join(first, HASHES, "left")
-            .where("first is null or document > first")
+            hashed.join(known, HASHES, "left").where("first is null or document > first")
             .groupBy("document").agg(F.collect_set("hash").alias("lines"))
         )
         lost = materialize(lost, "lost-lines")
@@ -98,10 +97,11 @@ class LineRuns:
 
     def _write(self, run: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex[:12]}"
+        self.paths[name] = fresh_dir(self.spark, name)
         (
             run.repartition(self.buckets, *HASHES)
             .write.bucketBy(self.buckets, *HASHES).sortBy(*HASHES)
-            .option("path", fresh_dir(self.spark, name)).format("parquet").saveAsTable(name)
+            .option("path", self.paths[name]).format("parquet").saveAsTable(name)
         )
         return name
 
