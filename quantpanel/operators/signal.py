@@ -84,12 +84,23 @@ def add_log_return(df: DataFrame, col: str = "return", out: str = "log_return")
     return df.withColumn(out, safe_log1p(col))
 
 
+# Running sums add whole steps of this size, so that the difference of two sums is
+# exact: assets with equal returns in a window get equal values whatever came before.
+# Sums up to 500,000 in magnitude fit.
+STEP = 2.0**-44
+
+
+def in_steps(col: str) -> Column:
+    """A value as a whole number of steps."""
+    return F.round(F.col(col) / STEP).cast("long")
+
+
 STATE_COLUMNS = ("row_index", "cum_value", "cum_count")
 
 
 def running_state(df: DataFrame, col: str) -> DataFrame:
-    """Per asset in date order: ``row_index``, running sum ``cum_value`` (0 before
-    the first value) and running count ``cum_count`` of ``col``.
+    """Per asset in date order: ``row_index``, running sum ``cum_value`` in
+    steps of ``STEP`` (0 before the first value) and running count ``cum_count`` of ``col``.
 
     Stored with a table, this state lets a later refresh continue the sums from
     an asset's latest rows instead of recomputing its history.
@@ -98,7 +109,7 @@ def running_state(df: DataFrame, col: str) -> DataFrame:
     return df.withColumns(
         {
             "row_index": F.row_number().over(asset_window()),
-            "cum_value": F.coalesce(F.sum(col).over(running), F.lit(0.0)),
+            "cum_value": F.coalesce(F.sum(in_steps(col)).over(running), F.lit(0)),
             "cum_count": F.count(col).over(running),
         }
     )
@@ -115,9 +126,9 @@ def trailing_from_state(df: DataFrame, window: int, skip: int = 0, out: str = "t
     w = asset_window()
     hi_s = F.lag("cum_value", skip).over(w) if skip else F.col("cum_value")
     hi_c = F.lag("cum_count", skip).over(w) if skip else F.col("cum_count")
-    lo_s = F.lag("cum_value", far, 0.0).over(w)
+    lo_s = F.lag("cum_value", far, 0).over(w)
     lo_c = F.lag("cum_count", far, 0).over(w)
-    return df.withColumn(out, F.when((F.col("row_index") >= far) & (hi_c - lo_c == window), hi_s - lo_s))
+    return df.withColumn(out, F.when((F.col("row_index") >= far) & (hi_c - lo_c == window), (hi_s - lo_s) * STEP))
 
 
 def trailing_sum(
@@ -214,6 +225,7 @@ __all__ = [
     "STATE_COLUMNS",
     "add_log_return",
     "cross_sectional_zscore",
+    "in_steps",
     "lagged_price_filter",
     "momentum_signal",
     "percent_to_decimal",

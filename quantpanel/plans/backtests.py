@@ -27,6 +27,7 @@ from quantpanel.sources.schemas import RUN_YEAR_WEIGHTS, WEIGHTS, with_year
 from quantpanel.sources.sinks import (
     fresh_dir,
     list_partition_values,
+    materialize,
     path_exists,
     replace_partitions,
     write_table,
@@ -38,7 +39,7 @@ from quantpanel.sources.tables import (
     read_factor_covariance,
 )
 
-MOMENTUM_SIGNAL_NAME = "momentum_230_22"
+SIGNAL_NAME = "momentum_230_22"
 BOTH = [ZERO_BETA, ZERO_INVESTMENT]
 
 
@@ -107,21 +108,41 @@ def mvo_constraint_sweep(spark: SparkSession, table_dir: str, gamma: float = DEF
     )
 
 
-def write_year_outputs(weights: DataFrame, out_dir: str) -> list[int]:
-    """Store weights as one output per calendar year, replacing only those years.
+def content_mark(df: DataFrame) -> str:
+    """Row count and order-free hash of a table: equal marks mean equal contents."""
+    rows, digest = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()
+    return f"{rows}:{digest}"
 
-    Years already present under ``out_dir`` are skipped, so a rerun after a
-    stop computes only the missing years. Returns the years written.
+
+def write_year_outputs(
+    weights: DataFrame, years: Sequence[int], out_dir: str, ticket: str, partition_by: Sequence[str] = ("year",)
+) -> list[int]:
+    """Store weights year by year, replacing only those years; returns the years written.
+
+    ``ticket`` names the settings and the input. The finished years of a ticket are
+    noted beside the output: after a stop, a rerun with the same ticket writes only
+    the missing years, and one with another ticket replaces them all.
     """
     spark = weights.sparkSession
-    done = {int(y) for y in list_partition_values(spark, out_dir, "year")}
-    with_year = weights.withColumn("year", F.year("date").cast("int"))
-    if done:
-        with_year = with_year.where(~F.col("year").isin(sorted(done)))
-    years = sorted(r["year"] for r in with_year.select("year").distinct().collect())
-    if years:
-        replace_partitions(with_year, out_dir, ["year"], reads_target=False)
-    return years
+    notes = os.path.join(out_dir, "_progress")
+    schema = "ticket string, year int"
+    done = set()
+    if path_exists(spark, os.path.join(notes, "_SUCCESS")):
+        done = {(r["ticket"], r["year"]) for r in spark.read.schema(schema).parquet(notes).collect()}
+    if ticket not in {t for t, _ in done}:
+        done = set()
+        spark.createDataFrame([(ticket, None)], schema).coalesce(1).write.mode("overwrite").parquet(notes)
+    missing = [y for y in sorted(years) if (ticket, y) not in done]
+    for year in missing:
+        of_year = weights.where(F.year("date") == year).withColumn("year", F.lit(year))
+        replace_partitions(of_year, out_dir, partition_by, reads_target=False)
+        spark.createDataFrame([(ticket, year)], schema).coalesce(1).write.mode("append").parquet(notes)
+    return missing
+
+
+def years_of(df: DataFrame) -> list[int]:
+    """The calendar years of a table's dates."""
+    return sorted(r["year"] for r in df.select(F.year("date").alias("year")).distinct().collect())
 
 
 def run_backtest(
@@ -133,11 +154,14 @@ def run_backtest(
     """Mean-variance weights of any signal (``alpha``, ``predicted_beta`` and
     decimal ``specific_risk`` per date and asset), stored one output per year.
 
-    ``gamma`` may be any number above 0; unknown constraint names raise. Years
-    already stored are skipped, so a stopped run resumes where it left off.
+    ``gamma`` may be any number above 0; unknown constraint names raise. A stopped
+    run resumes where it left off; other settings or another signal replace what
+    is stored. The signal is computed once.
     """
-    require_rows(signal_df, "signal")
-    write_year_outputs(mvo_weights(signal_df, gamma, constraints), out_dir)
+    stored = materialize(signal_df.select("date", "barrid", "alpha", "predicted_beta", "specific_risk"), "backtest_signal")
+    require_rows(stored, "signal")
+    ticket = f"{float(gamma)} {sorted(constraints)} {content_mark(stored)}"
+    write_year_outputs(mvo_weights(stored, gamma, constraints), years_of(stored), out_dir, ticket)
     return signal_df.sparkSession.read.schema(with_year(WEIGHTS)).parquet(out_dir).select("date", "barrid", "weight")
 
 
@@ -155,7 +179,7 @@ def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: st
     return parsed
 
 
-def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str = MOMENTUM_SIGNAL_NAME) -> DataFrame:
+def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str = SIGNAL_NAME) -> DataFrame:
     """Weights of every valid run of ``signal_name`` over its own date window.
 
     Each run expands to one row per calendar day of its window (bounded by the
@@ -175,28 +199,30 @@ def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: st
     return w.select("run_id", "date", "barrid", "weight")
 
 
-def run_configured_backtests(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every valid submitted momentum backtest and store weights per run and year.
+def run_configured_backtests(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, signal_name: str = SIGNAL_NAME
+) -> DataFrame:
+    """Run every valid submitted backtest of ``signal_name`` and store weights per run and year.
 
-    Run-years already stored under ``out_dir`` are skipped on a rerun.
+    A stopped run resumes at its first missing year. Changed settings or new panel
+    records replace the stored years.
     """
     configs = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs")))
-    weights = configured_weights(signal(spark, table_dir), configs)
+    runs = configs.where(F.col("valid") & (F.col("signal_name") == signal_name))
+    stored = materialize(signal(spark, table_dir), "backtest_signal")
     target = out_dir or fresh_dir(spark, "configured_backtests")
-    done_runs = list_partition_values(spark, target, "run_id")
-    done = set()
-    for run in done_runs:
-        for y in list_partition_values(spark, os.path.join(target, f"run_id={run}"), "year"):
-            done.add((int(run), int(y)))
-    staged = weights.withColumn("year", F.year("date").cast("int"))
-    if done:
-        finished = spark.createDataFrame(sorted(done), "run_id bigint, year int")
-        staged = staged.join(finished, ["run_id", "year"], "left_anti")
-    if not staged.isEmpty():
-        replace_partitions(staged, target, ["run_id", "year"], reads_target=False)
-    if not path_exists(spark, target):
+    settings = runs.select("run_id", "gamma", "constraints", "start_date", "end_date")
+    ticket = f"{content_mark(settings)} {content_mark(stored)}"
+    weights = configured_weights(stored, configs, signal_name)
+    write_year_outputs(weights, years_of(stored), target, ticket, ("run_id", "year"))
+    if not list_partition_values(spark, target, "run_id"):
         return weights.limit(0)
-    return spark.read.schema(RUN_YEAR_WEIGHTS).parquet(target).select("run_id", "date", "barrid", "weight")
+    # Years outside a run's present window may be left from earlier settings.
+    windows = runs.select("run_id", "start_date", "end_date")
+    return (
+        spark.read.schema(RUN_YEAR_WEIGHTS).parquet(target).join(windows, "run_id")
+        .where(F.col("date").between(F.col("start_date"), F.col("end_date"))).select("run_id", "date", "barrid", "weight")
+    )
 
 
 __all__ = [

@@ -25,6 +25,7 @@ from quantpanel.operators.signal import (
     MOMENTUM_WINDOW,
     STATE_COLUMNS,
     cross_sectional_zscore,
+    in_steps,
     scale_alpha,
     screened_decimals,
     skip_month_stage,
@@ -50,6 +51,7 @@ from quantpanel.sources.schemas import (
 )
 from quantpanel.sources.sinks import (
     fresh_dir,
+    list_partition_values,
     materialize,
     path_exists,
     remove_scratch,
@@ -172,7 +174,8 @@ def merge_latest(
         remove_scratch(spark, scratch)
         return []
     combined = staged
-    exists = path_exists(spark, table_path)
+    # A write that was stopped early leaves a folder without months.
+    exists = bool(list_partition_values(spark, table_path, part))
     if exists:
         current = spark.read.parquet(table_path).where(F.col(part).isin(months))
         combined = current.unionByName(staged.select(*current.columns))
@@ -205,23 +208,25 @@ def write_mark(spark: SparkSession, state_path: str, day: dt.date | None, micros
     spark.createDataFrame([(day, micros)], _STATE).coalesce(1).write.mode("overwrite").parquet(state_path)
 
 
-def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, target_dir: str) -> DataFrame:
-    """Apply every delivery day not yet applied to the keyed panel under ``target_dir``.
+def upsert_deliveries(spark: SparkSession, deliveries: DataFrame, target_dir: str, steps: int = 4) -> DataFrame:
+    """Apply every delivery day not yet finished to the keyed panel under ``target_dir``.
 
-    Batches are UTC days of ``loaded_at``. The last applied day is stored after
-    a successful merge; a rerun resumes at the first unapplied day. Pending
-    days merge in one pass: with latest-wins per key this equals applying them
-    one by one in order.
+    Batches are UTC days of ``loaded_at``. Pending days merge in order, in at most
+    ``steps`` groups of neighbouring days, and the last day of each group is stored
+    after its merge, so a rerun resumes where a stop left off. The last stored day
+    is applied again, since more of its records may have come in since; with
+    latest-wins per key that changes nothing else.
     """
     data = os.path.join(target_dir, "data")
     state = os.path.join(target_dir, "state")
     done_day, _ = read_mark(spark, state)
     day = utc_day("loaded_at")
-    pending = deliveries if done_day is None else deliveries.where(day > F.lit(done_day))
-    last_day = pending.agg(F.max(day).alias("d")).first()["d"]
-    if last_day is not None:
-        merge_latest(pending, data)
-        write_mark(spark, state, last_day, None)
+    pending = deliveries if done_day is None else deliveries.where(day >= F.lit(done_day))
+    days = sorted(r["d"] for r in pending.select(day.alias("d")).distinct().collect())
+    size = max(1, -(-len(days) // steps))
+    for group in (days[i : i + size] for i in range(0, len(days), size)):
+        merge_latest(pending.where(day.between(F.lit(group[0]), F.lit(group[-1]))), data)
+        write_mark(spark, state, group[-1], None)
     if not path_exists(spark, data):
         return deliveries.limit(0)
     return read_keyed(spark, data, ASSET_DAYS).select(*RECORD_COLUMNS)
@@ -274,10 +279,10 @@ def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) ->
     seeds = last.select(
         "barrid",
         "date",
-        F.col("cum_value").alias("log_return"),
+        F.col("cum_value").alias("_steps"),
         F.lit(True).alias("_is_seed"),
     )
-    rows = fresh.select("barrid", "date", "log_return", F.lit(False).alias("_is_seed")).unionByName(seeds)
+    rows = fresh.select("barrid", "date", in_steps("log_return").alias("_steps"), F.lit(False).alias("_is_seed")).unionByName(seeds)
     order = Window.partitionBy("barrid").orderBy("date")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     new_rows = F.col("_is_seed") == F.lit(False)
@@ -285,8 +290,8 @@ def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) ->
         rows.join(last.select("barrid", F.col("row_index").alias("_rn0"), F.col("cum_count").alias("_c0")), "barrid", "left")
         .withColumns(
             {
-                "cum_value": F.coalesce(F.sum("log_return").over(running), F.lit(0.0)),
-                "cum_count": F.count(F.when(new_rows, F.col("log_return"))).over(running)
+                "cum_value": F.coalesce(F.sum("_steps").over(running), F.lit(0)),
+                "cum_count": F.count(F.when(new_rows, F.col("_steps"))).over(running)
                 + F.coalesce(F.col("_c0"), F.lit(0)),
                 "row_index": (F.sum(F.when(new_rows, 1).otherwise(0)).over(running)
                 + F.coalesce(F.col("_rn0"), F.lit(0))).cast("int"),
@@ -330,7 +335,8 @@ def _refresh(
         if path_exists(spark, signal_dir):
             return read_keyed(spark, signal_dir, SIGNAL)
         return spark.createDataFrame([], SIGNAL)
-    first_build = not path_exists(spark, stage_dir)
+    # The signal is written last, so an unfinished first build starts over.
+    first_build = not path_exists(spark, os.path.join(signal_dir, "_SUCCESS"))
     merge_latest(batch, panel_dir)
     panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS), columns=PANEL_COLUMNS + ["in_universe"]) if first_build else None
     if first_build:

@@ -253,10 +253,12 @@ def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    # Sums of a constant series leave rounding noise instead of a variance of 0.
+    varies = (va > 1e-12 * F.col("saa")) & (vb > 1e-12 * F.col("sbb"))
     return tot.where(n >= min_common).select(
         "run_a",
         "run_b",
-        F.when((va > 0) & (vb > 0), cov / F.sqrt(va * vb)).alias("correlation"),
+        F.when(varies, cov / F.sqrt(va * vb)).alias("correlation"),
         n.alias("n_common"),
     )
 

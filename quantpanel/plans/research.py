@@ -357,8 +357,7 @@ def signal_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
 # Regressions -----------------------------------------------------------------------
 
 
-def _quantile_regression(spark: SparkSession, table_dir: str, num_bins: int) -> DataFrame:
-    wide = quantiles.complete_dates(_wide(spark, table_dir, num_bins))
+def _quantile_regression(wide: DataFrame, spark: SparkSession, table_dir: str, num_bins: int) -> DataFrame:
     long = quantiles.unpivot_returns(wide, quantiles.series_labels(num_bins))
     factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
     paired = regression.pair_with_next_factors(long, factors)
@@ -367,12 +366,12 @@ def _quantile_regression(spark: SparkSession, table_dir: str, num_bins: int) ->
 
 def quantile_factor_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     """Market/size/value regression of each quintile series and the spread."""
-    return _quantile_regression(spark, table_dir, 5)
+    return _quantile_regression(quantiles.complete_dates(_wide(spark, table_dir, 5)), spark, table_dir, 5)
 
 
 def signal_research_deciles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Market/size/value regression of each decile series and the spread."""
-    return _quantile_regression(spark, table_dir, 10)
+    """Market/size/value regression of each decile series and the spread, each over all its own dates."""
+    return _quantile_regression(_wide(spark, table_dir, 10), spark, table_dir, 10)
 
 
 def fama_macbeth_regression(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ SIGNAL_STAGE_STATE = StructType(
     SIGNAL_STAGE.fields
     + [
         StructField("row_index", IntegerType()),
-        StructField("cum_value", DoubleType()),
+        StructField("cum_value", LongType()),
         StructField("cum_count", LongType()),
     ]
 )

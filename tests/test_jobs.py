@@ -183,14 +183,65 @@ def test_run_mvo_backtest_writes_years_and_skips_them_on_rerun(spark):
     assert sorted(n for n in os.listdir(out) if n.startswith("year=")) == sorted(
         f"year={y}" for y in pd.to_datetime(first["date"]).dt.year.unique()
     )
-    sig = research.create_momentum_signal(spark, folder)
-    assert backtests.write_year_outputs(mvo.mvo_weights(sig, 50, ["ZeroBeta", "ZeroInvestment"]), out) == []
     w = first.merge(research.create_momentum_signal(spark, folder).toPandas(), on=["date", "barrid"])
     sums = w.assign(wb=w.weight * w.predicted_beta, aw=w.weight.abs()).groupby("date")[["weight", "wb", "aw"]].sum()
     assert (sums["weight"].abs() <= 1e-9 * sums["aw"] + 1e-15).all()
     assert (sums["wb"].abs() <= 1e-9 * sums["aw"] + 1e-15).all()
 
 
+def test_a_backtest_resumes_its_own_years_and_replaces_those_of_others(spark):
+    sig = research.create_momentum_signal(spark, data_dir(SF))
+    early = sig.where("date < '2024-12-01'")
+    out = tempfile.mkdtemp(prefix="mvo-")
+    backtests.run_backtest(early, out)
+    changed = pdf(backtests.run_backtest(early, out, gamma=100), ["date", "barrid"])
+    want = pdf(mvo.mvo_weights(early, 100, ["ZeroBeta", "ZeroInvestment"]), ["date", "barrid"])
+    assert np.allclose(changed["weight"], want["weight"], rtol=1e-12, atol=1e-15)
+    longer = backtests.run_backtest(sig, out, gamma=100)
+    assert longer.agg({"date": "max"}).first()[0] == sig.agg({"date": "max"}).first()[0]
+    weights, years = mvo.mvo_weights(sig, 50, []), backtests.years_of(sig)
+    assert backtests.write_year_outputs(weights, years[:1], out, "ticket") == years[:1]
+    assert backtests.write_year_outputs(weights, years, out, "ticket") == years[1:]
+    assert backtests.write_year_outputs(weights, years, out, "ticket") == []
+
+
+def test_each_decile_regression_uses_all_its_own_dates(spark):
+    folder = data_dir(SF)
+    got = pdf(research.signal_research_deciles(spark, folder), ["quantile", "term"])
+    wide = research._wide(spark, folder, 10).toPandas()
+    factors = spark.read.parquet(os.path.join(folder, "factor_returns.parquet")).toPandas().sort_values("date")
+    following = np.searchsorted(factors["date"].to_numpy(), wide["date"].to_numpy(), side="right")
+    assert got["n_obs"].nunique() > 1
+    for series in ("p_1", "p_10", "spread"):
+        there = following < len(factors)
+        rows = factors.iloc[following[there]][["mkt_rf", "smb", "hml"]].reset_index(drop=True)
+        rows["y"] = wide[series][there].to_numpy()
+        rows = rows.dropna().astype(float)
+        x = np.column_stack([np.ones(len(rows)), rows[["mkt_rf", "smb", "hml"]]])
+        beta = np.linalg.lstsq(x, rows["y"], rcond=None)[0]
+        mine = got[got["quantile"] == series].set_index("term")
+        assert (mine["n_obs"] == len(rows)).all()
+        assert np.allclose(mine["coefficient"][["intercept", "mkt_rf", "smb", "hml"]], beta, rtol=1e-8, atol=1e-12)
+
+
+def test_equal_windows_give_equal_signals_and_no_score(spark):
+    import datetime as dt
+
+    # Two made-up assets: the same returns in the window, different ones before.
+    random = np.random.default_rng(1)
+    shared = random.normal(0, 2, 60)
+    rows = []
+    for asset, before in (("A", random.normal(0, 3, 40)), ("B", random.normal(0, 9, 40))):
+        for i, value in enumerate([*before, *shared]):
+            rows.append((dt.date(2020, 1, 1) + dt.timedelta(days=i), asset, float(value)))
+    panel = spark.createDataFrame(rows, "date date, barrid string, log_return double")
+    from quantpanel.operators.signal import cross_sectional_zscore, trailing_sum
+
+    last = cross_sectional_zscore(trailing_sum(panel, "log_return", 30, 5, "signal")).where("date = '2020-04-09'").toPandas()
+    assert last["signal"].nunique() == 1 and last["score"].isna().all()
+    assert np.isclose(last["signal"][0], shared[-35:-5].sum(), atol=1e-11)
+
+
 def test_constraint_sweep_is_the_four_weight_sets(spark):
     folder = data_dir(SF)
     sweep = pdf(backtests.mvo_constraint_sweep(spark, folder), ["constraints"]).set_index("constraints")

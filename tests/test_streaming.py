@@ -98,6 +98,15 @@ def test_refresh_twice_changes_nothing(spark):
     pd.testing.assert_frame_equal(again, first)
 
 
+def test_records_later_on_the_last_applied_day_are_not_lost(spark):
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.01"), "asset_days.parquet"))
+    day = raw.groupBy(F.to_date("loaded_at").alias("d")).count().orderBy(F.desc("count")).first()["d"]
+    middle = raw.where(F.to_date("loaded_at") == F.lit(day)).agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    target = tempfile.mkdtemp(prefix="upsert-")
+    ingest.upsert_deliveries(spark, raw.where(F.col("loaded_at") <= F.lit(middle)), target)
+    assert ingest.upsert_deliveries(spark, raw, target).count() == raw.select("date", "barrid").distinct().count()
+
+
 def test_upsert_in_steps_equals_all_at_once_and_reapplying_changes_nothing(spark):
     folder = data_dir("sf0.01")
     raw = spark.read.parquet(os.path.join(folder, "asset_days.parquet"))
