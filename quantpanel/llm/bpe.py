@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,12 +18,12 @@ import pandas as pd
 import regex
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quantpanel.llm.lexicon import Lexicon, compile_lexicon
 from quantpanel.llm.word_ids import byte_of_symbol
-from quantpanel.sources.sinks import fresh_dir
+from quantpanel.sources.sinks import fresh_dir, materialize
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -49,6 +50,7 @@ class Vocabulary:
         self.bytes_of |= {number: token.encode() for token, number in self.special.items()}
         self.lengths = np.zeros(max(self.bytes_of) + 1, dtype=np.int64)
         self.lengths[list(self.bytes_of)] = [len(b) for b in self.bytes_of.values()]
+        self.spelled = [self.bytes_of.get(i, b"") for i in range(len(self.lengths))]
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merge(self, unit: str) -> list[int]:
@@ -57,13 +59,13 @@ class Vocabulary:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 class Encoder:
     """Encodes batches of texts: words of the lexicon by lookup, the others by merging."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon, remembered: int = 150_000):
         self.vocabulary = vocabulary
         self.lexicon = lexicon
         self.special = {t: np.array([i], dtype="<i4").tobytes() for t, i in vocabulary.special.items()}
@@ -123,11 +125,17 @@ def _encoder(tokenizer: str, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, count: int, text: str = "text") -> list[str]:
-    """The ``count`` most frequent words of all documents, counted in full."""
-    return [
-        row["word"] for row in docs.select(F.explode(F.split(text, "[ \n]")).alias("word"))
-        .where(F.col("word") != "").groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()
-    ]
+    """The ``count`` most frequent words that occur more than once, counted over all documents."""
+    counts = materialize(
+        docs.select(F.explode(F.split(text, "[ \n]")).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("times")).where("times > 1 and word <> ''"),
+        "word-counts",
+    )
+    # Leave out words far from the top first: a sorted limit gathers that many from every partition.
+    above = max(0.0, 1 - count / max(counts.count(), 1))
+    least = counts.agg(F.percentile_approx("times", above, 1_000_000).alias("least")).first()["least"]
+    top = counts.where(F.col("times") >= F.lit(least)).orderBy(F.desc("times"), "word").limit(count)
+    return [row["word"] for row in top.select("word").collect()]
 
 
 def share_lexicon(docs: DataFrame, tokenizer: str, count: int = 50_000, text: str = "text") -> str:
@@ -154,25 +162,31 @@ def share_lexicon(docs: DataFrame, tokenizer: str, count: int = 50_000, text: st
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: str, lexicon_words: int = 50_000, key: str = "doc_id", text: str = "text", step: int = 512
+    docs: DataFrame, tokenizer: str, lexicon_words: int = 50_000, decode: bool = False, step: int = 256
 ) -> DataFrame:
-    """``doc_id, ids`` of every document.
+    """``doc_id, ids`` of every document, and with ``decode`` also ``decoded``, the text that the ids give back.
 
     ``tokenizer`` is the path of a byte-level vocabulary that every machine has. A
     null or empty text has no ids. A special token's name in a text is that token.
-    Repeated rows and null ids are kept. Other columns are left out.
+    Repeated rows and null ids are kept. Other columns are left out. Texts are
+    encoded ``step`` at a time, which bounds a worker's memory.
     """
-    lexicon = share_lexicon(docs, tokenizer, lexicon_words, text)
+    lexicon = share_lexicon(docs, tokenizer, lexicon_words)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer, lexicon)
-        return pd.Series([i for at in range(0, len(texts), step) for i in encoder.encode(texts.iloc[at : at + step].tolist())])
+        for batch in batches:
+            for at in range(0, len(batch), step):
+                part = batch.iloc[at : at + step]
+                ids = encoder.encode(part["text"].tolist())
+                out = pd.DataFrame({"doc_id": part["doc_id"].astype("Int64").to_numpy(), "ids": ids})
+                yield out.assign(decoded=[encoder.vocabulary.decode(i) for i in ids]) if decode else out
 
-    return docs.select(F.col(key), encode(F.coalesce(F.col(text), F.lit(""))).alias("ids"))
+    schema = "doc_id long, ids array<int>" + ", decoded string" * decode
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(encode, schema)
 
 
-def decode_ids(ids: str, tokenizer: str) -> F.Column:
+def decode_ids(ids: str, tokenizer: str) -> Column:
     """The text of a column of ids; special tokens are spelled out."""
 
     @F.pandas_udf("string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.llm.bpe import decode_ids, encode_documents
+from quantpanel.llm.bpe import encode_documents
 from quantpanel.llm.fingerprints import as_hex, edited_fingerprints
 from quantpanel.llm.line_dedup import drop_repeated_lines
 from quantpanel.llm.near_dedup import near_duplicates
@@ -47,13 +47,12 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to, to compare encoders."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    encoded = encode_documents(read_documents(spark, tables), tokenizer)
+    encoded = encode_documents(read_documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,7 +18,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packed(df: DataFrame, **extra: F.Column) -> DataFrame:
+def packed(df: DataFrame, **extra: Column) -> DataFrame:
     """Every column of ``df`` in one struct ``row``, beside the ``extra`` columns.
 
     A join can then add columns of any name without a clash; ``row.*`` gives the

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quantpanel.llm.bpe import decode_ids, encode_documents
@@ -18,8 +19,9 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_ids_equal_the_library_and_decode_to_the_text(odd_docs, no_docs):
     library = Tokenizer.from_file(TOKENIZER)
-    encoded = encode_documents(odd_docs, TOKENIZER, lexicon_words=5)
-    rows = encoded.select("doc_id", "ids", decode_ids("ids", TOKENIZER).alias("decoded")).collect()
+    encoded = encode_documents(odd_docs, TOKENIZER, lexicon_words=5, decode=True)
+    assert encoded.where(decode_ids("ids", TOKENIZER) != F.col("decoded")).count() == 0
+    rows = encoded.collect()
     texts = sorted(r["text"] or "" for r in odd_docs.collect())
     assert sorted(r["decoded"] for r in rows) == texts
     assert sorted(r["ids"] for r in rows) == sorted(library.encode(t, add_special_tokens=False).ids for t in texts)
