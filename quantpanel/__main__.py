@@ -26,7 +26,6 @@ TABLE_JOBS = {
     "quantile-metrics": research.equal_weight_dashboard,
     "mvo-weights": backtests.mvo_both_weights,
     "factor-risk-weights": backtests.mvo_factor_risk_weights,
-    "configured-backtests": backtests.run_configured_backtests,
     "portfolio-returns": portfolios.portfolio_daily_returns,
     "factor-regression": portfolios.factor_regression,
 }
@@ -40,10 +39,11 @@ REPORT_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     """Run one job and store its output; returns the exit status."""
     parser = argparse.ArgumentParser(prog="quantpanel", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(["signal", "backtest", *TABLE_JOBS, *REPORT_JOBS]))
+    parser.add_argument("job", choices=sorted(["signal", "backtest", "configured-backtests", *TABLE_JOBS, *REPORT_JOBS]))
     parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
     parser.add_argument("--out", required=True, help="output path")
     parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
+    parser.add_argument("--signal-name", help="run this signal's submitted backtests (configured-backtests)")
     parser.add_argument("--gamma", type=float, default=50.0, help="risk aversion for backtest, above 0")
     parser.add_argument(
         "--constraints", default="ZeroBeta,ZeroInvestment", help="comma-separated constraints for backtest, or empty"
@@ -51,13 +51,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
     parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
     args = parser.parse_args(argv)
+    if args.job == "configured-backtests" and not args.signal_name:
+        parser.error("configured-backtests needs --signal-name")
     spark = get_session(f"quantpanel {args.job}")
     if args.job == "signal":
-        write_signal(research.create_momentum_signal(spark, args.tables), args.out)
+        write_signal(research.create_trailing_return_signal(spark, args.tables), args.out)
     elif args.job == "backtest":
-        source = read_signal(spark, args.signal) if args.signal else research.create_momentum_signal(spark, args.tables)
+        source = read_signal(spark, args.signal) if args.signal else research.create_trailing_return_signal(spark, args.tables)
         constraints = [c.strip() for c in args.constraints.split(",") if c.strip()]
         backtests.run_backtest(source, args.out, args.gamma, constraints)
+    elif args.job == "configured-backtests":
+        backtests.run_configured_backtests(spark, args.tables, args.out, signal_name=args.signal_name)
     elif args.job in REPORT_JOBS:
         if args.job == "signal-report":
             if args.signal:

@@ -32,11 +32,11 @@ def cross_window() -> Window:
     return Window.partitionBy("date")
 
 
-# Momentum recipe: 230 trailing rows of log return, skipping the latest 22 rows
+# Trailing-return recipe: 230 trailing rows of log return, skipping the latest 22 rows
 # (about one month), alpha = 0.05 * score * specific risk, price screen at $5.
-MOMENTUM_WINDOW = 230
-MOMENTUM_SKIP = 22
-MOMENTUM_IC = 0.05
+SIGNAL_WINDOW = 230
+SIGNAL_SKIP = 22
+SIGNAL_IC = 0.05
 MIN_PRICE = 5.0
 
 
@@ -157,7 +157,7 @@ def cross_sectional_zscore(df: DataFrame, col: str = "signal", out: str = "score
     return df.withColumn(out, F.when(sd > 0, (x - F.avg(x).over(cross_window())) / sd))
 
 
-def scale_alpha(df: DataFrame, ic: float = MOMENTUM_IC) -> DataFrame:
+def scale_alpha(df: DataFrame, ic: float = SIGNAL_IC) -> DataFrame:
     """``alpha = ic * score * specific_risk`` (specific risk in decimals)."""
     return df.withColumn("alpha", F.lit(ic) * F.col("score") * F.col("specific_risk"))
 
@@ -170,22 +170,22 @@ def screened_decimals(assets: DataFrame, min_price: float = MIN_PRICE) -> DataFr
 
 def skip_month_stage(
     assets: DataFrame,
-    window: int = MOMENTUM_WINDOW,
-    skip: int = MOMENTUM_SKIP,
+    window: int = SIGNAL_WINDOW,
+    skip: int = SIGNAL_SKIP,
     min_price: float = MIN_PRICE,
 ) -> DataFrame:
-    """:func:`skip_month_momentum` with the running state kept (see :func:`running_state`)."""
+    """:func:`skip_month_return` with the running state kept (see :func:`running_state`)."""
     state = running_state(screened_decimals(assets, min_price), "log_return")
     return trailing_from_state(state, window, skip, out="signal").drop("log_return")
 
 
-def skip_month_momentum(
+def skip_month_return(
     assets: DataFrame,
-    window: int = MOMENTUM_WINDOW,
-    skip: int = MOMENTUM_SKIP,
+    window: int = SIGNAL_WINDOW,
+    skip: int = SIGNAL_SKIP,
     min_price: float = MIN_PRICE,
 ) -> DataFrame:
-    """Screened panel in decimals with the raw momentum ``signal``.
+    """Screened panel in decimals with the raw trailing-return ``signal``.
 
     ``signal`` sums the log returns of rows ``t-skip-window+1 .. t-skip`` of the
     rows that pass the price screen, so the first value falls on an asset's
@@ -194,22 +194,22 @@ def skip_month_momentum(
     return skip_month_stage(assets, window, skip, min_price).drop(*STATE_COLUMNS)
 
 
-def momentum_signal(
+def trailing_return_signal(
     assets: DataFrame,
-    window: int = MOMENTUM_WINDOW,
-    skip: int = MOMENTUM_SKIP,
-    ic: float = MOMENTUM_IC,
+    window: int = SIGNAL_WINDOW,
+    skip: int = SIGNAL_SKIP,
+    ic: float = SIGNAL_IC,
     min_price: float = MIN_PRICE,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The momentum signal table: screen, decimals, trailing log-return sum,
+    """The trailing-return signal table: screen, decimals, trailing log-return sum,
     skip, cross-sectional z-score, alpha; rows with NULL alpha dropped.
 
     ``assets`` is the loader's output (universe rows in a date range). Columns in
     ``keep`` (for example ``next_return``) are carried along after the signal
     columns.
     """
-    raw = skip_month_momentum(assets, window, skip, min_price)
+    raw = skip_month_return(assets, window, skip, min_price)
     scored = scale_alpha(cross_sectional_zscore(raw, "signal", "score"), ic)
     return scored.where(F.col("alpha").isNotNull()).select(*SIGNAL_COLUMNS, *keep)
 
@@ -218,21 +218,21 @@ __all__ = [
     "asset_window",
     "cross_window",
     "MIN_PRICE",
-    "MOMENTUM_IC",
-    "MOMENTUM_SKIP",
-    "MOMENTUM_WINDOW",
+    "SIGNAL_IC",
+    "SIGNAL_SKIP",
+    "SIGNAL_WINDOW",
     "PANEL_COLUMNS",
     "STATE_COLUMNS",
     "add_log_return",
     "cross_sectional_zscore",
     "in_steps",
     "lagged_price_filter",
-    "momentum_signal",
+    "trailing_return_signal",
     "percent_to_decimal",
     "running_state",
     "scale_alpha",
     "screened_decimals",
-    "skip_month_momentum",
+    "skip_month_return",
     "skip_month_stage",
     "trailing_from_state",
     "trailing_sum",

@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantpanel.functions.stats import series_metrics
@@ -21,7 +21,7 @@ from quantpanel.operators.mvo import (
     factor_risk_mvo,
     mvo_weights,
 )
-from quantpanel.plans.common import signal, signal_with_forward
+from quantpanel.plans.common import forward_panel, signal, signal_with_forward
 from quantpanel.sources.panel import require_rows
 from quantpanel.sources.schemas import RUN_YEAR_WEIGHTS, WEIGHTS, with_year
 from quantpanel.sources.sinks import (
@@ -39,7 +39,6 @@ from quantpanel.sources.tables import (
     read_factor_covariance,
 )
 
-SIGNAL_NAME = "momentum_230_22"
 BOTH = [ZERO_BETA, ZERO_INVESTMENT]
 
 
@@ -108,6 +107,36 @@ def mvo_constraint_sweep(spark: SparkSession, table_dir: str, gamma: float = DEF
     )
 
 
+def risk_model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Performance, leverage and turnover of the weights under factor risk beside those under specific risk alone.
+
+    A day's turnover compares each asset with its own previous row, so entries and
+    exits add nothing.
+    """
+    weights = mvo_factor_risk_weights(spark, table_dir).select(F.lit("factor").alias("risk_model"), "date", "barrid", "weight")
+    specific = mvo_both_weights(spark, table_dir).select(F.lit("specific").alias("risk_model"), "date", "barrid", "weight")
+    before = F.lag("weight").over(Window.partitionBy("risk_model", "barrid").orderBy("date"))
+    returns = forward_panel(spark, table_dir, columns=[]).select("date", "barrid", "next_return")
+    daily = (
+        weights.unionByName(specific).withColumn("change", F.abs(F.col("weight") - before))
+        .join(returns, ["date", "barrid"], "left").groupBy("risk_model", "date")
+        .agg(
+            F.coalesce(F.sum(F.col("weight") * F.col("next_return")), F.lit(0.0)).alias("return"),
+            F.sum(F.abs("weight")).alias("leverage"),
+            F.coalesce(F.sum("change"), F.lit(0.0)).alias("turnover"),
+        )
+    )
+    return daily.groupBy("risk_model").agg(
+        *series_metrics("return", sharpe="annual"),
+        F.avg("leverage").alias("mean_leverage"),
+        F.avg("turnover").alias("mean_turnover"),
+        F.max("turnover").alias("max_turnover"),
+    ).select(
+        "risk_model", "n_obs", "annual_return", "annual_vol", "sharpe_ratio", "total_return",
+        "mean_leverage", "mean_turnover", "max_turnover",
+    )
+
+
 def content_mark(df: DataFrame) -> str:
     """Row count and order-free hash of a table: equal marks mean equal contents."""
     rows, digest = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first()
@@ -166,7 +195,7 @@ def run_backtest(
 
 
 def run_mvo_backtest(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Momentum signal to gamma-50 weights under ZeroBeta and ZeroInvestment,
+    """Trailing-return signal to gamma-50 weights under ZeroBeta and ZeroInvestment,
     written one output per year under ``out_dir`` and read back."""
     return run_backtest(signal(spark, table_dir), out_dir or fresh_dir(spark, "mvo_backtest"))
 
@@ -179,7 +208,7 @@ def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: st
     return parsed
 
 
-def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str = SIGNAL_NAME) -> DataFrame:
+def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str) -> DataFrame:
     """Weights of every valid run of ``signal_name`` over its own date window.
 
     Each run expands to one row per calendar day of its window (bounded by the
@@ -200,9 +229,10 @@ def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: st
 
 
 def run_configured_backtests(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, signal_name: str = SIGNAL_NAME
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, *, signal_name: str
 ) -> DataFrame:
-    """Run every valid submitted backtest of ``signal_name`` and store weights per run and year.
+    """Run every valid submitted backtest of ``signal_name`` (as in the run settings, in lower
+    case) and store weights per run and year.
 
     A stopped run resumes at its first missing year. Changed settings or new panel
     records replace the stored years.
@@ -234,6 +264,7 @@ __all__ = [
     "mvo_zero_beta_weights",
     "mvo_zero_investment_weights",
     "parse_backtest_configs",
+    "risk_model_comparison",
     "run_backtest",
     "run_configured_backtests",
     "run_mvo_backtest",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantpanel.operators.signal import momentum_signal, with_forward_returns
+from quantpanel.operators.signal import trailing_return_signal, with_forward_returns
 from quantpanel.sources.panel import load_assets, read_asset_days, reduced_panel
 from quantpanel.sources.schemas import PANEL_COLUMNS
 from quantpanel.sources.tables import clean_run_weights, path_of, read_run_weights
@@ -35,12 +35,12 @@ def forward_panel(spark: SparkSession, table_dir: str, horizons=(1,), columns=No
 
 
 def signal(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The momentum signal table with default parameters."""
-    return momentum_signal(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
+    """The trailing-return signal table with default parameters."""
+    return trailing_return_signal(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
 
 
 def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> DataFrame:
-    """The momentum signal with the assets' forward returns carried along.
+    """The trailing-return signal with the assets' forward returns carried along.
 
     Forward returns come from the full reduced panel, computed in the same
     per-asset pass as the signal, so evaluating the signal needs no join.
@@ -48,7 +48,7 @@ def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> D
     fwd = forward_panel(spark, table_dir, horizons, SIGNAL_FIELDS)
     extra = [c for c in fwd.columns if c.startswith("next_return")]
     assets = load_assets(fwd, columns=PANEL_COLUMNS + extra)
-    return momentum_signal(assets, keep=extra)
+    return trailing_return_signal(assets, keep=extra)
 
 
 def run_weights(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from quantpanel.functions.columns import utc_day
 from quantpanel.operators import quality
 from quantpanel.functions.columns import nan_to_null
 from quantpanel.operators.signal import (
-    MOMENTUM_SKIP,
-    MOMENTUM_WINDOW,
+    SIGNAL_SKIP,
+    SIGNAL_WINDOW,
     STATE_COLUMNS,
     cross_sectional_zscore,
     in_steps,
@@ -246,7 +246,7 @@ def _finish(stage: DataFrame) -> DataFrame:
 
 
 STAGE_COLUMNS = [f.name for f in SIGNAL_STAGE_STATE.fields]
-TAIL_ROWS = MOMENTUM_WINDOW + MOMENTUM_SKIP
+TAIL_ROWS = SIGNAL_WINDOW + SIGNAL_SKIP
 
 
 def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) -> DataFrame:
@@ -302,12 +302,12 @@ def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) ->
     )
     continued = fresh.drop("log_return").join(state, ["barrid", "date"])
     combined = tail.select(*continued.columns, "signal").drop("signal").unionByName(continued)
-    out = trailing_from_state(combined, MOMENTUM_WINDOW, MOMENTUM_SKIP, out="signal")
+    out = trailing_from_state(combined, SIGNAL_WINDOW, SIGNAL_SKIP, out="signal")
     return out.where(F.col("date") >= F.col("_first")).select(*STAGE_COLUMNS)
 
 
 def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str) -> DataFrame:
-    """Bring the stored momentum signal up to date with ``new_records``.
+    """Bring the stored trailing-return signal up to date with ``new_records``.
 
     The store keeps the latest panel records, the screened stage (with each
     asset's running sums) and the signal, each partitioned by month. New

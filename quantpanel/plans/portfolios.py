@@ -358,7 +358,7 @@ def stored_weights_report(
 
     Only outputs named by a four-digit year are read; the portfolio gets
     ``run_id`` 0. ICs use the stored signal at ``signal_path`` when given, else
-    the momentum signal built from the panel. Stops if weights or signal are empty.
+    the trailing-return signal built from the panel. Stops if weights or signal are empty.
     """
     stored = require_rows(read_year_weights(spark, weights_dir), "weights")
     weights = clean_run_weights(stored.withColumn("run_id", F.lit(SINGLE_PORTFOLIO).cast("long")))

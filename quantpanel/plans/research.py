@@ -1,4 +1,4 @@
-"""Signal research jobs: build the momentum signal from the panel and evaluate it.
+"""Signal research jobs: build the trailing-return signal from the panel and evaluate it.
 
 Each job takes ``(spark, table_dir)``, reads the tables it needs from
 ``table_dir`` and returns a lazy DataFrame.
@@ -18,7 +18,7 @@ from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels,
 from quantpanel.operators.signal import (
     cross_sectional_zscore,
     lagged_price_filter,
-    skip_month_momentum,
+    skip_month_return,
     trailing_sum,
 )
 from quantpanel.plans.common import (
@@ -37,8 +37,8 @@ from quantpanel.sources.tables import path_of, read_exposures, read_factor_retur
 # Panel preparation -----------------------------------------------------------
 
 
-def create_momentum_signal(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The momentum signal: screened universe panel, 230-row log-return sum
+def create_trailing_return_signal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The trailing-return signal: screened universe panel, 230-row log-return sum
     skipping 22 rows, per-date z-score, alpha = 0.05 * score * specific risk."""
     return signal(spark, table_dir)
 
@@ -77,12 +77,12 @@ def rolling_log_return_sum(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def skip_month_signal(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Screened panel rows with the raw momentum signal (NULL during warm-up)."""
-    return skip_month_momentum(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
+    """Screened panel rows with the raw trailing-return signal (NULL during warm-up)."""
+    return skip_month_return(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
 
 
 def cross_sectional_zscores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per-date z-score of the raw momentum signal."""
+    """Per-date z-score of the raw trailing-return signal."""
     return cross_sectional_zscore(skip_month_signal(spark, table_dir)).select("date", "barrid", "score")
 
 
@@ -322,7 +322,7 @@ def signal_report(
 def equal_weight_report(
     spark: SparkSession, table_dir: str, num_bins: int = 5, sample: str = "full", cutoff: dt.date = SAMPLE_CUTOFF
 ) -> dict[str, DataFrame]:
-    """:func:`signal_report` of the momentum signal built from the panel in ``table_dir``."""
+    """:func:`signal_report` of the trailing-return signal built from the panel in ``table_dir``."""
     return signal_report(signal_with_forward(spark, table_dir), num_bins, sample, cutoff)
 
 

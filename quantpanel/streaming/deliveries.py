@@ -99,7 +99,7 @@ def start_panel_stream(
 
 
 def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: int | None = None) -> DataFrame:
-    """Keep the momentum signal current as deliveries stream in.
+    """Keep the trailing-return signal current as deliveries stream in.
 
     Each micro-batch refreshes the stored signal for the assets and dates its
     records affect (see :func:`quantpanel.plans.ingest.refresh_signal`).
@@ -277,7 +277,7 @@ def stream_asset_panel(spark: SparkSession, table_dir: str, store_dir: str | Non
 
 
 def stream_daily_signal(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Momentum signal kept current from the delivery stream in ``table_dir``."""
+    """Trailing-return signal kept current from the delivery stream in ``table_dir``."""
     return stream_signal(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_signal"))
 
 

@@ -45,14 +45,14 @@ CONFIG_CASES = [
 
 
 def test_parse_backtest_configs_cases(spark):
-    rows = [(rid, " Momentum_230_22 ", g, c, None, None) for rid, g, c, *_ in CONFIG_CASES]
+    rows = [(rid, " Some_Signal ", g, c, None, None) for rid, g, c, *_ in CONFIG_CASES]
     runs = spark.createDataFrame(
         rows, "run_id long, signal_name string, gamma string, constraints string, start_date date, end_date date"
     )
     got = {r.run_id: r for r in configs.parse_backtest_configs(runs).collect()}
     for rid, _, _, gamma, cons, reason in CONFIG_CASES:
         r = got[rid]
-        assert r.signal_name == "momentum_230_22"
+        assert r.signal_name == "some_signal"
         assert r.gamma == gamma, rid
         assert (list(r.constraints) if r.constraints is not None else None) == cons, rid
         assert r.reason == reason, rid
@@ -60,7 +60,7 @@ def test_parse_backtest_configs_cases(spark):
 
 
 def test_histogram_counts_sum_to_values(spark):
-    sig = research.create_momentum_signal(spark, data_dir(SF))
+    sig = research.create_trailing_return_signal(spark, data_dir(SF))
     hist = pdf(research.signal_histogram(spark, data_dir(SF)), ["bin"])
     assert hist["bin"].tolist() == list(range(1, 51))
     assert hist["count"].sum() == sig.where(F.col("signal").isNotNull()).count()
@@ -74,7 +74,7 @@ def test_histogram_counts_sum_to_values(spark):
 
 
 def test_summary_stats_match_numpy(spark):
-    values = research.create_momentum_signal(spark, data_dir(SF)).toPandas()["signal"].dropna().to_numpy()
+    values = research.create_trailing_return_signal(spark, data_dir(SF)).toPandas()["signal"].dropna().to_numpy()
     r = research.signal_summary_stats(spark, data_dir(SF)).first()
     assert r["count"] == len(values)
     assert r["mean"] == pytest.approx(values.mean(), rel=1e-12)
@@ -83,7 +83,7 @@ def test_summary_stats_match_numpy(spark):
 
 
 def test_approx_quantiles_rank_bound(spark):
-    alphas = np.sort(research.create_momentum_signal(spark, data_dir(SF)).toPandas()["alpha"].to_numpy())
+    alphas = np.sort(research.create_trailing_return_signal(spark, data_dir(SF)).toPandas()["alpha"].to_numpy())
     n = len(alphas)
     got = pdf(research.approx_signal_quantiles(spark, data_dir(SF)), ["percentile"])
     assert got["percentile"].tolist() == [1, 5, 25, 50, 75, 95, 99]
@@ -183,14 +183,14 @@ def test_run_mvo_backtest_writes_years_and_skips_them_on_rerun(spark):
     assert sorted(n for n in os.listdir(out) if n.startswith("year=")) == sorted(
         f"year={y}" for y in pd.to_datetime(first["date"]).dt.year.unique()
     )
-    w = first.merge(research.create_momentum_signal(spark, folder).toPandas(), on=["date", "barrid"])
+    w = first.merge(research.create_trailing_return_signal(spark, folder).toPandas(), on=["date", "barrid"])
     sums = w.assign(wb=w.weight * w.predicted_beta, aw=w.weight.abs()).groupby("date")[["weight", "wb", "aw"]].sum()
     assert (sums["weight"].abs() <= 1e-9 * sums["aw"] + 1e-15).all()
     assert (sums["wb"].abs() <= 1e-9 * sums["aw"] + 1e-15).all()
 
 
 def test_a_backtest_resumes_its_own_years_and_replaces_those_of_others(spark):
-    sig = research.create_momentum_signal(spark, data_dir(SF))
+    sig = research.create_trailing_return_signal(spark, data_dir(SF))
     early = sig.where("date < '2024-12-01'")
     out = tempfile.mkdtemp(prefix="mvo-")
     backtests.run_backtest(early, out)
@@ -224,6 +224,22 @@ def test_each_decile_regression_uses_all_its_own_dates(spark):
         assert np.allclose(mine["coefficient"][["intercept", "mkt_rf", "smb", "hml"]], beta, rtol=1e-8, atol=1e-12)
 
 
+def test_risk_models_compare_as_in_pandas(spark):
+    folder = data_dir(SF)
+    got = backtests.risk_model_comparison(spark, folder).toPandas().set_index("risk_model")
+    from quantpanel.plans.common import forward_panel
+
+    returns = forward_panel(spark, folder).select("date", "barrid", "next_return").toPandas()
+    for model, job in (("factor", backtests.mvo_factor_risk_weights), ("specific", backtests.mvo_both_weights)):
+        w = job(spark, folder).toPandas().merge(returns, on=["date", "barrid"], how="left").sort_values("date")
+        w["change"] = (w["weight"] - w.groupby("barrid")["weight"].shift()).abs().fillna(0)
+        days = w.assign(r=w["weight"] * w["next_return"].fillna(0), lev=w["weight"].abs()).groupby("date")[["r", "lev", "change"]].sum()
+        row = got.loc[model]
+        assert row["n_obs"] == len(days)
+        want = [252 * days["r"].mean(), np.sqrt(252) * days["r"].std(), days["lev"].mean(), days["change"].mean(), days["change"].max()]
+        assert np.allclose(row[["annual_return", "annual_vol", "mean_leverage", "mean_turnover", "max_turnover"]].astype(float), want, rtol=1e-9)
+
+
 def test_equal_windows_give_equal_signals_and_no_score(spark):
     import datetime as dt
 
@@ -267,15 +283,16 @@ def test_constraint_sweep_is_the_four_weight_sets(spark):
 def test_configured_backtests_reproduce_the_shared_run(spark):
     folder = data_dir(SF)
     out = tempfile.mkdtemp(prefix="runs-")
-    got = pdf(backtests.run_configured_backtests(spark, folder, out), ["run_id", "date", "barrid"])
     runs = spark.read.parquet(os.path.join(folder, "backtest_runs.parquet")).where("run_id = 1").first()
+    name = runs.signal_name.strip().lower()
+    got = pdf(backtests.run_configured_backtests(spark, folder, out, signal_name=name), ["run_id", "date", "barrid"])
     both = pdf(backtests.mvo_both_weights(spark, folder), ["date", "barrid"])
     dates = pd.to_datetime(both["date"])
     window = both[(dates >= pd.Timestamp(runs.start_date)) & (dates <= pd.Timestamp(runs.end_date))].reset_index(drop=True)
     mine = got[got.run_id == 1].reset_index(drop=True)
     assert len(mine) == len(window)
     assert np.allclose(mine["weight"], window["weight"], rtol=1e-12, atol=1e-15)
-    again = pdf(backtests.run_configured_backtests(spark, folder, out), ["run_id", "date", "barrid"])
+    again = pdf(backtests.run_configured_backtests(spark, folder, out, signal_name=name), ["run_id", "date", "barrid"])
     pd.testing.assert_frame_equal(again, got)
 
 
@@ -353,7 +370,7 @@ def test_command_line_writes_the_signal(spark):
     assert main(["signal", "--tables", data_dir(SF), "--out", out]) == 0
     stored = spark.read.parquet(out)
     assert stored.columns == ["date", "barrid", "ticker", "price", "return", "specific_risk", "predicted_beta", "signal", "score", "alpha"]
-    assert stored.count() == research.create_momentum_signal(spark, data_dir(SF)).count()
+    assert stored.count() == research.create_trailing_return_signal(spark, data_dir(SF)).count()
 
 
 def test_integrity_check_stops_on_missing_column_or_no_rows(spark):
@@ -419,7 +436,7 @@ def test_results_do_not_depend_on_input_layout(spark):
             os.path.join(shuffled, f"{name}.parquet")
         )
     for job, keys in [
-        (research.create_momentum_signal, ["date", "barrid"]),
+        (research.create_trailing_return_signal, ["date", "barrid"]),
         (portfolios.portfolio_daily_returns, ["run_id", "date"]),
         (portfolios.daily_turnover, ["run_id", "date"]),
     ]:
@@ -461,7 +478,7 @@ def test_stored_signal_report_matches_the_built_one(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sig-"), "signal.parquet")
     from quantpanel.sources.panel import write_signal
 
-    write_signal(research.create_momentum_signal(spark, folder), path)
+    write_signal(research.create_trailing_return_signal(spark, folder), path)
     a = pdf(research.stored_signal_report(spark, path, folder, num_bins=10)["metrics"], ["quantile"])
     b = pdf(research.quantile_performance_metrics(spark, folder), ["quantile"])
     pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-12)
@@ -473,7 +490,7 @@ def test_command_line_backtest_with_settings(spark):
     out = tempfile.mkdtemp(prefix="cli-bt-")
     assert main(["backtest", "--tables", data_dir(SF), "--out", out, "--gamma", "100", "--constraints", "ZeroInvestment"]) == 0
     got = pdf(spark.read.parquet(out).select("date", "barrid", "weight"), ["date", "barrid"])
-    want = pdf(mvo.mvo_weights(research.create_momentum_signal(spark, data_dir(SF)), 100, ["ZeroInvestment"]), ["date", "barrid"])
+    want = pdf(mvo.mvo_weights(research.create_trailing_return_signal(spark, data_dir(SF)), 100, ["ZeroInvestment"]), ["date", "barrid"])
     assert np.allclose(got["weight"], want["weight"], rtol=1e-12, atol=1e-16)
     with pytest.raises(ValueError):
-        backtests.run_backtest(research.create_momentum_signal(spark, data_dir(SF)), tempfile.mkdtemp(), 50, ["Turnover"])
+        backtests.run_backtest(research.create_trailing_return_signal(spark, data_dir(SF)), tempfile.mkdtemp(), 50, ["Turnover"])

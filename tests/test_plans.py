@@ -31,7 +31,7 @@ def copies_collapse_before_the_first_shuffle(lines: list[str]) -> bool:
 
 
 def test_signal_plan_collapses_copies_then_shuffles_by_asset_and_date(spark):
-    df = research.create_momentum_signal(spark, data_dir(SF))
+    df = research.create_trailing_return_signal(spark, data_dir(SF))
     plan = plan_of(spark, df)
     assert len(exchanges(plan)) == 3
     assert "hashpartitioning(barrid" in plan and "hashpartitioning(date" in plan

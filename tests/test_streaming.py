@@ -73,7 +73,7 @@ def test_stream_signal_and_counts_equal_batch(spark, pieces):
             if name.endswith(".parquet"):
                 os.link(os.path.join(f, name), os.path.join(flat, f"p{i}-{name}"))
     sig = as_sorted(deliveries.stream_signal(spark, flat, tempfile.mkdtemp(), max_files=1), ["date", "barrid"])
-    want = as_sorted(research.create_momentum_signal(spark, data_dir("sf0.01")), ["date", "barrid"])
+    want = as_sorted(research.create_trailing_return_signal(spark, data_dir("sf0.01")), ["date", "barrid"])
     assert len(sig) == len(want)
     assert_same_signal(sig, want)
     counts = as_sorted(deliveries.stream_counts(spark, flat, tempfile.mkdtemp(), max_files=1), ["date"])
@@ -93,7 +93,7 @@ def test_refresh_twice_changes_nothing(spark):
     ingest.refresh_signal_incremental(spark, early, store)
     first = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
     again = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
-    want = as_sorted(research.create_momentum_signal(spark, folder), ["date", "barrid"])
+    want = as_sorted(research.create_trailing_return_signal(spark, folder), ["date", "barrid"])
     assert_same_signal(first, want)
     pd.testing.assert_frame_equal(again, first)
 
