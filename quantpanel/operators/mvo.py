@@ -52,60 +52,68 @@ def eligible_assets(
     return signal.where(F.col(alpha).isNotNull() & F.col(beta).isNotNull() & (F.col(risk) > 0))
 
 
-def diagonal_mvo(
+def with_cross_section_sums(
     signal: DataFrame,
+    alpha: str = "alpha",
+    beta: str = "predicted_beta",
+    risk: str = "specific_risk",
+) -> DataFrame:
+    """Eligible assets with the sums of their date that every diagonal solve needs, in the struct ``sums``.
+
+    The sums don't depend on gamma or the constraints, so one window pass serves
+    any number of settings (see :func:`diagonal_weight`).
+    """
+    cs = Window.partitionBy("date")
+    a, b = F.col(alpha), F.col(beta)
+    u = 1.0 / (F.col(risk) * F.col(risk))
+    sums = {
+        "n": F.count(F.lit(1)),
+        "u": F.sum(u),
+        "ua": F.sum(u * a),
+        "ub": F.sum(u * b),
+        "ubb": F.sum(u * b * b),
+        "uab": F.sum(u * a * b),
+        "lowest_beta": F.min(b),
+        "highest_beta": F.max(b),
+    }
+    return eligible_assets(signal, alpha, beta, risk).withColumn(
+        "sums", F.struct(*[total.over(cs).alias(name) for name, total in sums.items()])
+    )
+
+
+def diagonal_weight(
     gamma: float | Column = DEFAULT_GAMMA,
     zero_investment: bool | Column = False,
     zero_beta: bool | Column = False,
-    keys: Sequence[str] = ("date",),
     alpha: str = "alpha",
     beta: str = "predicted_beta",
     risk: str = "specific_risk",
-) -> DataFrame:
-    """Weights under ``V = diag(s^2)`` for every cross-section ``keys``.
+) -> Column:
+    """An asset's weight under ``V = diag(s^2)``, from its own values and the ``sums`` of its date.
 
-    Constraint flags and ``gamma`` may be columns, so many runs with different
-    settings solve side by side. When both constraints are asked for but are
-    dependent on a date (all betas equal, or a single asset) only
+    Constraint flags and ``gamma`` may be columns. When both constraints are asked
+    for but are dependent on a date (all betas equal, or a single asset) only
     ``sum(w) = 0`` is kept; ZeroBeta alone is dropped on a date whose betas are
     all 0; a single asset under ZeroInvestment gets weight 0.
     """
-    g = gamma if isinstance(gamma, Column) else F.lit(float(gamma))
     if not isinstance(gamma, Column) and float(gamma) <= 0:
         raise ValueError("gamma must be above 0")
+    g = gamma if isinstance(gamma, Column) else F.lit(float(gamma))
     zi, zb = _flag(zero_investment), _flag(zero_beta)
     a, b, s = F.col(alpha), F.col(beta), F.col(risk)
-    cs = Window.partitionBy(*keys)
-    df = eligible_assets(signal, alpha, beta, risk).withColumn("_u", 1.0 / (s * s))
-    u = F.col("_u")
-    df = df.withColumns(
-        {
-            "_n": F.count(F.lit(1)).over(cs),
-            "_su": F.sum(u).over(cs),
-            "_sua": F.sum(u * a).over(cs),
-            "_sub": F.sum(u * b).over(cs),
-            "_subb": F.sum(u * b * b).over(cs),
-            "_suab": F.sum(u * a * b).over(cs),
-            "_bmin": F.min(b).over(cs),
-            "_bmax": F.max(b).over(cs),
-        }
-    )
-    n, su, sua, sub, subb, suab = (F.col(c) for c in ("_n", "_su", "_sua", "_sub", "_subb", "_suab"))
-    dependent = F.col("_bmin") == F.col("_bmax")
+    n, su, sua, sub, subb, suab = (F.col(f"sums.{c}") for c in ("n", "u", "ua", "ub", "ubb", "uab"))
+    dependent = F.col("sums.lowest_beta") == F.col("sums.highest_beta")
     det = su * subb - sub * sub
     lam0 = (sua * subb - sub * suab) / det
     lam1 = (su * suab - sub * sua) / det
-    demeaned = a - sua / su
     resid = (
         F.when(zi & (n == 1), F.lit(0.0))
         .when(zi & zb & ~dependent, a - lam0 - lam1 * b)
-        .when(zi, demeaned)
+        .when(zi, a - sua / su)
         .when(zb & (subb > 0), a - (suab / subb) * b)
         .otherwise(a)
     )
-    return df.withColumn("weight", u * resid / g).drop(
-        "_u", "_n", "_su", "_sua", "_sub", "_subb", "_suab", "_bmin", "_bmax"
-    )
+    return resid / (s * s * g)
 
 
 def mvo_weights(
@@ -115,7 +123,7 @@ def mvo_weights(
 ) -> DataFrame:
     """``(date, barrid, weight)`` under diagonal risk and named constraints."""
     zi, zb = check_constraints(constraints)
-    return diagonal_mvo(signal, gamma, zi, zb).select("date", "barrid", "weight")
+    return with_cross_section_sums(signal).select("date", "barrid", diagonal_weight(gamma, zi, zb).alias("weight"))
 
 
 def factor_covariance_matrix(cov: DataFrame, factors: Sequence[str] = RISK_FACTORS) -> DataFrame:
@@ -267,9 +275,10 @@ __all__ = [
     "ZERO_BETA",
     "ZERO_INVESTMENT",
     "check_constraints",
-    "diagonal_mvo",
+    "diagonal_weight",
     "eligible_assets",
     "factor_covariance_matrix",
     "factor_risk_mvo",
     "mvo_weights",
+    "with_cross_section_sums",
 ]

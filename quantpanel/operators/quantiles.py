@@ -24,16 +24,16 @@ def series_labels(num_bins: int) -> list[str]:
 
 
 def assign_quantiles(
-    df: DataFrame, signal_col: str = "alpha", num_bins: int = 5, out: str = "bin"
+    df: DataFrame, signal_col: str = "alpha", num_bins: int = 5, out: str = "bin", keys: Sequence[str] = ("date",)
 ) -> DataFrame:
-    """Per date, bins ``1..num_bins`` by ascending signal then ``barrid``.
+    """Per date (or other ``keys``), bins ``1..num_bins`` by ascending signal then ``barrid``.
 
     Rows with a NULL signal are left out. Bin sizes differ by at most one,
     larger bins first; bin 1 holds the lowest signal.
     """
     if num_bins < 1:
         raise ValueError("num_bins must be at least 1")
-    order = Window.partitionBy("date").orderBy(F.col(signal_col), F.col("barrid"))
+    order = Window.partitionBy(*keys).orderBy(F.col(signal_col), F.col("barrid"))
     return df.where(F.col(signal_col).isNotNull()).withColumn(
         out, F.ntile(num_bins).over(order).cast("int")
     )
@@ -44,15 +44,16 @@ def quantile_returns(
     num_bins: int = 5,
     return_col: str = "next_return",
     bin_col: str = "bin",
+    keys: Sequence[str] = ("date",),
 ) -> DataFrame:
-    """Wide table, one row per date: ``p_1..p_N`` and ``spread = p_N - p_1``.
+    """Wide table, one row per date (or other ``keys``): ``p_1..p_N`` and ``spread = p_N - p_1``.
 
     ``p_k`` is the mean of the non-NULL returns in bin ``k`` that date, NULL if
     none; dates with NULL values are kept.
     """
     r = F.col(return_col)
     means = [F.avg(F.when(F.col(bin_col) == k, r)).alias(f"p_{k}") for k in range(1, num_bins + 1)]
-    wide = binned.groupBy("date").agg(*means)
+    wide = binned.groupBy(*keys).agg(*means)
     return wide.withColumn("spread", F.col(f"p_{num_bins}") - F.col("p_1"))
 
 
@@ -61,16 +62,6 @@ def complete_dates(wide: DataFrame) -> DataFrame:
     return wide.dropna()
 
 
-def select_series(long: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
-    """Keep the named series of a long return table, or drop some (e.g. a benchmark)."""
-    out = long
-    if include is not None:
-        out = out.where(F.col("quantile").isin(*include))
-    if exclude:
-        out = out.where(~F.col("quantile").isin(*exclude))
-    return out
-
-
 def unpivot_returns(wide: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Wide ``(date, p_1.., spread)`` to long ``(date, quantile, return)``; keeps NULLs."""
     cols = list(series) if series is not None else [c for c in wide.columns if c != "date"]
@@ -134,7 +125,6 @@ __all__ = [
     "quantile_metrics",
     "quantile_performance",
     "quantile_returns",
-    "select_series",
     "series_labels",
     "unpivot_returns",
 ]

@@ -146,15 +146,18 @@ def trailing_sum(
     return trailing_from_state(running_state(df, col), window, skip, out).drop(*STATE_COLUMNS)
 
 
-def cross_sectional_zscore(df: DataFrame, col: str = "signal", out: str = "score") -> DataFrame:
-    """Per date, ``(x - mean) / sample std`` over non-NULL values; no winsorising.
+def cross_sectional_zscore(
+    df: DataFrame, col: str = "signal", out: str = "score", keys: Sequence[str] = ("date",)
+) -> DataFrame:
+    """Per date (or other ``keys``), ``(x - mean) / sample std`` over non-NULL values; no winsorising.
 
     NULL for a NULL value, and for every row of a date whose deviation is NULL
     or 0 (fewer than two values, or all equal).
     """
     x = F.col(col)
-    sd = F.stddev_samp(x).over(cross_window())
-    return df.withColumn(out, F.when(sd > 0, (x - F.avg(x).over(cross_window())) / sd))
+    together = Window.partitionBy(*keys)
+    sd = F.stddev_samp(x).over(together)
+    return df.withColumn(out, F.when(sd > 0, (x - F.avg(x).over(together)) / sd))
 
 
 def scale_alpha(df: DataFrame, ic: float = SIGNAL_IC) -> DataFrame:

@@ -17,9 +17,10 @@ from quantpanel.operators.mvo import (
     DEFAULT_GAMMA,
     ZERO_BETA,
     ZERO_INVESTMENT,
-    diagonal_mvo,
+    diagonal_weight,
     factor_risk_mvo,
     mvo_weights,
+    with_cross_section_sums,
 )
 from quantpanel.plans.common import forward_panel, signal, signal_with_forward
 from quantpanel.sources.panel import require_rows
@@ -80,31 +81,25 @@ SWEEP = [
 def mvo_constraint_sweep(spark: SparkSession, table_dir: str, gamma: float = DEFAULT_GAMMA) -> DataFrame:
     """Performance of the signal's portfolios under each constraint set.
 
-    The four settings solve side by side: the signal is replicated once per
-    setting and the setting becomes part of the cross-section key, so one
-    exchange serves all of them.
+    Each asset gets one weight per setting from the same sums of its date, and one
+    aggregation by date gives every setting's return and leverage.
     """
-    sig = signal_with_forward(spark, table_dir)
-    settings = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(label).alias("constraints"), F.lit(zi).alias("_zi"), F.lit(zb).alias("_zb"))
-                for label, zi, zb in SWEEP
-            ]
-        )
-    ).alias("_s")
-    expanded = sig.select("*", settings).select("*", "_s.*").drop("_s")
-    w = diagonal_mvo(
-        expanded, gamma, F.col("_zi"), F.col("_zb"), keys=("constraints", "date")
-    )
-    daily = perf.portfolio_returns(w, keys=("constraints",))
-    lev = perf.leverage(w, keys=("constraints",)).groupBy("constraints").agg(
-        F.avg("leverage").alias("mean_leverage")
-    )
-    stats = daily.groupBy("constraints").agg(*series_metrics("return", sharpe="annual"))
-    return stats.join(lev, "constraints", "left").select(
-        "constraints", "n_obs", "annual_return", "annual_vol", "sharpe_ratio", "total_return", "mean_leverage"
+    assets = with_cross_section_sums(signal_with_forward(spark, table_dir))
+    earned = F.coalesce(F.col("next_return"), F.lit(0.0))
+    daily = assets.select(
+        "date", earned.alias("earned"), *[diagonal_weight(gamma, zi, zb).alias(f"w{i}") for i, (_, zi, zb) in enumerate(SWEEP)]
+    ).groupBy("date").agg(
+        F.array(*[
+            F.struct(
+                F.lit(label).alias("constraints"), F.sum(F.col(f"w{i}") * F.col("earned")).alias("return"),
+                F.sum(F.abs(f"w{i}")).alias("leverage"),
+            )
+            for i, (label, *_) in enumerate(SWEEP)
+        ]).alias("settings")
     )
+    return daily.select(F.inline("settings")).groupBy("constraints").agg(
+        *series_metrics("return", sharpe="annual"), F.avg("leverage").alias("mean_leverage")
+    ).select("constraints", "n_obs", "annual_return", "annual_vol", "sharpe_ratio", "total_return", "mean_leverage")
 
 
 def risk_model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -164,6 +159,8 @@ def write_year_outputs(
     missing = [y for y in sorted(years) if (ticket, y) not in done]
     for year in missing:
         of_year = weights.where(F.year("date") == year).withColumn("year", F.lit(year))
+        # Months spread a large run over tasks, and each task writes to few folders.
+        of_year = of_year.repartition(*partition_by, F.month("date"))
         replace_partitions(of_year, out_dir, partition_by, reads_target=False)
         spark.createDataFrame([(ticket, year)], schema).coalesce(1).write.mode("append").parquet(notes)
     return missing
@@ -208,13 +205,13 @@ def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: st
     return parsed
 
 
-def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str) -> DataFrame:
+def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str, slices: int = 16) -> DataFrame:
     """Weights of every valid run of ``signal_name`` over its own date window.
 
-    Each run expands to one row per calendar day of its window (bounded by the
-    calendar) and joins the signal on date; the run id joins the date in the
-    cross-section key, so runs with different gamma and constraints solve side
-    by side in one pass.
+    The sums of each date are the same for all runs, so they are computed once on
+    the signal; a run's weights are then arithmetic on the joined row. Each run
+    has one row per calendar day of its window, and a date's assets are dealt over
+    ``slices`` keys, so that many runs on one date don't meet in one task.
     """
     runs = configs.where(F.col("valid") & (F.col("signal_name") == signal_name)).select(
         "run_id",
@@ -222,10 +219,10 @@ def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: st
         F.array_contains("constraints", ZERO_INVESTMENT).alias("_zi"),
         F.array_contains("constraints", ZERO_BETA).alias("_zb"),
         F.explode(F.sequence("start_date", "end_date")).alias("date"),
-    )
-    joined = signal_df.join(runs, "date")
-    w = diagonal_mvo(joined, F.col("_gamma"), F.col("_zi"), F.col("_zb"), keys=("run_id", "date"))
-    return w.select("run_id", "date", "barrid", "weight")
+    ).withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    assets = with_cross_section_sums(signal_df).withColumn("_slice", F.pmod(F.hash("barrid"), F.lit(slices)))
+    weight = diagonal_weight(F.col("_gamma"), F.col("_zi"), F.col("_zb")).alias("weight")
+    return assets.join(runs, ["date", "_slice"]).select("run_id", "date", "barrid", weight)
 
 
 def run_configured_backtests(

@@ -58,7 +58,7 @@ from quantpanel.sources.sinks import (
     replace_partitions,
     write_table,
 )
-from quantpanel.sources.tables import path_of, read_factor_returns
+from quantpanel.sources.tables import path_of, read_backtest_runs, read_factor_returns, read_run_weights
 
 RECORD_COLUMNS = [f.name for f in ASSET_DAYS.fields]
 
@@ -114,6 +114,28 @@ def read_ingested(spark: SparkSession, out_dir: str, status: str = CLEAN) -> Dat
     return rows.select(*RECORD_COLUMNS, *(["reason"] if status == QUARANTINE else []))
 
 
+def ingest_run_weights(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean weights: one per run, day and asset; rows that can't be used are quarantined with their reason.
+
+    Both outputs are written under ``out_dir`` in one pass, partitioned by status
+    and year, and replace earlier ones. Stops if there are no weights at all.
+    """
+    rows = require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")), "run_weights").distinct()
+    runs = read_backtest_runs(spark, path_of(table_dir, "backtest_runs")).select("run_id", "start_date", "end_date")
+    assets = raw_panel(spark, table_dir).select("barrid", F.lit(True).alias("known")).distinct()
+    reason = (
+        F.when(F.col("weight").isNull() | F.isnan("weight"), "null_weight")
+        .when(F.col("start_date").isNull(), "unknown_run")
+        .when(~F.col("date").between(F.col("start_date"), F.col("end_date")), "outside_window")
+        .when(F.col("known").isNull(), "unknown_asset")
+    )
+    checked = rows.join(runs, "run_id", "left").join(assets, "barrid", "left").select(*rows.columns, reason.alias("reason"))
+    target = out_dir or fresh_dir(spark, "ingested_weights")
+    status = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)
+    write_table(checked.withColumns({"status": status, "year": F.year("date")}), target, ["status", "year"])
+    return spark.read.parquet(target).where(F.col("status") == CLEAN).select("run_id", "date", "barrid", "weight")
+
+
 def ticker_change_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """Periods of consecutive rows under one normalised ticker, per asset."""
     return quality.ticker_periods(panel(spark, table_dir, ["ticker"]))
@@ -412,6 +434,7 @@ __all__ = [
     "delivery_lateness_profile",
     "factor_covariance_estimate",
     "ingest_asset_panel",
+    "ingest_run_weights",
     "merge_latest",
     "read_mark",
     "refresh_signal",

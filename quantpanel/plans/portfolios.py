@@ -7,19 +7,18 @@ factor or risk-model tables it needs) from ``table_dir``.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from quantpanel.functions.stats import series_metrics
 from quantpanel.operators import performance as perf
 from quantpanel.operators import regression
 from quantpanel.operators.configs import parse_backtest_configs as parse_configs
-from quantpanel.operators.ic import daily_ic, ic_summary
+from quantpanel.operators.diagnostics import date_coverage
+from quantpanel.operators.ic import cumulative_ic, daily_ic, ic_summary
 from quantpanel.operators.mvo import ZERO_BETA, ZERO_INVESTMENT
 from quantpanel.operators.risk import factor_risk_decomposition as risk_split
 from quantpanel.operators.samples import SAMPLE_CUTOFF, sample_split
@@ -31,7 +30,9 @@ from quantpanel.plans.common import (
     with_panel_fields,
 )
 from quantpanel.sources.panel import read_signal, require_rows
+from quantpanel.sources.sinks import fresh_dir, materialize, store_tables
 from quantpanel.sources.tables import (
+    clean_exposures,
     clean_run_weights,
     path_of,
     read_backtest_runs,
@@ -148,6 +149,56 @@ def asset_return_contribution(spark: SparkSession, table_dir: str) -> DataFrame:
     return perf.asset_contribution(weighted_returns(spark, table_dir))
 
 
+def factor_return_attribution(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's daily return split into what its beta, size and value exposures earned, and the rest.
+
+    The factors' returns come from each date's cross-section of the universe. A
+    date on which they have no unique solution keeps only the return.
+    """
+    styles = ["predicted_beta", "size", "value"]
+    exposures = clean_exposures(spark, table_dir)
+    assets = forward_panel(spark, table_dir, columns=["in_universe", "predicted_beta"]).select(
+        "date", "barrid", "in_universe", "predicted_beta", "next_return"
+    )
+    universe = assets.where("in_universe").join(exposures, ["date", "barrid"])
+    earned = regression.slopes_through_origin(universe, "next_return", styles, ["date"]).select(
+        "date", *[F.col(c).alias(f"f_{c}") for c in styles]
+    )
+    held = run_weights(spark, table_dir).join(assets, ["date", "barrid"], "left").join(exposures, ["date", "barrid"], "left")
+    sums = [F.coalesce(F.sum(F.col("weight") * F.col(c)), F.lit(0.0)).alias(c) for c in ("next_return", *styles)]
+    parts = [(F.col(c) * F.col(f"f_{c}")).alias(name) for c, name in zip(styles, ("beta_return", "size_return", "value_return"))]
+    return (
+        held.groupBy("run_id", "date").agg(*sums).join(earned, "date", "left")
+        .select("run_id", "date", F.col("next_return").alias("return"), *parts)
+        .withColumn("specific_return", F.expr("return - beta_return - size_return - value_return"))
+    )
+
+
+def signal_league_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The signals that were backtested, ranked by what their runs earned per unit of leverage.
+
+    A signal's return on a date is the mean over its runs, so gamma and the number
+    of runs don't lift it.
+    """
+    names = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs"))).select("run_id", "signal_name")
+    daily = weighted_returns(spark, table_dir).groupBy("run_id", "date").agg(
+        F.coalesce(F.sum(F.col("weight") * F.col("next_return")), F.lit(0.0)).alias("return"), F.sum(F.abs("weight")).alias("leverage")
+    )
+    unit = materialize(
+        daily.where("leverage > 0").join(names, "run_id").select("signal_name", "run_id", "date", (F.col("return") / F.col("leverage")).alias("return")),
+        "unit_returns",
+    )
+    runs = unit.groupBy("signal_name").agg(F.count_distinct("run_id").alias("n_runs"))
+    figures = unit.groupBy("signal_name", "date").agg(F.avg("return").alias("return")).groupBy("signal_name").agg(
+        *series_metrics("return", sharpe="annual")
+    )
+    best_first = Window.orderBy(F.desc_nulls_last("sharpe_ratio"), "signal_name")
+    return runs.join(figures, "signal_name").select(
+        "signal_name", "n_runs", F.col("n_obs").alias("n_dates"), "annual_return", "annual_vol", "sharpe_ratio",
+        F.row_number().over(best_first).alias("rank"),
+    )
+
+
 def portfolio_exposures_daily(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each run's daily net, gross and beta exposure and long/short counts."""
     w = with_panel_fields(run_weights(spark, table_dir), spark, table_dir, ["predicted_beta"])
@@ -188,81 +239,70 @@ def enforce_weight_constraints(violations: DataFrame) -> None:
         raise AssertionError("stored weights break their run constraints")
 
 
-_CORR_SCHEMA = StructType(
-    [
-        StructField("run_a", LongType()),
-        StructField("run_b", LongType()),
-        StructField("n", LongType()),
-        StructField("sa", DoubleType()),
-        StructField("sb", DoubleType()),
-        StructField("saa", DoubleType()),
-        StructField("sbb", DoubleType()),
-        StructField("sab", DoubleType()),
-    ]
-)
+PAIR_MOMENTS = "run_a long, run_b long, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
-def _block_pair_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial co-moments of every run pair over this partition's dates.
+def pair_moments(part: pd.DataFrame) -> pd.DataFrame:
+    """Co-moments of every pair of runs from two blocks (``first`` and not) over one year's dates.
 
-    The partition's returns form a dates x runs matrix; the pair sums are
-    matrix products, emitted once per overlapping pair of the partition rather
-    than once per date.
+    The returns form one dates x runs matrix per block, and the sums of all pairs
+    are matrix products of the two.
     """
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    mat = pdf.pivot_table(index="date", columns="run_id", values="return", aggfunc="first")
-    runs = mat.columns.to_numpy()
-    present = mat.notna().to_numpy().astype(float)
-    vals = np.nan_to_num(mat.to_numpy(dtype=float))
-    n = present.T @ present
-    sa = vals.T @ present
-    saa = (vals * vals).T @ present
-    sab = vals.T @ vals
-    ia, ib = np.nonzero(np.triu(n > 0, k=1))
-    yield pd.DataFrame(
-        {
-            "run_a": runs[ia].astype("int64"),
-            "run_b": runs[ib].astype("int64"),
-            "n": n[ia, ib].astype("int64"),
-            "sa": sa[ia, ib],
-            "sb": sa[ib, ia],
-            "saa": saa[ia, ib],
-            "sbb": saa[ib, ia],
-            "sab": sab[ia, ib],
-        }
+    wide = [
+        part[part["first"] == side].pivot(index="date", columns="run_id", values="return") for side in (True, False)
+    ]
+    dates = wide[0].index.intersection(wide[1].index)
+    a, b = (w.reindex(dates) for w in wide)
+    in_a, in_b = a.notna().to_numpy(dtype=float), b.notna().to_numpy(dtype=float)
+    x, y = np.nan_to_num(a.to_numpy(dtype=float)), np.nan_to_num(b.to_numpy(dtype=float))
+    runs_a, runs_b = a.columns.to_numpy(), b.columns.to_numpy()
+    n = in_a.T @ in_b
+    ia, ib = np.nonzero((n > 0) & (runs_a[:, None] < runs_b[None, :]))
+    sums = {"sa": x.T @ in_b, "sb": in_a.T @ y, "saa": (x * x).T @ in_b, "sbb": in_a.T @ (y * y), "sab": x.T @ y}
+    return pd.DataFrame(
+        {"run_a": runs_a[ia], "run_b": runs_b[ib], "n": n[ia, ib].astype("int64")} | {k: v[ia, ib] for k, v in sums.items()}
     )
 
 
-def run_return_correlations(spark: SparkSession, table_dir: str, min_common: int = 20) -> DataFrame:
-    """Pearson correlation of daily returns for every pair of runs sharing at
-    least ``min_common`` dates.
+def return_correlations(daily: DataFrame, min_common: int = 20, runs_per_block: int = 256) -> DataFrame:
+    """Pearson correlation of every pair of runs that share at least ``min_common`` dates.
 
-    Daily returns are range-partitioned by date, so each task holds a
-    contiguous period and only the runs alive in it. It turns its slice into a
-    dates x runs matrix and emits partial pair sums for the pairs that overlap
-    there, which are then added up per pair. Raw sums are combined in double
-    precision.
+    ``daily`` holds ``run_id, date, return``. Runs are dealt over blocks of about
+    ``runs_per_block``, and a task holds two blocks and one year, whatever the
+    number of runs. Returns are taken relative to their run's mean, so that
+    a constant series is told from one that varies little.
     """
-    daily = portfolio_daily_returns(spark, table_dir).repartitionByRange("date")
-    parts = daily.mapInPandas(_block_pair_moments, _CORR_SCHEMA)
-    tot = parts.groupBy("run_a", "run_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    stored = materialize(daily, "daily_returns")
+    means = stored.groupBy("run_id").agg(F.avg("return").alias("mean"))
+    blocks = -(-means.count() // runs_per_block) or 1
+    block = F.pmod(F.xxhash64("run_id"), F.lit(blocks)).cast("int")
+    # Pairs with the run in the smaller and in the larger id's place; a block also meets itself.
+    others = F.sequence(F.lit(0), F.lit(blocks - 1))
+    places = F.transform(others, lambda o: F.struct(block.alias("block_a"), o.alias("block_b"), F.lit(True).alias("first")))
+    mirrored = F.transform(others, lambda o: F.struct(o.alias("block_a"), block.alias("block_b"), F.lit(False).alias("first")))
+    parts = (
+        stored.join(means, "run_id")
+        .select("run_id", "date", (F.col("return") - F.col("mean")).alias("return"), F.year("date").alias("year"),
+                F.inline(F.concat(places, mirrored)))
+        .groupBy("block_a", "block_b", "year").applyInPandas(pair_moments, PAIR_MOMENTS)
+    )
+    total = parts.groupBy("run_a", "run_b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    # Sums of a constant series leave rounding noise instead of a variance of 0.
-    varies = (va > 1e-12 * F.col("saa")) & (vb > 1e-12 * F.col("sbb"))
-    return tot.where(n >= min_common).select(
-        "run_a",
-        "run_b",
-        F.when(varies, cov / F.sqrt(va * vb)).alias("correlation"),
-        n.alias("n_common"),
+    # A constant series leaves rounding noise: next to its squares here, next to 0 if it equals its mean.
+    varies = (va > F.greatest(1e-12 * F.col("saa"), n * 1e-30)) & (vb > F.greatest(1e-12 * F.col("sbb"), n * 1e-30))
+    return total.where(n >= min_common).select(
+        "run_a", "run_b", F.when(varies, cov / F.sqrt(va * vb)).alias("correlation"), n.alias("n_common")
     )
 
 
+def run_return_correlations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Correlation of daily returns between all stored runs that share at least 20 dates."""
+    return return_correlations(portfolio_daily_returns(spark, table_dir))
+
+
 def portfolio_report(
     weights: DataFrame,
     forward: DataFrame,
@@ -271,7 +311,7 @@ def portfolio_report(
     sample: str = "full",
     cutoff: dt.date = SAMPLE_CUTOFF,
 ) -> dict[str, DataFrame]:
-    """Every table of the portfolio report, lazily.
+    """Every table of the portfolio report. Each run's daily figures are stored once; the tables derive from them lazily.
 
     ``weights`` holds ``run_id, date, barrid, weight`` (copies collapsed),
     ``forward`` each asset's ``next_return`` by ``(date, barrid)``, ``signal``
@@ -297,6 +337,7 @@ def portfolio_report(
             F.coalesce(F.sum("_chg"), F.lit(0.0)).alias("two_sided_turnover"),
         )
     )
+    day = materialize(day, "portfolio_days")
     daily = day.select("run_id", "date", "return")
     lev = day.select("run_id", "date", "leverage")
     cum = perf.drawdown(perf.cumulative_log_return(day))
@@ -315,12 +356,14 @@ def portfolio_report(
         regression.pair_with_next_factors(daily, factors), "return", list(regression.FACTORS), ["run_id"]
     )
     return {
+        "coverage": date_coverage(day),
         "daily": main,
         "returns_summary": perf.returns_summary(daily),
         "drawdown_summary": perf.drawdown_summary(cum),
         "leverage_summary": perf.leverage_summary(lev),
         "turnover_summary": perf.turnover_summary(turn),
         "ics": ics,
+        "cumulative_ic": cumulative_ic(ics),
         "ic_summary": ic_summary(ics),
         "factor_regression": regression.annualize_coefficients(fit),
     }
@@ -331,10 +374,12 @@ def optimized_report(
 ) -> dict[str, DataFrame]:
     """:func:`portfolio_report` of every stored run in ``table_dir``; stops if the
     weights or the signal are empty."""
-    require_rows(read_run_weights(spark, path_of(table_dir, "run_weights")).where("weight IS NOT NULL"), "weights")
-    sig = require_rows(signal_with_forward(spark, table_dir), "signal")
+    weights = read_run_weights(spark, path_of(table_dir, "run_weights"))
+    require_rows(weights.where("weight IS NOT NULL"), "weights")
+    sig = signal_with_forward(spark, table_dir).select("date", "barrid", "alpha", "next_return")
+    sig = require_rows(materialize(sig, "signal"), "signal")
     return portfolio_report(
-        run_weights(spark, table_dir),
+        clean_run_weights(weights),
         forward_panel(spark, table_dir, columns=[]),
         sig,
         read_factor_returns(spark, path_of(table_dir, "factor_returns")),
@@ -372,7 +417,10 @@ def stored_weights_report(
     return portfolio_report(weights, fwd, sig, factors, sample, cutoff)
 
 
-def optimized_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per run and date: return, cumulative log return, drawdown, leverage and
-    252-day rolling turnover. Side tables come from :func:`optimized_report`."""
-    return optimized_report(spark, table_dir)["daily"]
+def optimized_dashboard(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per run and date: return, cumulative log return, drawdown, leverage and 252-day rolling turnover.
+
+    The other tables of :func:`optimized_report` are written beside it under
+    ``out_dir`` (a fresh folder in the work dir by default).
+    """
+    return store_tables(spark, optimized_report(spark, table_dir), out_dir or fresh_dir(spark, "portfolio_report"))["daily"]

@@ -7,18 +7,25 @@ Each job takes ``(spark, table_dir)``, reads the tables it needs from
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.functions.columns import safe_log1p
-from quantpanel.functions.stats import daily_sharpe, information_ratio
+from quantpanel.functions.stats import annual_return, daily_sharpe, information_ratio
 from quantpanel.operators import diagnostics, ic, quantiles, regression, risk
+from quantpanel.operators.point_in_time import point_in_time_signal as signal_as_known
 from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels, sample_split
 from quantpanel.operators.signal import (
     cross_sectional_zscore,
+    cross_window,
     lagged_price_filter,
+    running_state,
+    scale_alpha,
+    screened_decimals,
     skip_month_return,
+    trailing_from_state,
     trailing_sum,
 )
 from quantpanel.plans.common import (
@@ -26,12 +33,14 @@ from quantpanel.plans.common import (
     forward_panel,
     one_row,
     panel,
+    raw_panel,
     signal,
     signal_with_forward,
 )
-from quantpanel.sources.panel import load_assets, read_signal, require_columns
-from quantpanel.sources.sinks import fresh_dir, write_table
-from quantpanel.sources.tables import path_of, read_exposures, read_factor_returns
+from quantpanel.sources.panel import DEFAULT_END, DEFAULT_START, load_assets, read_signal, require_columns
+from quantpanel.sources.schemas import PANEL_COLUMNS
+from quantpanel.sources.sinks import fresh_dir, materialize, store_tables, write_table
+from quantpanel.sources.tables import clean_exposures, path_of, read_factor_returns
 
 
 # Panel preparation -----------------------------------------------------------
@@ -275,6 +284,43 @@ def in_out_sample_metrics(spark: SparkSession, table_dir: str, cutoff: dt.date =
     )
 
 
+def signal_window_sweep(
+    spark: SparkSession,
+    table_dir: str,
+    windows: Sequence[int] = (60, 120, 230),
+    skips: Sequence[int] = (0, 22),
+    cutoff: dt.date = SAMPLE_CUTOFF,
+) -> DataFrame:
+    """Rank IC and quintile spread of the signal for other look-back windows and skips, in and out of sample.
+
+    All settings share one running sum per asset. Each then scores its own
+    cross-sections, keyed by setting and date.
+    """
+    forward = forward_panel(spark, table_dir, columns=SIGNAL_FIELDS)
+    state = running_state(screened_decimals(load_assets(forward, columns=[*PANEL_COLUMNS, "next_return"])), "log_return")
+    settings = [(w, s) for w in windows for s in skips]
+    for w, s in settings:
+        state = trailing_from_state(state, w, s, out=f"signal_{w}_{s}")
+    values = F.array(*[
+        F.struct(F.lit(w).alias("window"), F.lit(s).alias("skip"), F.col(f"signal_{w}_{s}").alias("signal")) for w, s in settings
+    ])
+    keys = ("window", "skip", "date")
+    long = state.select("date", "barrid", "specific_risk", "next_return", F.inline(values)).where("signal is not null")
+    scored = scale_alpha(cross_sectional_zscore(long, keys=keys)).where("alpha is not null")
+    ics = ic.daily_ic(scored, keys=keys)
+    spreads = quantiles.quantile_returns(quantiles.assign_quantiles(scored, keys=keys), keys=keys).select(*keys, "spread")
+    side = F.when(F.col("date") <= F.lit(cutoff), "in").otherwise("out").alias("sample")
+    figures = ics.join(spreads, list(keys)).groupBy("window", "skip", side).agg(
+        F.count("*").alias("n_dates"),
+        F.avg("ic").alias("ic_mean"),
+        information_ratio("ic").alias("icir"),
+        annual_return("spread").alias("spread_annual_return"),
+        daily_sharpe("spread").alias("spread_sharpe"),
+    )
+    wanted = spark.createDataFrame([(w, s, x) for w, s in settings for x in ("in", "out")], "window int, skip int, sample string")
+    return wanted.join(figures, ["window", "skip", "sample"], "left").fillna(0, ["n_dates"])
+
+
 # Reports -------------------------------------------------------------------------
 
 
@@ -284,7 +330,9 @@ def signal_report(
     sample: str = "full",
     cutoff: dt.date = SAMPLE_CUTOFF,
 ) -> dict[str, DataFrame]:
-    """Every table of the equal-weight evaluation of a signal, lazily.
+    """Every table of the equal-weight evaluation of a signal.
+
+    The daily series returns and ICs are stored once; the tables derive from them lazily.
 
     ``signal`` needs ``date, barrid, alpha`` and each asset's ``next_return``.
     The sample split (``full``, ``in`` or ``out`` of ``cutoff``) comes first,
@@ -294,12 +342,11 @@ def signal_report(
         raise ValueError("num_bins must be between 2 and 10")
     require_columns(signal, ["date", "barrid", "alpha", "next_return"], "signal")
     sig = sample_split(signal, sample, cutoff)
-    wide = quantiles.complete_dates(
-        quantiles.quantile_returns(quantiles.assign_quantiles(sig, "alpha", num_bins), num_bins)
-    )
+    wide = quantiles.quantile_returns(quantiles.assign_quantiles(sig, "alpha", num_bins), num_bins)
+    wide = materialize(quantiles.complete_dates(wide), "quantile_returns")
     long = quantiles.unpivot_returns(wide, quantiles.series_labels(num_bins))
     metrics = quantiles.quantile_metrics(long)
-    ics = ic.daily_ic(sig, method="rank")
+    ics = materialize(ic.daily_ic(sig, method="rank"), "ics")
     summary = ic.ic_summary(ics)
     scorecard = one_row(
         metrics.where(F.col("quantile") == "spread").select(
@@ -310,6 +357,7 @@ def signal_report(
     )
     return {
         "metrics": metrics,
+        "daily_returns": wide,
         "coverage": diagnostics.date_coverage(sig),
         "cumulative_returns": quantiles.cumulative_log_returns(long).select("date", "quantile", "cum_return"),
         "ics": ics,
@@ -341,12 +389,34 @@ def stored_signal_report(
     return signal_report(stored.join(fwd, ["date", "barrid"], "left"), num_bins, sample, cutoff)
 
 
-def equal_weight_dashboard(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per-series performance of the five equal-weight quantile portfolios and
-    the spread. The side tables come from :func:`equal_weight_report`;
-    summary statistics and the histogram from :func:`signal_summary_stats` and
-    :func:`signal_histogram`."""
-    return equal_weight_report(spark, table_dir)["metrics"]
+def store_signal_report(
+    signal: DataFrame, out_dir: str, num_bins: int = 5, factors: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """:func:`signal_report` with the signal's statistics and histogram, every table written under ``out_dir``.
+
+    With ``factors``, the factor regressions of the quantile series come with it.
+    The signal is stored first, so that it is computed once for all tables.
+    """
+    spark = signal.sparkSession
+    stored = store_tables(spark, {"signal": signal}, out_dir)["signal"]
+    report = signal_report(stored, num_bins)
+    del report["signal"]
+    report["cumulative_ic"] = ic.cumulative_ic(report["ics"])
+    report["summary_stats"] = diagnostics.summary_stats(stored, "signal")
+    report["histogram"] = diagnostics.histogram(stored, "signal", 50)
+    if factors is not None:
+        report["factor_regression"] = regression_of_quantiles(report["daily_returns"], factors, num_bins)
+    return {"signal": stored} | store_tables(spark, report, out_dir)
+
+
+def equal_weight_dashboard(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-series performance of the five equal-weight quantile portfolios and the spread.
+
+    The other tables of :func:`store_signal_report` are written beside it under
+    ``out_dir`` (a fresh folder in the work dir by default).
+    """
+    out = out_dir or fresh_dir(spark, "signal_report")
+    return store_signal_report(signal_with_forward(spark, table_dir), out)["metrics"]
 
 
 def signal_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -357,21 +427,25 @@ def signal_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
 # Regressions -----------------------------------------------------------------------
 
 
-def _quantile_regression(wide: DataFrame, spark: SparkSession, table_dir: str, num_bins: int) -> DataFrame:
+def regression_of_quantiles(wide: DataFrame, factors: DataFrame, num_bins: int) -> DataFrame:
+    """Regression of each quantile series and the spread on the next date's factor returns."""
     long = quantiles.unpivot_returns(wide, quantiles.series_labels(num_bins))
-    factors = read_factor_returns(spark, path_of(table_dir, "factor_returns"))
     paired = regression.pair_with_next_factors(long, factors)
     return regression.ols_by_group(paired, "return", list(regression.FACTORS), ["quantile"])
 
 
 def quantile_factor_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     """Market/size/value regression of each quintile series and the spread."""
-    return _quantile_regression(quantiles.complete_dates(_wide(spark, table_dir, 5)), spark, table_dir, 5)
+    return regression_of_quantiles(
+        quantiles.complete_dates(_wide(spark, table_dir, 5)), read_factor_returns(spark, path_of(table_dir, "factor_returns")), 5
+    )
 
 
 def signal_research_deciles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Market/size/value regression of each decile series and the spread, each over all its own dates."""
-    return _quantile_regression(_wide(spark, table_dir, 10), spark, table_dir, 10)
+    return regression_of_quantiles(
+        _wide(spark, table_dir, 10), read_factor_returns(spark, path_of(table_dir, "factor_returns")), 10
+    )
 
 
 def fama_macbeth_regression(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -380,6 +454,24 @@ def fama_macbeth_regression(spark: SparkSession, table_dir: str) -> DataFrame:
     return regression.fama_macbeth(sig, "next_return", ["score", "predicted_beta"], min_assets=4)
 
 
+STYLES = ["predicted_beta", "size", "value"]
+
+
+def style_neutral_alpha(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The signal's score without its exposure to beta, size and value, and the alpha it gives.
+
+    Each date's scores are regressed on the exposures, and the residuals are scaled
+    to a deviation of 1.
+    """
+    rows = signal(spark, table_dir).join(clean_exposures(spark, table_dir), ["date", "barrid"])
+    residuals = regression.cross_sectional_residuals(rows, "score", STYLES)
+    spread = F.stddev_samp("residual").over(cross_window())
+    neutral = residuals.withColumn("neutral_score", F.when(spread > 0, F.col("residual") / spread))
+    return scale_alpha(neutral.drop("score").withColumnRenamed("neutral_score", "score")).select(
+        "date", "barrid", F.col("score").alias("neutral_score"), "alpha"
+    )
+
+
 POOLED_FEATURES = ["score", "predicted_beta", "specific_risk", "size", "value"]
 
 
@@ -392,8 +484,7 @@ def pooled_ols_alpha_model(
     ``model_dir`` (a fresh folder in the work dir by default).
     """
     sig = signal_with_forward(spark, table_dir)
-    expo = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
-    rows = sig.join(expo, ["date", "barrid"], "left")
+    rows = sig.join(clean_exposures(spark, table_dir), ["date", "barrid"], "left")
     train = rows.where(F.col("date") <= F.lit(cutoff))
     coefs = regression.fit_pooled_ols(train, "next_return", POOLED_FEATURES)
     complete = train.where(F.col("next_return").isNotNull())
@@ -406,3 +497,8 @@ def pooled_ols_alpha_model(
     for c in POOLED_FEATURES:
         test = test.where(F.col(c).isNotNull())
     return regression.predict_linear(test, coefs).select("date", "barrid", "predicted_return")
+
+
+def point_in_time_signal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The signal of each day from only the records delivered by then, so that a backtest on it can't look ahead."""
+    return signal_as_known(raw_panel(spark, table_dir), DEFAULT_START, DEFAULT_END)

@@ -78,6 +78,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table under ``folder`` by its name, and read them all back."""
+    for name, table in tables.items():
+        write_table(table, os.path.join(folder, name))
+    return {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], reads_target: bool = True
 ) -> None:
@@ -128,6 +135,7 @@ __all__ = [
     "path_exists",
     "remove_scratch",
     "replace_partitions",
+    "store_tables",
     "work_dir",
     "write_table",
 ]

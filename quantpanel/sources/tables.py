@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantpanel.functions.columns import nan_to_null
 from quantpanel.sources.schemas import (
     ASSET_EXPOSURES,
     BACKTEST_RUNS,
@@ -29,6 +30,12 @@ def read_exposures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ASSET_EXPOSURES).parquet(path)
 
 
+def clean_exposures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row of exposures per ``(date, barrid)``, NaN as NULL."""
+    rows = read_exposures(spark, path_of(table_dir, "asset_exposures")).dropDuplicates(["date", "barrid"])
+    return rows.withColumns({c: nan_to_null(c) for c in ("size", "value")})
+
+
 def read_factor_covariance(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACTOR_COVARIANCE).parquet(path)
 
@@ -81,6 +88,7 @@ def read_year_weights(spark: SparkSession, directory: str) -> DataFrame:
 
 __all__ = [
     "YEAR_OUTPUT",
+    "clean_exposures",
     "clean_run_weights",
     "path_of",
     "read_backtest_runs",
