@@ -3,7 +3,8 @@
     python -m quantpanel signal --tables /data/tables --out /data/signal.parquet
     python -m quantpanel portfolio-report --tables /data/tables --out /data/reports/portfolio
 
-Report jobs write one Parquet table per part under ``--out``. The session comes
+Report jobs write one Parquet table per part under ``--out``. ``check-weights``
+exits with 1 if stored weights break their run's constraints. The session comes
 from ``spark-submit`` or the environment; set ``spark.checkpoint.dir`` to a
 shared folder on a cluster.
 """
@@ -14,7 +15,7 @@ import argparse
 import os
 import sys
 
-from quantpanel.plans import backtests, ingest, portfolios, research
+from quantpanel.plans import backtests, ingest, portfolios, reports, research
 from quantpanel.session import get_session
 from quantpanel.sources.panel import read_signal, write_signal
 
@@ -28,6 +29,8 @@ TABLE_JOBS = {
     "factor-risk-weights": backtests.mvo_factor_risk_weights,
     "portfolio-returns": portfolios.portfolio_daily_returns,
     "factor-regression": portfolios.factor_regression,
+    "research-report": reports.research_report,
+    "window-sweep": research.signal_window_sweep,
 }
 
 REPORT_JOBS = {
@@ -39,7 +42,7 @@ REPORT_JOBS = {
 def main(argv: list[str] | None = None) -> int:
     """Run one job and store its output; returns the exit status."""
     parser = argparse.ArgumentParser(prog="quantpanel", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(["signal", "backtest", "configured-backtests", *TABLE_JOBS, *REPORT_JOBS]))
+    parser.add_argument("job", choices=sorted(["signal", "backtest", "configured-backtests", "check-weights", *TABLE_JOBS, *REPORT_JOBS]))
     parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
     parser.add_argument("--out", required=True, help="output path")
     parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
@@ -62,6 +65,9 @@ def main(argv: list[str] | None = None) -> int:
         backtests.run_backtest(source, args.out, args.gamma, constraints)
     elif args.job == "configured-backtests":
         backtests.run_configured_backtests(spark, args.tables, args.out, signal_name=args.signal_name)
+    elif args.job == "check-weights":
+        portfolios.check_weight_constraints(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        return 0 if spark.read.parquet(args.out).isEmpty() else 1
     elif args.job in REPORT_JOBS:
         if args.job == "signal-report":
             if args.signal:

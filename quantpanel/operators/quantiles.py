@@ -62,6 +62,12 @@ def complete_dates(wide: DataFrame) -> DataFrame:
     return wide.dropna()
 
 
+def select_series(long: DataFrame, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Keep the named series of a long return table, or drop some (e.g. a benchmark)."""
+    out = long if include is None else long.where(F.col("quantile").isin(*include))
+    return out.where(~F.col("quantile").isin(*exclude)) if exclude else out
+
+
 def unpivot_returns(wide: DataFrame, series: Sequence[str] | None = None) -> DataFrame:
     """Wide ``(date, p_1.., spread)`` to long ``(date, quantile, return)``; keeps NULLs."""
     cols = list(series) if series is not None else [c for c in wide.columns if c != "date"]
@@ -95,9 +101,7 @@ def cumulative_log_returns(
 def quantile_metrics(long: DataFrame, exclude: Sequence[str] = ("bmk_return",)) -> DataFrame:
     """Per series: ``annual_return, annual_vol, sharpe_ratio`` (daily),
     ``total_return, n_obs``, over non-NULL returns."""
-    clean = long.where(F.col("return").isNotNull())
-    if exclude:
-        clean = clean.where(~F.col("quantile").isin(*exclude))
+    clean = select_series(long, exclude=exclude).where(F.col("return").isNotNull())
     return (
         clean.groupBy("quantile")
         .agg(*series_metrics("return", sharpe="daily"))
@@ -125,6 +129,7 @@ __all__ = [
     "quantile_metrics",
     "quantile_performance",
     "quantile_returns",
+    "select_series",
     "series_labels",
     "unpivot_returns",
 ]

@@ -50,6 +50,7 @@ from quantpanel.sources.schemas import (
     with_partition,
 )
 from quantpanel.sources.sinks import (
+    finish_swap,
     fresh_dir,
     list_partition_values,
     materialize,
@@ -189,6 +190,7 @@ def merge_latest(
     """
     spark = updates.sparkSession
     part = STORE_PARTITION
+    finish_swap(spark, table_path, [part])
     scratch: list[str] = []
     staged = materialize(updates.withColumn(part, month_key("date")), "upsert_batch", scratch)
     months = sorted(r[part] for r in staged.select(part).distinct().collect())
@@ -352,6 +354,8 @@ def _refresh(
     spark: SparkSession, new_records: DataFrame, panel_dir: str, stage_dir: str, signal_dir: str, scratch: list[str]
 ) -> DataFrame:
     part = STORE_PARTITION
+    for table in (stage_dir, signal_dir):
+        finish_swap(spark, table, [part])
     batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch", scratch)
     if batch.isEmpty():
         if path_exists(spark, signal_dir):
@@ -406,7 +410,7 @@ def _refresh(
         kept = read_keyed(spark, signal_dir, SIGNAL).where(in_change_months).join(changed, "date", "left_anti")
         new_signal = kept.select(*SIGNAL_COLUMNS).unionByName(rescored)
         replace_partitions(new_signal.withColumn(part, month_key()), signal_dir, [part])
-    replace_partitions(new_stage.withColumn(part, month_key()), stage_dir, [part], reads_target=False)
+    replace_partitions(new_stage.withColumn(part, month_key()), stage_dir, [part])
     return read_keyed(spark, signal_dir, SIGNAL)
 
 

@@ -16,7 +16,7 @@ from quantpanel.functions.columns import safe_log1p
 from quantpanel.functions.stats import annual_return, daily_sharpe, information_ratio
 from quantpanel.operators import diagnostics, ic, quantiles, regression, risk
 from quantpanel.operators.point_in_time import point_in_time_signal as signal_as_known
-from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, sample_labels, sample_split
+from quantpanel.operators.samples import SAMPLE_CUTOFF, SAMPLES, drop_missing, sample_labels, sample_split
 from quantpanel.operators.signal import (
     cross_sectional_zscore,
     cross_window,
@@ -117,12 +117,12 @@ def date_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def signal_summary_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of the raw signal."""
-    return diagnostics.summary_stats(signal(spark, table_dir), "signal")
+    return diagnostics.summary_stats(materialize(signal(spark, table_dir).select("signal"), "signal_values"), "signal")
 
 
 def signal_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
     """Counts of the raw signal in 50 equal-width bins between its minimum and maximum."""
-    return diagnostics.histogram(signal(spark, table_dir), "signal", 50)
+    return diagnostics.histogram(materialize(signal(spark, table_dir).select("signal"), "signal_values"), "signal", 50)
 
 
 def approx_signal_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def ic_horizon_decay(spark: SparkSession, table_dir: str, max_horizon: int = 22)
         F.explode(
             F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(c).alias("ret")) for h, c in zip(horizons, cols)])
         ).alias("_h"),
-    ).select("date", "barrid", "alpha", "_h.horizon", "_h.ret")
+    ).select("date", "barrid", "alpha", "_h.horizon", "_h.ret").repartition("horizon", "date")
     daily = ic.daily_ic(long, "alpha", "ret", "rank", keys=("horizon", "date"))
     return ic.ic_summary(daily, ("horizon",)).select("horizon", "ic_mean", "icir", "n_dates")
 
@@ -483,20 +483,14 @@ def pooled_ols_alpha_model(
     The fitted coefficients are stored with the training date range under
     ``model_dir`` (a fresh folder in the work dir by default).
     """
-    sig = signal_with_forward(spark, table_dir)
-    rows = sig.join(clean_exposures(spark, table_dir), ["date", "barrid"], "left")
-    train = rows.where(F.col("date") <= F.lit(cutoff))
+    rows = signal_with_forward(spark, table_dir).join(clean_exposures(spark, table_dir), ["date", "barrid"], "left")
+    rows = materialize(drop_missing(rows.select("date", "barrid", "next_return", *POOLED_FEATURES), POOLED_FEATURES), "model_rows")
+    train = drop_missing(sample_split(rows, "in", cutoff), ["next_return"])
     coefs = regression.fit_pooled_ols(train, "next_return", POOLED_FEATURES)
-    complete = train.where(F.col("next_return").isNotNull())
-    for c in POOLED_FEATURES:
-        complete = complete.where(F.col(c).isNotNull())
-    span = complete.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    span = train.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
     table = regression.coefficient_table(spark, coefs, span["a"], span["b"])
     write_table(table, model_dir or fresh_dir(spark, "pooled_ols_coefficients"))
-    test = rows.where(F.col("date") > F.lit(cutoff))
-    for c in POOLED_FEATURES:
-        test = test.where(F.col(c).isNotNull())
-    return regression.predict_linear(test, coefs).select("date", "barrid", "predicted_return")
+    return regression.predict_linear(sample_split(rows, "out", cutoff), coefs).select("date", "barrid", "predicted_return")
 
 
 def point_in_time_signal(spark: SparkSession, table_dir: str) -> DataFrame:

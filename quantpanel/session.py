@@ -4,7 +4,8 @@ Settings given at launch (``spark-submit --conf``, the builder) win; the
 others are set on the session. Adaptive query execution
 coalesces small shuffle partitions, splits skewed join partitions and turns a
 join into a broadcast only when the measured side is small. UTC keeps dates
-derived from timestamps the same on every machine.
+derived from timestamps the same on every machine. Streaming state lies in
+RocksDB, outside the executors' heap.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -85,23 +85,54 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     return {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
 
 
+def _swap_in(spark: SparkSession, staged: str, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that the table ``staged`` holds."""
+    (
+        spark.read.parquet(staged).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    )
+
+
+def _note_swap(spark: SparkSession, path: str, staged: str | None) -> None:
+    """Note the staged table that is being swapped into ``path``, or that none is."""
+    spark.createDataFrame([(staged,)], "staged string").coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "_swap"))
+
+
+def finish_swap(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    """Complete a partition swap that was stopped half-way; whether there was one.
+
+    Call this before reading a table that :func:`replace_partitions` maintains.
+    """
+    if not path_exists(spark, os.path.join(path, "_swap", "_SUCCESS")):
+        return False
+    staged = spark.read.schema("staged string").parquet(os.path.join(path, "_swap")).first()["staged"]
+    if staged is None:
+        return False
+    _swap_in(spark, staged, path, partition_by)
+    _note_swap(spark, path, None)
+    return True
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], reads_target: bool = True
 ) -> None:
     """Replace only the partitions present in ``df``; others stay as they are.
 
     When ``df`` may read from ``path`` itself it is first stored in a fresh
-    staging folder, so the overwrite never reads the files it replaces.
+    staging folder, so the overwrite never reads the files it replaces. The swap
+    is noted beside the table until it is done: after a stop, :func:`finish_swap`
+    completes it from the staged copy.
     """
+    if not reads_target:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        return
+    spark = df.sparkSession
     scratch: list[str] = []
-    staged = materialize(df, "staging", scratch) if reads_target else df
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    remove_scratch(df.sparkSession, scratch)
+    materialize(df, "staging", scratch)
+    _note_swap(spark, path, scratch[0])
+    _swap_in(spark, scratch[0], path, partition_by)
+    _note_swap(spark, path, None)
+    remove_scratch(spark, scratch)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -129,6 +160,7 @@ def list_partition_values(spark: SparkSession, path: str, column: str) -> set[st
 
 
 __all__ = [
+    "finish_swap",
     "fresh_dir",
     "list_partition_values",
     "materialize",

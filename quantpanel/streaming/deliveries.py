@@ -232,7 +232,11 @@ def stream_returns(
         session = batch.sparkSession
         merge_latest(batch.withColumn("_batch", F.lit(batch_id)), weights_table, ("run_id", "date", "barrid"), "_batch")
         if path_exists(session, panel_table):
-            _store_returns(_returns_for(session, weights_table, panel_table, batch.select("run_id", "date").distinct()), returns_table)
+            returns = _returns_for(session, weights_table, panel_table, batch.select("run_id", "date").distinct())
+        else:
+            # Nothing is known of any asset yet; panel records will replace the days they touch.
+            returns = batch.where("weight is not null").select("run_id", "date", F.lit(0.0).alias("return")).distinct()
+        _store_returns(returns, returns_table)
 
     def on_panel(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
