@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,10 +80,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def store_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table under ``folder`` by its name, and read them all back."""
-    for name, table in tables.items():
-        write_table(table, os.path.join(folder, name))
-    return {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
+    """Write each table under ``folder`` by its name, several at a time, and read them all back."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda name: write_table(tables[name], os.path.join(folder, name)), tables))
+    return {name: spark.read.schema(table.schema).parquet(os.path.join(folder, name)) for name, table in tables.items()}
 
 
 def _swap_in(spark: SparkSession, staged: str, path: str, partition_by: Sequence[str]) -> None:
