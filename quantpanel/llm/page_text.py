@@ -3,13 +3,16 @@
 A page is cut into blocks of text at its block-level tags. The first pass decides
 blocks by where they stand (menus, footers, adverts, comments and the like), by
 the share of their text inside links, and by length and the density of stop
-words, which running prose is full of and labels are not. Short blocks often stay
-undecided; in the second pass they take the label of the nearest decided ones.
+words, which running prose is full of and labels are not. Few stop words count
+against a block only where much of it is links, as its language may be one whose words
+aren't listed. Short blocks often stay undecided; in the second pass they take the
+label of the nearest decided ones, and on a page without any sure text they are the text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from dataclasses import dataclass
 from html import unescape
 
@@ -51,7 +54,8 @@ BLOCKS = CONTAINERS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "head", "hr", "html", "legend", "li", "option", "p", "pre", "summary", "tbody", "td", "tfoot", "th", "thead", "tr",
 }
-WORD = re.compile(r"[^\W\d_]+")
+# Chinese and Japanese put no spaces between words; each of their characters counts as one.
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\d_]+")
 
 
 @dataclass
@@ -126,12 +130,22 @@ def decide(block: Block, marked: bool) -> bool | None:
     if marked:
         return block.article
     words = WORD.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if len(words) < 10 or block.heading:
         return None
-    if density >= 0.1:
-        return True
-    return None if len(words) < 40 else density >= 0.03
+    density = sum(w in STOP_WORDS for w in words) / len(words)
+    return True if density >= 0.1 or block.link_share <= 0.2 or len(words) >= 40 else None
+
+
+def nearest(page: list[Block], decided: list[int], i: int) -> int:
+    """The decided block that an undecided one sides with.
+
+    A heading belongs to what follows it; other blocks side with the nearest, ties with the text before.
+    """
+    place = bisect(decided, i)
+    behind, ahead = decided[max(place - 1, 0) : place], decided[place : place + 1]
+    if page[i].heading and ahead:
+        return ahead[0]
+    return min(behind + ahead, key=lambda j: abs(j - i))
 
 
 def main_text(html: str) -> str:
@@ -139,18 +153,13 @@ def main_text(html: str) -> str:
     page = blocks(html)
     marked = any(b.article and not b.around for b in page)
     first = [decide(b, marked) for b in page]
-    decided = [i for i, label in enumerate(first) if label is not None]
+    any_text = any(first)
+    # What surrounds an article says nothing about the blocks beside it.
+    decided = [i for i, label in enumerate(first) if label is not None and not page[i].around]
     labels = list(first)
     for i, label in enumerate(first):
-        if label is None and decided:
-            # A heading belongs to what follows it; other blocks side with the nearest, ties with the text before.
-            ahead = [j for j in decided if j > i][:1]
-            behind = [j for j in decided if j < i][-1:]
-            if page[i].heading and ahead:
-                nearest = ahead[0]
-            else:
-                nearest = min(behind + ahead, key=lambda j: abs(j - i))
-            labels[i] = first[nearest]
+        if label is None:
+            labels[i] = first[nearest(page, decided, i)] if any_text else True
     return "\n".join(b.text for b, label in zip(page, labels) if label)
 
 

@@ -67,7 +67,7 @@ ARTICLE = "This is the long first paragraph of the text, and it has many of the
 
 
 @pytest.mark.parametrize("page, text", [
-    ("", ""), ("plain", ""), ("<p>unclosed <b", ""),
+    ("", ""), ("plain", "plain"), ("<p>unclosed <b", "unclosed"),
     (f"<title>T</title><nav><a href=/>Home</a></nav><article><h1>Head&amp;line</h1><p>{ARTICLE}<br>\n Next<p>Short."
      "<div class='ad'>Buy this now</div></article><footer>&copy; me</footer>", f"Head&line\n{ARTICLE} Next\nShort."),
     (f"<div id=menu>{ARTICLE}</div><h1>Title</h1><p>{ARTICLE}</p><p>Yes.</p><p>{ARTICLE}</p><section class='comments'><p>{ARTICLE}"
@@ -77,6 +77,20 @@ def test_main_text_of_pages(page, text):
     assert main_text(page) == text
 
 
+# Made-up sentences without any of the listed stop words.
+RUSSIAN = "Вчера вечером жители города собрались возле реки, чтобы увидеть большой праздничный салют."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<nav><a href=/>Сайт</a></nav><h1>Салют</h1><p>{RUSSIAN}</p><p><a href=1>Ещё</a></p><p>{RUSSIAN * 6}</p>",
+     f"Салют\n{RUSSIAN}\n{RUSSIAN * 6}"),
+    (f"<nav>{ARTICLE}</nav><h2>Closed</h2><p>Back on Monday.</p><footer>Us</footer>", "Closed\nBack on Monday."),
+    (f"<p>{'昨天晚上市民聚集河边观看烟花' * 4}</p><p>Yes.</p><p><a href=1>one</a></p>", f"{'昨天晚上市民聚集河边观看烟花' * 4}\nYes."),
+])
+def test_text_without_known_words_or_long_blocks_is_kept(page, text):
+    assert main_text(page) == text
+
+
 def test_extraction_keeps_every_page(spark):
     pages = spark.createDataFrame(
         [(1, None, None, "x"), (1, None, None, "x"), (None, "u", f"<main><p>{ARTICLE}</main>", "y")],
