@@ -7,6 +7,8 @@ words, which running prose is full of and labels are not. Few stop words count
 against a block only where much of it is links, as its language may be one whose words
 aren't listed. Short blocks often stay undecided; in the second pass they take the
 label of the nearest decided ones, and on a page without any sure text they are the text.
+Where a page marks an article, the mark decides the article's short blocks. It rejects
+nothing, since teasers are often marked as articles beside a story that isn't.
 """
 
 from __future__ import annotations
@@ -120,15 +122,10 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def decide(block: Block, marked: bool) -> bool | None:
-    """First pass: whether a block belongs to the main text, or None if it is too short to tell.
-
-    ``marked`` says that the page marks its article; nothing outside it belongs.
-    """
+def decide(block: Block) -> bool | None:
+    """First pass: whether a block belongs to the main text, or None if it is too short to tell."""
     if block.around or block.link_share > 0.5:
         return False
-    if marked:
-        return block.article
     words = WORD.findall(block.text.lower())
     if len(words) < 10 or block.heading:
         return None
@@ -136,31 +133,34 @@ def decide(block: Block, marked: bool) -> bool | None:
     return True if density >= 0.1 or block.link_share <= 0.2 or len(words) >= 40 else None
 
 
-def nearest(page: list[Block], decided: list[int], i: int) -> int:
-    """The decided block that an undecided one sides with.
+def side_with(page: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Second pass: the labels of all blocks, the undecided ones by an article's mark or their neighbours.
 
-    A heading belongs to what follows it; other blocks side with the nearest, ties with the text before.
+    A heading belongs to what follows it; other blocks side with the nearest, ties
+    with the text before. What surrounds an article says nothing about the blocks
+    beside it, and an article only speaks for its own blocks and the heading before it.
     """
-    place = bisect(decided, i)
-    behind, ahead = decided[max(place - 1, 0) : place], decided[place : place + 1]
-    if page[i].heading and ahead:
-        return ahead[0]
-    return min(behind + ahead, key=lambda j: abs(j - i))
+    labels = [True if label is None and b.article else label for b, label in zip(page, labels)]
+    if not any(labels):
+        return [label is None for label in labels]
+    decided = [i for i, label in enumerate(labels) if label is not None and not page[i].around]
+    apart = [i for i in decided if not page[i].article]
+    settled = []
+    for i, label in enumerate(labels):
+        if label is None:
+            following = decided[bisect(decided, i) :][:1] if page[i].heading else []
+            place = bisect(apart, i)
+            near = following or apart[max(place - 1, 0) : place + 1]
+            label = bool(near) and labels[min(near, key=lambda j: abs(j - i))]
+        settled.append(bool(label))
+    return settled
 
 
 def main_text(html: str) -> str:
     """The main text of a page, its blocks joined by line breaks; empty if there is none."""
     page = blocks(html)
-    marked = any(b.article and not b.around for b in page)
-    first = [decide(b, marked) for b in page]
-    any_text = any(first)
-    # What surrounds an article says nothing about the blocks beside it.
-    decided = [i for i, label in enumerate(first) if label is not None and not page[i].around]
-    labels = list(first)
-    for i, label in enumerate(first):
-        if label is None:
-            labels[i] = first[nearest(page, decided, i)] if any_text else True
-    return "\n".join(b.text for b, label in zip(page, labels) if label)
+    labels = side_with(page, [decide(b) for b in page])
+    return "\n".join(b.text for b, belongs in zip(page, labels) if belongs)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -91,6 +91,14 @@ def test_text_without_known_words_or_long_blocks_is_kept(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("story", [ARTICLE, RUSSIAN])
+def test_a_story_beside_a_marked_teaser_is_kept(story):
+    page = (f"<nav><a href=/>Home</a></nav><div><h1>Title</h1><p>{story}</p><p>Yes.</p><p>{story}</p></div>"
+            "<article><a href=2>Another story</a></article><div><a href=3>More</a></div>")
+    assert main_text(page) == f"Title\n{story}\nYes.\n{story}"
+    assert main_text(f"<h1>Title</h1><article><p>{story}</p><p>Yes.</p></article><div>Late edition</div>") == f"Title\n{story}\nYes."
+
+
 def test_extraction_keeps_every_page(spark):
     pages = spark.createDataFrame(
         [(1, None, None, "x"), (1, None, None, "x"), (None, "u", f"<main><p>{ARTICLE}</main>", "y")],
