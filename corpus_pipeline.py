@@ -15,7 +15,7 @@ from quantpanel.llm.line_dedup import drop_repeated_lines
 from quantpanel.llm.near_dedup import near_duplicates
 from quantpanel.llm.packing import pack_documents
 from quantpanel.llm.quality import fit_quality, ratings, scorer
-from quantpanel.llm.tables import read_documents, tokenizer_file
+from quantpanel.llm.tables import packed, read_documents, tokenizer_file
 from quantpanel.sources.sinks import materialize
 
 
@@ -38,13 +38,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id.
+    """One row of each group of near-duplicates: that with the smallest id.
 
-    Rows without an id stay only where no row with an id is like them.
+    Rows without an id stay only where no row with an id is like them. Ids may
+    repeat, so rows are told apart by a number, stored so that it stays the same.
     """
-    groups = materialize(near_duplicates(docs), "groups")
-    removed = groups.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select("doc_id").distinct()
-    return docs.join(removed, docs["doc_id"].eqNullSafe(removed["doc_id"]), "left_anti")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    placed = materialize(packed(docs, place=place), "placed")
+    groups = materialize(near_duplicates(placed, key="place", text="row.text"), "groups")
+    removed = groups.where("doc_id.number <> component_id.number").select("doc_id.number")
+    return placed.join(removed, placed["place.number"] == removed["number"], "left_anti").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

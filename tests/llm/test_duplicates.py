@@ -8,6 +8,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each
 from quantpanel.llm import near_dedup
 from quantpanel.llm.components import connected_components
 from quantpanel.llm.fingerprints import edited_fingerprints, near_pairs
@@ -103,6 +104,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, odd_docs, no_docs, monkey
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark, no_docs):
+    # Made-up texts; ids are missing or repeat.
+    one, two, three, four = ("red fox over hill", "cold rain on stone", "many ships at sea", "old clocks tick slowly")
+    rows = [(1, one), (None, one), (None, two), (None, two), (2, three), (2, three), (5, one), (5, four), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (None, two), (2, three), (5, four), (None, "")], key=str)
+    assert keep_one_of_each(spark, no_docs, "").columns == no_docs.columns
+
+
 def test_components_of_long_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(300, 300), (None, 5)]
     got = dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect())
