@@ -69,7 +69,7 @@ def fit_ordinal(
     at = np.concatenate([at for at, _ in rows])
     value = np.concatenate([v for _, v in rows]).astype(np.float64)
     # Tokens of a few texts only would be learnt by heart.
-    common = np.bincount(at, minlength=size) >= least_texts
+    common = np.bincount(np.concatenate([np.unique(at) for at, _ in rows]), minlength=size) >= least_texts
     kept = np.flatnonzero(common)
     owner, value, at = owner[common[at]], value[common[at]], np.searchsorted(kept, at[common[at]])
     above = grades[:, None] > np.arange(top)[None, :]
@@ -110,7 +110,10 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, rated: DataFrame, max_rows: int = 6_000, size: int = 1 << 20) -> OrdinalModel | None:
-    """Fit the model on at most ``max_rows`` rated documents; None if fewer than two grades occur."""
+    """Fit the model on at most ``max_rows`` rated documents.
+
+    None if fewer than two grades occur, or if the texts are too few to give any token a weight.
+    """
 
     @F.pandas_udf("at array<int>, value array<float>")
     def hashed(texts: pd.Series) -> pd.DataFrame:
@@ -128,7 +131,8 @@ def fit_quality(docs: DataFrame, rated: DataFrame, max_rows: int = 6_000, size:
     grades = sample["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
         return None
-    return fit_ordinal(list(zip(sample["at"], sample["value"])), grades, size)
+    model = fit_ordinal(list(zip(sample["at"], sample["value"])), grades, size)
+    return model if model.weights.any() else None
 
 
 def score_quality(

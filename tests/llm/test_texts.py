@@ -126,6 +126,8 @@ def test_quality_tells_held_out_documents_apart(spark, odd_docs, no_docs):
     assert ((scored["doc_id"] % 3 == 0) == scored["selected"]).mean() > 0.97
     assert scored["expected_grade"].between(0, 2).all()
     assert fit_quality(docs, rated.where("grade = 2")) is None
+    few = score_quality(docs, rated.where("doc_id < 15"))
+    assert few.where("selected and tail_probability is null").count() == docs.count()
     assert score_quality(odd_docs, rated.where("grade > 9")).where("selected").count() == odd_docs.count()
     assert score_quality(no_docs, rated).count() == 0
 
