@@ -16,6 +16,7 @@ from quantpanel.llm.quality import ratings, score_quality
 from quantpanel.llm.sharding import shard_rows
 from quantpanel.llm.tables import read_documents, tokenizer_file
 from quantpanel.llm.token_counts import count_tokens
+from quantpanel.llm.top_scores import highest_scores
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +79,13 @@ def line_dedup_digests(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def embedding_top_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, exact on components in steps of 1/256."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return highest_scores(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
 __all__ = [
     "document_fingerprints", "document_quality", "document_shards", "duplicate_groups", "embedding_neighbours",
-    "encoding_digests", "line_dedup_digests", "packed_sequences", "page_texts", "token_counts",
+    "embedding_top_scores", "encoding_digests", "line_dedup_digests", "packed_sequences", "page_texts", "token_counts",
 ]
