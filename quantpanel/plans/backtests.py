@@ -22,6 +22,7 @@ from quantpanel.operators.mvo import (
     mvo_weights,
     with_cross_section_sums,
 )
+from quantpanel.operators.signal import SIGNAL_SKIP, SIGNAL_WINDOW
 from quantpanel.plans.common import forward_panel, signal, signal_with_forward
 from quantpanel.sources.panel import require_rows
 from quantpanel.sources.schemas import RUN_YEAR_WEIGHTS, WEIGHTS, with_year
@@ -205,15 +206,26 @@ def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: st
     return parsed
 
 
-def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str, slices: int = 16) -> DataFrame:
-    """Weights of every valid run of ``signal_name`` over its own date window.
+def valid_runs(configs: DataFrame, signal_name: str | None = None) -> DataFrame:
+    """The valid runs of ``signal_name``, in lower case as in ``configs``.
+
+    Without a name these are the runs of the signal with the default look-back window
+    and skip, which end its name.
+    """
+    ending = f"_{SIGNAL_WINDOW}_{SIGNAL_SKIP}"
+    wanted = F.col("signal_name").endswith(ending) if signal_name is None else F.col("signal_name") == signal_name
+    return configs.where(F.col("valid") & wanted)
+
+
+def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: str | None = None, slices: int = 16) -> DataFrame:
+    """Weights of every run that :func:`valid_runs` selects over its own date window.
 
     The sums of each date are the same for all runs, so they are computed once on
     the signal; a run's weights are then arithmetic on the joined row. Each run
     has one row per calendar day of its window, and a date's assets are dealt over
     ``slices`` keys, so that many runs on one date don't meet in one task.
     """
-    runs = configs.where(F.col("valid") & (F.col("signal_name") == signal_name)).select(
+    runs = valid_runs(configs, signal_name).select(
         "run_id",
         F.col("gamma").cast("double").alias("_gamma"),
         F.array_contains("constraints", ZERO_INVESTMENT).alias("_zi"),
@@ -226,16 +238,15 @@ def configured_weights(signal_df: DataFrame, configs: DataFrame, signal_name: st
 
 
 def run_configured_backtests(
-    spark: SparkSession, table_dir: str, out_dir: str | None = None, *, signal_name: str
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, *, signal_name: str | None = None
 ) -> DataFrame:
-    """Run every valid submitted backtest of ``signal_name`` (as in the run settings, in lower
-    case) and store weights per run and year.
+    """Run every valid submitted backtest of the signal (see :func:`valid_runs`) and store weights per run and year.
 
     A stopped run resumes at its first missing year. Changed settings or new panel
     records replace the stored years.
     """
     configs = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs")))
-    runs = configs.where(F.col("valid") & (F.col("signal_name") == signal_name))
+    runs = valid_runs(configs, signal_name)
     stored = materialize(signal(spark, table_dir), "backtest_signal")
     target = out_dir or fresh_dir(spark, "configured_backtests")
     settings = runs.select("run_id", "gamma", "constraints", "start_date", "end_date")
@@ -265,5 +276,6 @@ __all__ = [
     "run_backtest",
     "run_configured_backtests",
     "run_mvo_backtest",
+    "valid_runs",
     "write_year_outputs",
 ]
