@@ -5,8 +5,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quantpanel.operators import diagnostics, ic, mvo, performance, quantiles, regression
+from quantpanel.operators.asof import asof_join
 from quantpanel.operators.signal import cross_sectional_zscore, lagged_price_filter, trailing_sum
 
 D0 = dt.date(2020, 1, 1)
@@ -225,6 +227,47 @@ def test_next_factor_date_is_strictly_after(spark):
     assert got[day(0)] == day(1) and got[day(1)] == day(3) and got[day(5)] is None
 
 
+@pytest.mark.parametrize("unit", [1e-6, 1.0, 1e7])
+def test_a_regressor_in_another_unit_keeps_its_t_statistic(spark, unit):
+    rng = np.random.default_rng(12)
+    x = rng.normal(3, 1, size=(60, 2))
+    y = x @ [0.3, -0.1] + rng.normal(size=60)
+    rows = [("g", day(i), float(y[i]), float(x[i, 0]), float(x[i, 1] * unit), float(x[i, 0] * 2 - 1)) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, date date, y double, x1 double, x2 double, same double")
+    a = np.column_stack([np.ones(60), x])
+    coef = np.linalg.lstsq(a, y, rcond=None)[0]
+    resid = y - a @ coef
+    inverse = np.linalg.inv(a.T @ a)
+    plain = np.sqrt(resid @ resid / 57 * np.diag(inverse))
+    scores = a * resid[:, None]
+    middle = scores.T @ scores + sum((1 - k / 4) * (scores[k:].T @ scores[:-k] + scores[:-k].T @ scores[k:]) for k in (1, 2, 3))
+    robust = np.sqrt(np.diag(inverse @ middle @ inverse))
+    fits = {"plain": regression.ols_by_group(df, "y", ["x1", "x2"], ["g"]), "robust": regression.newey_west_by_group(df, "y", ["x1", "x2"], ["g"], 3)}
+    for name, error in (("plain", plain), ("robust", robust)):
+        got = {r.term: r.t_stat for r in fits[name].collect()}
+        assert np.allclose([got[t] for t in ("intercept", "x1", "x2")], coef / error, rtol=1e-8)
+    for fit in (regression.ols_by_group, regression.newey_west_by_group):
+        assert fit(df, "y", ["x1", "same"], ["g"]).where("coefficient is not null").count() == 0
+        assert fit(df.withColumn("x2", F.lit(0.1)), "y", ["x1", "x2"], ["g"]).where("coefficient is not null").count() == 0
+
+
+@pytest.mark.parametrize("direction", ["next", "last"])
+@pytest.mark.parametrize("strict", [True, False])
+def test_asof_join_finds_the_nearest_row(spark, direction, strict):
+    known = [3, 4, 9, 15]
+    rows = spark.createDataFrame([(day(i), i) for i in known], "date date, value long")
+    series = spark.createDataFrame([(day(i), i) for i in range(-5, 40)] + [(None, -9)], "date date, at long")
+    got = {r["at"]: r.value for r in asof_join(series, rows, direction, strict).collect()}
+    assert len(got) == 46 and got.pop(-9) is None
+    for at, value in got.items():
+        if direction == "next":
+            want = min((k for k in known if k > at or (k == at and not strict)), default=None)
+        else:
+            want = max((k for k in known if k < at or (k == at and not strict)), default=None)
+        assert value == want
+    assert asof_join(series, rows.limit(0), direction, strict).where("value is null").count() == 46
+
+
 def test_total_return_wipeout(spark):
     df = spark.createDataFrame([(1, day(0), 0.1), (1, day(1), -1.0), (1, day(2), 0.1)], "run_id long, date date, return double")
     r = performance.returns_summary(df).first()

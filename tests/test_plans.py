@@ -73,3 +73,8 @@ def test_no_cartesian_or_python_rows(spark, job):
 def test_weight_copies_collapse_before_the_first_shuffle(spark):
     for job in (portfolios.daily_turnover, portfolios.portfolio_daily_returns):
         assert copies_collapse_before_the_first_shuffle(simple_plan(spark, job(spark, data_dir(SF))))
+
+
+def test_factors_pair_without_a_second_pass_over_the_weights(spark):
+    for job in (portfolios.rolling_factor_betas, portfolios.factor_regression):
+        assert plan_of(spark, job(spark, data_dir(SF))).count("struct<run_id:bigint,date:date,barrid:string,weight:double>") == 1
