@@ -25,6 +25,11 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col_(c), F.lit(None).cast("double"))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without white space at its ends, line breaks and tabs included."""
+    return F.btrim(col_(c), F.lit(" \t\n\r\f\v"))
+
+
 def safe_log1p(c: str | Column) -> Column:
     """``ln(1 + r)``, NULL when ``r`` is NULL or at or below -1."""
     r = col_(c)

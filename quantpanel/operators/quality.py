@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quantpanel.functions.columns import utc_day
+from quantpanel.functions.columns import trimmed, utc_day
 from quantpanel.sources.panel import latest_records
 from quantpanel.sources.schemas import ASSET_DAYS
 
@@ -77,7 +77,7 @@ def lateness_profile(raw: DataFrame) -> DataFrame:
 
 
 def normalized_ticker(c: str = "ticker"):
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(trimmed(c))
 
 
 BAD_PRICE = "bad_price"

@@ -1,9 +1,9 @@
-"""Panel ingestion, keyed upserts and incremental signal refresh.
+"""Panel ingestion and keyed upserts.
 
-Stored tables are partitioned by year of ``date``. An upsert rewrites only the
-years its records touch: it combines those years' stored rows with the new
+Keyed tables are partitioned by month of ``date``. An upsert rewrites only the
+months its records touch: it combines those months' stored rows with the new
 records, keeps the latest record per key, stages the result in the work dir and
-swaps the years in with Spark's dynamic partition overwrite. Keeping the latest
+swaps the months in with Spark's dynamic partition overwrite. Keeping the latest
 ``loaded_at`` per key is idempotent and order-free, so replaying a batch, or
 merging many batches at once, gives the same table.
 """
@@ -13,42 +13,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from quantpanel.functions.columns import utc_day
 from quantpanel.operators import quality
-from quantpanel.functions.columns import nan_to_null
-from quantpanel.operators.signal import (
-    SIGNAL_SKIP,
-    SIGNAL_WINDOW,
-    STATE_COLUMNS,
-    cross_sectional_zscore,
-    in_steps,
-    scale_alpha,
-    screened_decimals,
-    skip_month_stage,
-    trailing_from_state,
-)
 from quantpanel.operators.risk import factor_covariance_estimate as estimate_factor_covariance
 from quantpanel.plans.common import panel, raw_panel
-from quantpanel.sources.panel import (
-    DOUBLE_COLUMNS,
-    latest_records,
-    load_assets,
-    require_columns,
-    require_rows,
-)
-from quantpanel.sources.schemas import (
-    ASSET_DAYS,
-    PANEL_COLUMNS,
-    SIGNAL,
-    SIGNAL_COLUMNS,
-    SIGNAL_STAGE,
-    SIGNAL_STAGE_STATE,
-    with_partition,
-)
+from quantpanel.sources.panel import require_columns, require_rows
+from quantpanel.sources.schemas import ASSET_DAYS, with_partition
 from quantpanel.sources.sinks import (
     finish_swap,
     fresh_dir,
@@ -261,177 +235,6 @@ def upsert_asset_deliveries(spark: SparkSession, table_dir: str, target_dir: str
     return upsert_deliveries(spark, raw_panel(spark, table_dir), target_dir or fresh_dir(spark, "panel_table"))
 
 
-# Incremental signal refresh ---------------------------------------------------------
-
-
-def _finish(stage: DataFrame) -> DataFrame:
-    scored = scale_alpha(cross_sectional_zscore(stage, "signal", "score"))
-    return scored.where(F.col("alpha").isNotNull()).select(*SIGNAL_COLUMNS)
-
-
-STAGE_COLUMNS = [f.name for f in SIGNAL_STAGE_STATE.fields]
-TAIL_ROWS = SIGNAL_WINDOW + SIGNAL_SKIP
-
-
-def _continue_stage(panel: DataFrame, old_stage: DataFrame, first: DataFrame) -> DataFrame:
-    """Stage rows of the affected assets from their first changed date on.
-
-    ``first`` holds each affected asset's earliest new record date. Rows before
-    it are unchanged, so the price screen restarts from the asset's last
-    universe row before that date and the running sums continue from the
-    asset's last ``TAIL_ROWS`` stored stage rows, adding in the same order a
-    full rebuild does: the values are the same to the last bit.
-    """
-    universe = load_assets(panel.join(first, "barrid"), columns=PANEL_COLUMNS + ["_first"])
-    seed = universe.where(F.col("date") < F.col("_first")).groupBy("barrid").agg(F.max("date").alias("_seed"))
-    recent = universe.join(seed, "barrid", "left").where(
-        F.col("date") >= F.coalesce(F.col("_seed"), F.col("_first"))
-    )
-    fresh = screened_decimals(recent.drop("_seed")).where(F.col("date") >= F.col("_first"))
-
-    newest_first = Window.partitionBy("barrid").orderBy(F.col("date").desc())
-    tail = (
-        old_stage.join(first, "barrid")
-        .where(F.col("date") < F.col("_first"))
-        .withColumn("_k", F.row_number().over(newest_first))
-        .where(F.col("_k") <= TAIL_ROWS)
-        .drop("_k")
-    )
-    last = tail.groupBy("barrid").agg(
-        F.max_by(F.struct("date", *STATE_COLUMNS), "row_index").alias("_last")
-    ).select("barrid", "_last.*")
-    seeds = last.select(
-        "barrid",
-        "date",
-        F.col("cum_value").alias("_steps"),
-        F.lit(True).alias("_is_seed"),
-    )
-    rows = fresh.select("barrid", "date", in_steps("log_return").alias("_steps"), F.lit(False).alias("_is_seed")).unionByName(seeds)
-    order = Window.partitionBy("barrid").orderBy("date")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    new_rows = F.col("_is_seed") == F.lit(False)
-    state = (
-        rows.join(last.select("barrid", F.col("row_index").alias("_rn0"), F.col("cum_count").alias("_c0")), "barrid", "left")
-        .withColumns(
-            {
-                "cum_value": F.coalesce(F.sum("_steps").over(running), F.lit(0)),
-                "cum_count": F.count(F.when(new_rows, F.col("_steps"))).over(running)
-                + F.coalesce(F.col("_c0"), F.lit(0)),
-                "row_index": (F.sum(F.when(new_rows, 1).otherwise(0)).over(running)
-                + F.coalesce(F.col("_rn0"), F.lit(0))).cast("int"),
-            }
-        )
-        .where(new_rows)
-        .select("barrid", "date", *STATE_COLUMNS)
-    )
-    continued = fresh.drop("log_return").join(state, ["barrid", "date"])
-    combined = tail.select(*continued.columns, "signal").drop("signal").unionByName(continued)
-    out = trailing_from_state(combined, SIGNAL_WINDOW, SIGNAL_SKIP, out="signal")
-    return out.where(F.col("date") >= F.col("_first")).select(*STAGE_COLUMNS)
-
-
-def refresh_signal(spark: SparkSession, new_records: DataFrame, store_dir: str) -> DataFrame:
-    """Bring the stored trailing-return signal up to date with ``new_records``.
-
-    The store keeps the latest panel records, the screened stage (with each
-    asset's running sums) and the signal, each partitioned by month. New
-    records change their assets' series only from their earliest date on, so
-    only those rows are recomputed, continuing from the stored running sums;
-    the dates whose rows changed are then re-standardised across all assets.
-    Only months holding changed rows are rewritten.
-    """
-    panel_dir = os.path.join(store_dir, "panel")
-    stage_dir = os.path.join(store_dir, "stage")
-    signal_dir = os.path.join(store_dir, "signal")
-    scratch: list[str] = []
-    try:
-        return _refresh(spark, new_records, panel_dir, stage_dir, signal_dir, scratch)
-    finally:
-        remove_scratch(spark, scratch)
-
-
-def _refresh(
-    spark: SparkSession, new_records: DataFrame, panel_dir: str, stage_dir: str, signal_dir: str, scratch: list[str]
-) -> DataFrame:
-    part = STORE_PARTITION
-    for table in (stage_dir, signal_dir):
-        finish_swap(spark, table, [part])
-    batch = materialize(new_records.select(*RECORD_COLUMNS), "signal_batch", scratch)
-    if batch.isEmpty():
-        if path_exists(spark, signal_dir):
-            return read_keyed(spark, signal_dir, SIGNAL)
-        return spark.createDataFrame([], SIGNAL)
-    # The signal is written last, so an unfinished first build starts over.
-    first_build = not path_exists(spark, os.path.join(signal_dir, "_SUCCESS"))
-    merge_latest(batch, panel_dir)
-    panel = latest_records(read_keyed(spark, panel_dir, ASSET_DAYS), columns=PANEL_COLUMNS + ["in_universe"]) if first_build else None
-    if first_build:
-        stage = materialize(skip_month_stage(load_assets(panel)), "signal_stage", scratch)
-        write_table(stage.withColumn(part, month_key()), stage_dir, [part])
-        write_table(_finish(stage).withColumn(part, month_key()), signal_dir, [part])
-        return read_keyed(spark, signal_dir, SIGNAL)
-
-    stored_panel = read_keyed(spark, panel_dir, ASSET_DAYS)
-    clean_panel = stored_panel.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS})
-    first = materialize(batch.groupBy("barrid").agg(F.min("date").alias("_first")), "refresh_assets", scratch)
-    old_stage = read_keyed(spark, stage_dir, SIGNAL_STAGE_STATE)
-    fresh = materialize(_continue_stage(clean_panel, old_stage, first), "stage_fresh", scratch)
-    affected_old = old_stage.join(first, "barrid").where(F.col("date") >= F.col("_first")).drop("_first")
-    cols = [f.name for f in SIGNAL_STAGE.fields if f.name not in ("date", "barrid")]
-    same = None
-    for c in cols:
-        eq = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-        same = eq if same is None else same & eq
-    changed = materialize(
-        affected_old.alias("o")
-        .join(fresh.alias("n"), ["date", "barrid"], "full")
-        .where(~F.coalesce(same, F.lit(False)))
-        .select("date")
-        .distinct(),
-        "changed_dates",
-        scratch,
-    )
-    touched = fresh.select("date").unionByName(affected_old.select("date"))
-    months = sorted(r["m"] for r in touched.select(month_key().alias("m")).distinct().collect())
-    if not months:
-        return read_keyed(spark, signal_dir, SIGNAL)
-    in_months = month_key().isin(months)
-    replaced = (
-        old_stage.where(in_months)
-        .join(first, "barrid", "left")
-        .where(F.col("_first").isNull() | (F.col("date") < F.col("_first")))
-        .drop("_first")
-    )
-    new_stage = materialize(replaced.unionByName(fresh.where(in_months)), "stage_months", scratch)
-    if not changed.isEmpty():
-        change_months = sorted(r["m"] for r in changed.select(month_key().alias("m")).distinct().collect())
-        in_change_months = month_key().isin(change_months)
-        rescored = _finish(new_stage.join(changed, "date", "left_semi"))
-        kept = read_keyed(spark, signal_dir, SIGNAL).where(in_change_months).join(changed, "date", "left_anti")
-        new_signal = kept.select(*SIGNAL_COLUMNS).unionByName(rescored)
-        replace_partitions(new_signal.withColumn(part, month_key()), signal_dir, [part])
-    replace_partitions(new_stage.withColumn(part, month_key()), stage_dir, [part])
-    return read_keyed(spark, signal_dir, SIGNAL)
-
-
-def refresh_signal_incremental(spark: SparkSession, deliveries: DataFrame, store_dir: str) -> DataFrame:
-    """Refresh from every delivery after the store's high-water mark of ``loaded_at``.
-
-    The mark is stored only after the signal is written, so a stopped refresh
-    reruns from the previous mark; the rerun is idempotent.
-    """
-    state = os.path.join(store_dir, "state")
-    _, mark = read_mark(spark, state)
-    new = deliveries
-    if mark is not None:
-        new = deliveries.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
-    top = new.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()["m"]
-    result = refresh_signal(spark, new, store_dir)
-    if top is not None:
-        write_mark(spark, state, None, top)
-    return result
-
-
 __all__ = [
     "check_panel_integrity",
     "daily_universe_stats",
@@ -441,8 +244,6 @@ __all__ = [
     "ingest_run_weights",
     "merge_latest",
     "read_mark",
-    "refresh_signal",
-    "refresh_signal_incremental",
     "ticker_change_log",
     "universe_membership_changes",
     "upsert_asset_deliveries",

@@ -97,8 +97,8 @@ SIGNAL_COLUMNS = PANEL_COLUMNS + ["signal", "score", "alpha"]
 
 CONSTRAINT_LIST = ArrayType(StringType())
 
-# Raw-signal stage and signal tables as stored (dates, ids, decimals).
-SIGNAL_STAGE = StructType(
+# The signal table as stored (dates, ids, decimals).
+SIGNAL = StructType(
     [
         StructField("date", DateType()),
         StructField("barrid", StringType()),
@@ -108,20 +108,21 @@ SIGNAL_STAGE = StructType(
         StructField("specific_risk", DoubleType()),
         StructField("predicted_beta", DoubleType()),
         StructField("signal", DoubleType()),
+        StructField("score", DoubleType()),
+        StructField("alpha", DoubleType()),
     ]
 )
 
-SIGNAL = StructType(
-    SIGNAL_STAGE.fields + [StructField("score", DoubleType()), StructField("alpha", DoubleType())]
-)
-
-
-SIGNAL_STAGE_STATE = StructType(
-    SIGNAL_STAGE.fields
+# Records with what their asset's signal has added up by then, as each update of a live signal leaves them.
+SIGNAL_UPDATE = StructType(
+    ASSET_DAYS.fields
     + [
+        StructField("screened", BooleanType()),
         StructField("row_index", IntegerType()),
         StructField("cum_value", LongType()),
         StructField("cum_count", LongType()),
+        StructField("signal", DoubleType()),
+        StructField("fresh", BooleanType()),
     ]
 )
 
@@ -151,8 +152,7 @@ __all__ = [
     "RUN_WEIGHTS",
     "RUN_YEAR_WEIGHTS",
     "SIGNAL",
-    "SIGNAL_STAGE",
-    "SIGNAL_STAGE_STATE",
+    "SIGNAL_UPDATE",
     "SIGNAL_COLUMNS",
     "WEIGHTS",
     "with_partition",

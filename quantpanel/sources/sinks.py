@@ -59,7 +59,7 @@ def materialize(df: DataFrame, name: str, scratch: list[str] | None = None) -> D
     df.write.mode("overwrite").parquet(path)
     if scratch is not None:
         scratch.append(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def remove_scratch(spark: SparkSession, scratch: list[str]) -> None:

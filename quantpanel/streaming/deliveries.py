@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql import functions as F
 
+from quantpanel.functions.columns import utc_day
 from quantpanel.operators.quality import lag_days
 from quantpanel.plans.ingest import (
     RECORD_COLUMNS,
@@ -26,10 +27,10 @@ from quantpanel.plans.ingest import (
     merge_latest,
     month_key,
     read_keyed,
-    refresh_signal,
 )
-from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, SIGNAL, SIGNAL_COLUMNS, with_partition
-from quantpanel.sources.sinks import fresh_dir, path_exists
+from quantpanel.plans.live_signal import read_live_signal, refresh_signal
+from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, with_partition
+from quantpanel.sources.sinks import fresh_dir, path_exists, write_table
 from quantpanel.sources.tables import path_of
 
 
@@ -102,17 +103,71 @@ def stream_signal(spark: SparkSession, source: str, store_dir: str, max_files: i
     """Keep the trailing-return signal current as deliveries stream in.
 
     Each micro-batch refreshes the stored signal for the assets and dates its
-    records affect (see :func:`quantpanel.plans.ingest.refresh_signal`).
+    records affect (see :func:`quantpanel.plans.live_signal.refresh_signal`).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_signal(batch.sparkSession, batch, store_dir)
 
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
-    signal_dir = os.path.join(store_dir, "signal")
-    if not path_exists(spark, signal_dir):
-        return spark.createDataFrame([], SIGNAL)
-    return read_keyed(spark, signal_dir, SIGNAL).select(*SIGNAL_COLUMNS)
+    return read_live_signal(spark, store_dir)
+
+
+BATCH_REPORT = (
+    "batch_start date, records long, signal_rows long, signal_dates long, mean_abs_signal double, mean_abs_alpha double, micro_batch long"
+)
+
+
+def stream_signal_by_period(
+    spark: SparkSession, source: str, store_dir: str, period: str = "quarter", max_files: int | None = None
+) -> DataFrame:
+    """Keep the signal current one ``period`` of delivery after the other, and report its state after each.
+
+    Whatever comes in together is taken in by UTC day of ``loaded_at``: all records of one period (``quarter``,
+    ``month``, ``week``), then those of the next. After each, a row with the number of its records and the size and
+    mean absolute values of the signal table is stored beside the table. After a stop, periods that have their row are
+    not taken in again. A period whose records come in several micro-batches has the sum of their
+    records and the state after the last.
+    """
+    reports = os.path.join(store_dir, "reports")
+    start_of = F.trunc(utc_day("loaded_at"), period)
+    next_start = {"quarter": "3 months", "month": "1 month", "week": "7 days"}[period]
+
+    def handle(batch: DataFrame, micro_batch: int) -> None:
+        session = batch.sparkSession
+        done = set()
+        if path_exists(session, reports):
+            stored = session.read.schema(BATCH_REPORT).parquet(os.path.join(reports, "*"))
+            done = {r["batch_start"] for r in stored.where(F.col("micro_batch") == micro_batch).collect()}
+        periods = batch.groupBy(start_of.alias("start")).agg(F.count("*").alias("records")).select(
+            "start", "records", F.unix_date("start").alias("first"), F.expr(f"unix_date(date(start + interval {next_start}))").alias("last")
+        )
+        for row in sorted(periods.collect()):
+            if row["start"] in done:
+                continue
+            # A range of the column itself reaches the scan, which so reads only this period.
+            first, last = (F.timestamp_micros(F.lit(row[c] * 86_400_000_000)) for c in ("first", "last"))
+            signal = refresh_signal(session, batch.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < last)), store_dir)
+            state = signal.agg(
+                F.lit(row["start"]).alias("batch_start"),
+                F.lit(row["records"]).alias("records"),
+                F.count("*").alias("signal_rows"),
+                F.count_distinct("date").alias("signal_dates"),
+                F.avg(F.abs("signal")).alias("mean_abs_signal"),
+                F.avg(F.abs("alpha")).alias("mean_abs_alpha"),
+                F.lit(micro_batch).cast("long").alias("micro_batch"),
+            )
+            write_table(state, os.path.join(reports, f"{micro_batch}-{row['start']}"))
+
+    run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
+    if not path_exists(spark, reports):
+        return spark.createDataFrame([], BATCH_REPORT).drop("micro_batch")
+    figures = ["signal_rows", "signal_dates", "mean_abs_signal", "mean_abs_alpha"]
+    return (
+        spark.read.schema(BATCH_REPORT).parquet(os.path.join(reports, "*")).groupBy("batch_start")
+        .agg(F.sum("records").alias("records"), F.max_by(F.struct(*figures), "micro_batch").alias("state"))
+        .select("batch_start", "records", "state.*")
+    )
 
 
 COUNTS = StructType(
@@ -285,6 +340,11 @@ def stream_daily_signal(spark: SparkSession, table_dir: str, store_dir: str | No
     return stream_signal(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_signal"))
 
 
+def stream_daily_signal_late_batches(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The live signal's size and mean absolute values after each calendar quarter of deliveries in ``table_dir``."""
+    return stream_signal_by_period(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "signal_by_quarter"))
+
+
 def stream_delivery_counts(spark: SparkSession, table_dir: str, store_dir: str | None = None) -> DataFrame:
     """Per-date delivery counts kept current from the delivery stream in ``table_dir``."""
     return stream_counts(spark, path_of(table_dir, "asset_days"), store_dir or fresh_dir(spark, "stream_counts"))
@@ -309,9 +369,11 @@ __all__ = [
     "stream_asset_panel",
     "stream_counts",
     "stream_daily_signal",
+    "stream_daily_signal_late_batches",
     "stream_delivery_counts",
     "stream_panel",
     "stream_portfolio_returns",
     "stream_returns",
     "stream_signal",
+    "stream_signal_by_period",
 ]

@@ -12,7 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from quantpanel.plans import ingest, research
+from quantpanel.operators.signal import trailing_return_signal
+from quantpanel.plans import ingest, live_signal, research
+from quantpanel.sources.panel import latest_records, load_assets
 from quantpanel.sources.schemas import ASSET_DAYS
 from quantpanel.streaming import deliveries
 
@@ -90,9 +92,9 @@ def test_refresh_twice_changes_nothing(spark):
     store = tempfile.mkdtemp(prefix="refresh-")
     last = raw.agg(F.max("loaded_at")).first()[0]
     early = raw.where(F.col("loaded_at") <= F.lit(last - dt.timedelta(days=120)))
-    ingest.refresh_signal_incremental(spark, early, store)
-    first = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
-    again = as_sorted(ingest.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
+    live_signal.refresh_signal_incremental(spark, early, store)
+    first = as_sorted(live_signal.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
+    again = as_sorted(live_signal.refresh_signal_incremental(spark, raw, store), ["date", "barrid"])
     want = as_sorted(research.create_trailing_return_signal(spark, folder), ["date", "barrid"])
     assert_same_signal(first, want)
     pd.testing.assert_frame_equal(again, first)
@@ -161,3 +163,39 @@ def test_returns_stream_in_many_batches_equals_batch(spark, pieces):
     want = as_sorted(portfolios.portfolio_daily_returns(spark, folder), ["run_id", "date"])
     assert len(got) == len(want)
     assert np.allclose(got["return"], want["return"], rtol=1e-12, atol=1e-15)
+
+
+def test_signal_by_quarter_equals_full_builds_also_after_a_stop(spark, monkeypatch):
+    quarter = F.trunc("loaded_at", "quarter")
+    raw = spark.read.schema(ASSET_DAYS).parquet(os.path.join(data_dir("sf0.01"), "asset_days.parquet"))
+    starts = sorted(r[0] for r in raw.select(quarter).distinct().collect())
+    # Made up for the test: a correction that comes long after its date, of an asset that has a signal by then.
+    asset = raw.groupBy("barrid").count().orderBy(F.desc("count"), "barrid").first()["barrid"]
+    late = raw.where((F.col("barrid") == asset) & (quarter == starts[0])).orderBy("date").limit(1)
+    late = late.withColumns({"loaded_at": F.lit(dt.datetime.combine(starts[5], dt.time(12))), "return": F.lit(-50.0)})
+    records = raw.where(quarter <= F.lit(starts[6])).unionByName(late)
+    source, store = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="quarters-")
+    records.coalesce(1).write.mode("overwrite").parquet(source)
+
+    taken = []
+
+    def stop_in_the_fifth_quarter(session, batch, folder):
+        taken.append(1)
+        if len(taken) == 5:
+            raise RuntimeError("stopped")
+        return live_signal.refresh_signal(session, batch, folder)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "refresh_signal", stop_in_the_fifth_quarter)
+        with pytest.raises(Exception, match="stopped"):
+            deliveries.stream_signal_by_period(spark, source, store)
+    got = {r["batch_start"]: r for r in deliveries.stream_signal_by_period(spark, source, store).collect()}
+    assert sorted(got) == starts[:7]
+    for start in starts[3:7]:
+        signal = trailing_return_signal(load_assets(latest_records(records.where(quarter <= F.lit(start))))).toPandas()
+        row = got[start]
+        assert row["records"] == records.where(quarter == F.lit(start)).count()
+        assert (row["signal_rows"], row["signal_dates"]) == (len(signal), signal["date"].nunique())
+        for figure, column in (("mean_abs_signal", "signal"), ("mean_abs_alpha", "alpha")):
+            assert row[figure] is None if signal.empty else np.isclose(row[figure], signal[column].abs().mean(), rtol=1e-9)
+    assert got[starts[6]]["signal_rows"] > 0
