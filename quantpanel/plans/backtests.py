@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantpanel.functions.stats import series_metrics
+from quantpanel.functions.stats import annual_return, annual_sharpe, annual_vol, series_metrics
 from quantpanel.operators import performance as perf
 from quantpanel.operators.configs import parse_backtest_configs as parse_configs
+from quantpanel.operators.constrained import cost_aware_weights, long_only_weights, traded_value
 from quantpanel.operators.mvo import (
     DEFAULT_GAMMA,
     ZERO_BETA,
     ZERO_INVESTMENT,
     diagonal_weight,
+    eligible_assets,
     factor_risk_mvo,
     mvo_weights,
     with_cross_section_sums,
@@ -42,6 +44,7 @@ from quantpanel.sources.tables import (
 )
 
 BOTH = [ZERO_BETA, ZERO_INVESTMENT]
+ELIGIBLE_COLUMNS = ["date", "barrid", "alpha", "predicted_beta", "specific_risk"]
 
 
 def mvo_unconstrained_weights(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -198,6 +201,72 @@ def run_mvo_backtest(spark: SparkSession, table_dir: str, out_dir: str | None =
     return run_backtest(signal(spark, table_dir), out_dir or fresh_dir(spark, "mvo_backtest"))
 
 
+def last_weights(weights: DataFrame) -> DataFrame:
+    """The rows of the last date."""
+    return weights.where(F.col("date") == F.lit(weights.agg(F.max("date")).first()[0]))
+
+
+NOTHING_HELD = "cost double, date date, barrid string, weight double"
+
+
+def run_cost_aware_backtest(
+    spark: SparkSession, table_dir: str, out_dir: str | None = None, gamma: float = DEFAULT_GAMMA, cost: float = 0.001
+) -> DataFrame:
+    """Dollar- and beta-neutral weights that trade only where the gain outweighs ``cost`` per unit traded.
+
+    Written one output per year under ``out_dir``, each year from the last weights of the one before. A
+    stopped run resumes where it left off; other settings or another signal replace what is stored.
+    """
+    stored = require_rows(materialize(eligible_assets(signal(spark, table_dir)).select(*ELIGIBLE_COLUMNS), "backtest_signal"), "signal")
+    target = out_dir or fresh_dir(spark, "cost_aware_backtest")
+    ticket = f"{float(gamma)} cost {float(cost)} {content_mark(stored)}"
+    held = spark.createDataFrame([], NOTHING_HELD)
+    for year in years_of(stored):
+        weights = cost_aware_weights(stored.where(F.year("date") == year), held, [cost], gamma)
+        write_year_outputs(weights.select("date", "barrid", "weight"), [year], target, ticket)
+        of_year = spark.read.schema(with_year(WEIGHTS)).parquet(target).where(F.col("year") == year)
+        held = last_weights(of_year).withColumn("cost", F.lit(float(cost)))
+    return spark.read.schema(with_year(WEIGHTS)).parquet(target).select("date", "barrid", "weight")
+
+
+def trading_cost_sweep(
+    spark: SparkSession, table_dir: str, gamma: float = DEFAULT_GAMMA, costs_bps: Sequence[int] = (0, 5, 10, 20, 50)
+) -> DataFrame:
+    """What the optimised portfolio earns after trading costs, if the optimiser ignores them (``plain``) or weighs them.
+
+    All costs are solved side by side, year after year. A day's trades include entries, exits and the first purchases.
+    """
+    stored = materialize(eligible_assets(signal_with_forward(spark, table_dir)).select(*ELIGIBLE_COLUMNS, "next_return"), "sweep_signal")
+    held, aware = spark.createDataFrame([], NOTHING_HELD), spark.createDataFrame([], NOTHING_HELD)
+    for year in years_of(stored):
+        weights = cost_aware_weights(stored.where(F.year("date") == year), held, [bps / 10_000 for bps in costs_bps], gamma)
+        weights = materialize(weights, "cost_aware_year")
+        held, aware = last_weights(weights), aware.unionByName(weights)
+    sets = aware.withColumn("optimiser", F.lit("cost_aware")).unionByName(
+        mvo_weights(stored, gamma, BOTH).withColumns({"cost": F.lit(0.0), "optimiser": F.lit("plain")})
+    )
+    sets = materialize(sets, "sweep_weights")
+    keys = ["optimiser", "cost"]
+    earned = F.coalesce(F.sum(F.col("weight") * F.col("next_return")), F.lit(0.0)).alias("gross")
+    daily = sets.join(stored.select("date", "barrid", "next_return"), ["date", "barrid"]).groupBy(*keys, "date").agg(earned)
+    daily = daily.join(traded_value(sets, keys), [*keys, "date"])
+    # The plain weights are the same at every cost.
+    bps = F.when(F.col("optimiser") == "plain", F.array(*map(F.lit, costs_bps))).otherwise(F.array(F.round(F.col("cost") * 10_000).cast("int")))
+    charged = daily.withColumn("cost_bps", F.explode(bps)).withColumn("net", F.expr("gross - cost_bps / 10000D * traded"))
+    return charged.groupBy("optimiser", "cost_bps").agg(
+        F.count("*").alias("n_obs"), annual_return("gross").alias("annual_gross_return"), annual_return("net").alias("annual_net_return"),
+        annual_vol("net").alias("annual_vol"), annual_sharpe("net").alias("net_sharpe"), F.avg("traded").alias("mean_traded"),
+    )
+
+
+def run_long_only_backtest(spark: SparkSession, table_dir: str, out_dir: str | None = None, gamma: float = DEFAULT_GAMMA) -> DataFrame:
+    """Fully invested weights without short positions, no asset above three times an equal share, one output per year."""
+    stored = require_rows(materialize(signal(spark, table_dir).select("date", "barrid", "alpha", "specific_risk"), "backtest_signal"), "signal")
+    target = out_dir or fresh_dir(spark, "long_only_backtest")
+    write_year_outputs(long_only_weights(stored, gamma), years_of(stored), target, f"long only {float(gamma)} {content_mark(stored)}")
+    return spark.read.schema(with_year(WEIGHTS)).parquet(target).select("date", "barrid", "weight")
+
+
 def parse_backtest_configs(spark: SparkSession, table_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """Parsed and validated run settings; rejected runs are also written with
     their reason to ``rejected_dir``."""
@@ -275,7 +344,10 @@ __all__ = [
     "risk_model_comparison",
     "run_backtest",
     "run_configured_backtests",
+    "run_cost_aware_backtest",
+    "run_long_only_backtest",
     "run_mvo_backtest",
+    "trading_cost_sweep",
     "valid_runs",
     "write_year_outputs",
 ]
