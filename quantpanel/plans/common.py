@@ -39,13 +39,14 @@ def signal(spark: SparkSession, table_dir: str) -> DataFrame:
     return trailing_return_signal(load_assets(panel(spark, table_dir, SIGNAL_FIELDS)))
 
 
-def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,)) -> DataFrame:
+def signal_with_forward(spark: SparkSession, table_dir: str, horizons=(1,), fields=SIGNAL_FIELDS) -> DataFrame:
     """The trailing-return signal with the assets' forward returns carried along.
 
     Forward returns come from the full reduced panel, computed in the same
-    per-asset pass as the signal, so evaluating the signal needs no join.
+    per-asset pass as the signal, so evaluating the signal needs no join. A job that
+    also reads other ``fields`` names them here, and both then share one pass over the panel.
     """
-    fwd = forward_panel(spark, table_dir, horizons, SIGNAL_FIELDS)
+    fwd = forward_panel(spark, table_dir, horizons, fields)
     extra = [c for c in fwd.columns if c.startswith("next_return")]
     assets = load_assets(fwd, columns=PANEL_COLUMNS + extra)
     return trailing_return_signal(assets, keep=extra)

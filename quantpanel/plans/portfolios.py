@@ -174,20 +174,24 @@ def factor_return_attribution(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def signal_unit_returns(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``signal_name, run_id, date, return``: what each run earned per unit of leverage, under its signal's name."""
+    names = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs"))).select("run_id", "signal_name")
+    daily = weighted_returns(spark, table_dir).groupBy("run_id", "date").agg(
+        F.coalesce(F.sum(F.col("weight") * F.col("next_return")), F.lit(0.0)).alias("return"), F.sum(F.abs("weight")).alias("leverage")
+    )
+    return daily.where("leverage > 0").join(names, "run_id").select(
+        "signal_name", "run_id", "date", (F.col("return") / F.col("leverage")).alias("return")
+    )
+
+
 def signal_league_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The signals that were backtested, ranked by what their runs earned per unit of leverage.
 
     A signal's return on a date is the mean over its runs, so gamma and the number
     of runs don't lift it.
     """
-    names = parse_configs(read_backtest_runs(spark, path_of(table_dir, "backtest_runs"))).select("run_id", "signal_name")
-    daily = weighted_returns(spark, table_dir).groupBy("run_id", "date").agg(
-        F.coalesce(F.sum(F.col("weight") * F.col("next_return")), F.lit(0.0)).alias("return"), F.sum(F.abs("weight")).alias("leverage")
-    )
-    unit = materialize(
-        daily.where("leverage > 0").join(names, "run_id").select("signal_name", "run_id", "date", (F.col("return") / F.col("leverage")).alias("return")),
-        "unit_returns",
-    )
+    unit = materialize(signal_unit_returns(spark, table_dir), "unit_returns")
     runs = unit.groupBy("signal_name").agg(F.count_distinct("run_id").alias("n_runs"))
     figures = unit.groupBy("signal_name", "date").agg(F.avg("return").alias("return")).groupBy("signal_name").agg(
         *series_metrics("return", sharpe="annual")

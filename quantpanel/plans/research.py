@@ -162,8 +162,8 @@ def assign_quantile_bins(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def _wide(spark: SparkSession, table_dir: str, num_bins: int = 5) -> DataFrame:
-    binned = quantiles.assign_quantiles(signal_with_forward(spark, table_dir), "alpha", num_bins)
+def _wide(spark: SparkSession, table_dir: str, num_bins: int = 5, fields: Sequence[str] = SIGNAL_FIELDS) -> DataFrame:
+    binned = quantiles.assign_quantiles(signal_with_forward(spark, table_dir, fields=fields), "alpha", num_bins)
     return quantiles.quantile_returns(binned, num_bins)
 
 
@@ -195,12 +195,14 @@ def cap_weighted_benchmark_returns(spark: SparkSession, table_dir: str) -> DataF
 
 
 def benchmark_quantile_returns(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Quintile returns with the cap-weighted benchmark and the spread over it."""
-    bmk = risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=["in_universe", "market_cap"])).select(
-        "date", "bmk_return"
-    )
+    """Quintile returns with the cap-weighted benchmark and the spread over it.
+
+    Both sides name the same fields, so that Spark reduces the panel once.
+    """
+    fields = [*SIGNAL_FIELDS, "market_cap"]
+    bmk = risk.cap_weighted_benchmark(forward_panel(spark, table_dir, columns=fields)).select("date", "bmk_return")
     return (
-        _wide(spark, table_dir, 5)
+        _wide(spark, table_dir, 5, fields)
         .join(bmk, "date", "left")
         .withColumn("excess_spread", F.col("spread") - F.col("bmk_return"))
     )

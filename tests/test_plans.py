@@ -78,3 +78,12 @@ def test_weight_copies_collapse_before_the_first_shuffle(spark):
 def test_factors_pair_without_a_second_pass_over_the_weights(spark):
     for job in (portfolios.rolling_factor_betas, portfolios.factor_regression):
         assert plan_of(spark, job(spark, data_dir(SF))).count("struct<run_id:bigint,date:date,barrid:string,weight:double>") == 1
+
+
+def test_benchmark_and_quantiles_share_one_reduction_of_the_panel(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show reuse only while they run
+    try:
+        lines = simple_plan(spark, research.benchmark_quantile_returns(spark, data_dir(SF)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum("FileScan" in line for line in lines) == 1 and any("ReusedExchange" in line for line in lines)
