@@ -1,8 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks of text at its block-level tags. The first pass decides
-blocks by where they stand (menus, footers, adverts, comments and the like), by
-the share of their text inside links, and by length and the density of stop
+blocks by where they stand (menus, footers, adverts, comments and the like; a name alone
+never rejects the part that holds most of the prose), by the share of their text inside links, and by length and the density of stop
 words, which running prose is full of and labels are not. Few stop words count
 against a block only where much of it is links, as its language may be one whose words
 aren't listed. Short blocks often stay undecided; in the second pass they take the
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -42,16 +43,22 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-# Words in a container's class, id or role that mark what surrounds an article.
+NAMED = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# A container whose name consists of words for what surrounds an article, and words for parts of a page
+# or their layout, is no part of the article. Any other word makes the name mean something else.
 AROUND = re.compile(
-    r"(?:\b|_)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer|footer|"
-    r"masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommended|related|repl(?:y|ies)|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|teaser|toolbar|widget)(?:\b|_)",
-    re.IGNORECASE,
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disclaimer|footer|masthead|menu|modal|"
+    r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommended|related|repl(?:y|ies)|respond|share|sharing|sidebar|signup|social|"
+    r"sponsor\w*|subscribe|teasers?|toolbar|widgets?"
 )
-AROUND_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav"}
-CONTAINERS = {"article", "body", "div", "header", "main", "ol", "section", "table", "ul", *AROUND_TAGS}
+LAYOUT = re.compile(
+    r"\d+(?:x\d+)?|area|articles?|aside|author|bar|block|blog|body|bottom|box|buttons?|col|column|container|content|entry|for|form|global|group|"
+    r"header|icons?|inner|items?|js|layer|left|links?|lists?|main|media|meta|mobile|more|news|outer|page|panel|posts?|primary|readers?|region|"
+    r"right|row|secondary|section|site|slot|stories|story|text|thread|to|top|unit|users?|view|wrap|wrapper"
+)
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+(?:x\d+)?")
+AROUND_TAGS = {"aside", "button", "dialog", "footer", "menu", "nav"}
+CONTAINERS = {"article", "body", "div", "header", "main", "ol", "section", "table", "ul", "form", *AROUND_TAGS}
 BLOCKS = CONTAINERS | {
     "address", "blockquote", "caption", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "head", "hr", "html", "legend", "li", "option", "p", "pre", "summary", "tbody", "td", "tfoot", "th", "thead", "tr",
@@ -67,25 +74,75 @@ class Block:
     text: str
     link_share: float
     around: bool
-    article: bool
+    # The number of the article it stands in, or 0.
+    article: int
     heading: bool
+    # Numbers of the containers around it that only their name, or a form, sets apart.
+    set_apart: tuple[int, ...] = ()
+    # Whether it stands in an article with text outside links.
+    in_prose: bool = False
+
+    @property
+    def prose(self) -> float:
+        """Characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+
+def names_surroundings(attributes: str) -> bool:
+    """Whether a container's class, id, role or label says that it surrounds an article."""
+    for attribute, value in NAMED.findall(attributes):
+        value = value.strip("\"'")
+        for name in [value] if attribute.lower() == "aria-label" else value.split():
+            parts = [part.lower() for part in NAME_PART.findall(name)]
+            marks = [bool(AROUND.fullmatch(part)) for part in parts]
+            if any(marks) and all(mark or LAYOUT.fullmatch(part) for part, mark in zip(parts, marks)):
+                return True
+    return False
+
+
+def settle_surroundings(page: list[Block]) -> list[Block]:
+    """Reject what stands in containers set apart by name, except those that hold the page's main part.
+
+    That is nearly all prose outside menus, footers and the like, or the first heading and no less
+    prose than any other such container, or all that stands in none.
+    """
+    within = [b for b in page if not b.around]
+    heading = next((b for b in within if b.heading), None)
+    held: Counter[int] = Counter()
+    outermost: Counter[int] = Counter()
+    for block in within:
+        outermost[(*block.set_apart, 0)[0]] += block.prose
+        held.update(dict.fromkeys(block.set_apart, block.prose))
+    main = {number for number, prose in held.items() if prose > 0.9 * outermost.total()}
+    if heading and heading.set_apart:
+        most = max((prose for number, prose in outermost.items() if number != heading.set_apart[0]), default=0)
+        main.update(number for number in heading.set_apart if held[number] >= most)
+    # A teaser is often marked as an article, too, but is hardly more than links.
+    spare: Counter[int] = Counter()
+    for block in page:
+        block.around = block.around or any(number not in main for number in block.set_apart)
+        spare[block.article] += block.prose - 0.2 * len(block.text)
+    for block in page:
+        block.in_prose = block.article > 0 and spare[block.article] > 0
+    return page
 
 
 def blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order; references decoded, white space single."""
     found: list[Block] = []
+    apart = articles = 0
     parts: list[str] = []
     linked = 0
     in_link = heading = False
-    # (tag, inside something around the article, inside an article) for each open container.
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    # (tag, inside something around the article, number of its article, numbers of what sets it apart) for each open container.
+    open_tags: list[tuple[str, bool, int, tuple[int, ...]]] = [("", False, 0, ())]
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, around, article = open_tags[-1]
-            found.append(Block(text, min(1.0, linked / len(text)), around, article, heading))
+            _, around, article, numbers = open_tags[-1]
+            found.append(Block(text, min(1.0, linked / len(text)), around, article, heading, numbers))
         parts.clear()
         linked = 0
 
@@ -108,23 +165,26 @@ def blocks(html: str) -> list[Block]:
                             del open_tags[depth:]
                             break
                 else:
-                    _, around, article = open_tags[-1]
-                    names = " ".join(NAMED.findall(markup["attributes"] or ""))
-                    around = around or tag in AROUND_TAGS or (tag != "body" and bool(AROUND.search(names)))
-                    around = around or (tag == "header" and not article)
-                    open_tags.append((tag, around, article or tag in ("article", "main")))
+                    _, around, article, numbers = open_tags[-1]
+                    around = around or tag in AROUND_TAGS or (tag == "header" and not article)
+                    if tag == "form" or (tag != "body" and names_surroundings(markup["attributes"] or "")):
+                        apart += 1
+                        numbers = (*numbers, apart)
+                    if tag in ("article", "main") and not article:
+                        article = articles = articles + 1
+                    open_tags.append((tag, around, article, numbers))
         elif tag == "a":
             in_link = not markup["end"]
         elif tag in ("br", "img", "input"):
             parts.append(" ")
     parts.append(unescape(html[at:]))
     close_block()
-    return found
+    return settle_surroundings(found)
 
 
 def decide(block: Block) -> bool | None:
     """First pass: whether a block belongs to the main text, or None if it is too short to tell."""
-    if block.around or block.link_share > 0.5:
+    if block.around or (block.link_share > 0.5 and not block.in_prose):
         return False
     words = WORD.findall(block.text.lower())
     if len(words) < 10 or block.heading:
@@ -133,6 +193,18 @@ def decide(block: Block) -> bool | None:
     return True if density >= 0.1 or block.link_share <= 0.2 or len(words) >= 40 else None
 
 
+def link_menus(page: list[Block]) -> list[slice]:
+    """Runs of three or more neighbouring blocks in an article that are short links, such as a row of topics."""
+    short = [b.in_prose and b.link_share > 0.5 and len(WORD.findall(b.text)) <= 3 for b in page]
+    runs, start = [], 0
+    for at, linked in enumerate([*short, False]):
+        if not linked:
+            if at - start >= 3:
+                runs.append(slice(start, at))
+            start = at + 1
+    return runs
+
+
 def side_with(page: list[Block], labels: list[bool | None]) -> list[bool]:
     """Second pass: the labels of all blocks, the undecided ones by an article's mark or their neighbours.
 
@@ -141,6 +213,8 @@ def side_with(page: list[Block], labels: list[bool | None]) -> list[bool]:
     beside it, and an article only speaks for its own blocks and the heading before it.
     """
     labels = [True if label is None and b.article else label for b, label in zip(page, labels)]
+    for menu in link_menus(page):
+        labels[menu] = [False] * (menu.stop - menu.start)
     if not any(labels):
         return [label is None for label in labels]
     decided = [i for i, label in enumerate(labels) if label is not None and not page[i].around]

@@ -99,6 +99,26 @@ def test_a_story_beside_a_marked_teaser_is_kept(story):
     assert main_text(f"<h1>Title</h1><article><p>{story}</p><p>Yes.</p></article><div>Late edition</div>") == f"Title\n{story}\nYes."
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<div class="site has-sidebar">', "</div>"), ('<article class="post comments-open">', "</article>"), ('<div id="share-price-report">', "</div>"),
+    ('<div class="social-science">', "</div>"), ('<form id="page-form">', "</form>"), ('<div class="layout sidebar-right">', "</div>"),
+])
+def test_an_everyday_name_keeps_the_article(opening, closing):
+    story = f"<h1>Title</h1><p>{ARTICLE}</p><p>Yes.</p><p>{ARTICLE}</p>"
+    around = (f"<div class='comment-list'><p>{ARTICLE}</p></div><div id=siteFooter>{ARTICLE}</div><div class='x ad-slot-300x250'>Buy</div>"
+              f"<section aria-label='Related stories'><p>{ARTICLE}</p></section><form><label>Your name</label></form>")
+    for page in (opening + story + closing + around, opening + story + around + closing):
+        assert main_text(page) == f"Title\n{ARTICLE}\nYes.\n{ARTICLE}"
+
+
+def test_links_in_an_article_stay_but_for_rows_of_short_ones():
+    topics = "".join(f"<li><a href={i}>Topic {i}</a></li>" for i in range(4))
+    sources = "".join(f"<li><a href={i}>A longer title of the source number {i}</a></li>" for i in range(3))
+    page = f"<article><p>{ARTICLE}</p><p><a href=x>{ARTICLE}</a></p><ul>{topics}</ul><ul>{sources}</ul><p><a href=y>See here</a></p></article>"
+    titles = [f"A longer title of the source number {i}" for i in range(3)]
+    assert main_text(page) == "\n".join([ARTICLE, ARTICLE, *titles, "See here"])
+
+
 def test_extraction_keeps_every_page(spark):
     pages = spark.createDataFrame(
         [(1, None, None, "x"), (1, None, None, "x"), (None, "u", f"<main><p>{ARTICLE}</main>", "y")],
