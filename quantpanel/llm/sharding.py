@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from quantpanel.sources.sinks import materialize
 
+# The shards that a dataset starts with.
+FOUNDING_SHARDS = 40
 ROW_OVERHEAD = 16
 ROWS_PER_SLICE = 200_000
 
@@ -36,16 +38,20 @@ class Node:
         return self.weight if self.shard is not None else sum(c.total for c in self.children)
 
 
-def shard_tree(shards: int, shards_per_rack: int = 5, racks_per_region: int = 2) -> Node:
-    """A tree of ``shards`` shards of weight 1, numbered from 0."""
-    leaves = [Node(f"shard{s}", shard=s) for s in range(shards)]
-    racks = [
-        Node(f"rack{i}", tuple(leaves[i : i + shards_per_rack])) for i in range(0, shards, shards_per_rack)
-    ]
+def shard_tree(shards: int, founders: int = FOUNDING_SHARDS, shards_per_rack: int = 5, racks_per_region: int = 2) -> Node:
+    """A tree of ``shards`` shards of weight 1, numbered from 0.
+
+    The first ``founders`` share racks and regions. Every later one is a region of its own, so the tree for one
+    more shard is this tree with one more region, and rows move only into that. Below ``founders`` a new shard
+    changes racks in use, which moves rows between them.
+    """
+    first = min(shards, founders)
+    leaves = [Node(f"shard{s}", shard=s) for s in range(first)]
+    racks = [Node(f"rack{i}", tuple(leaves[i : i + shards_per_rack])) for i in range(0, first, shards_per_rack)]
     regions = [
         Node(f"region{i}", tuple(racks[i : i + racks_per_region])) for i in range(0, len(racks), racks_per_region)
     ]
-    return Node("root", tuple(regions))
+    return with_new_shards(Node("root", tuple(regions)), range(first, shards))
 
 
 def with_new_shards(tree: Node, shards: Iterable[int]) -> Node:
@@ -125,7 +131,7 @@ def shard_rows(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
     """The shard of every row under ``shards`` shards and under one more, and its slot in the shard.
 
     The key and the number of shards alone decide the shard: equal keys share
-    one, null keys too. A null text has size 16 and checksum 0. Repeated rows get
+    one, null keys too. From ``FOUNDING_SHARDS`` on, one more shard takes rows only into itself. A null text has size 16 and checksum 0. Repeated rows get
     a slot each. Other columns are left out.
     """
     tree = shard_tree(shards)
@@ -136,7 +142,7 @@ def shard_rows(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "t
         F.crc32(body).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    rows = place(place(rows, key, tree, "shard"), key, with_new_shards(tree, [shards]), "grown_shard")
+    rows = place(place(rows, key, tree, "shard"), key, shard_tree(shards + 1), "grown_shard")
     return number_within(rows, "shard", "slot").select(
         key, "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )

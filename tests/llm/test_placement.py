@@ -38,6 +38,40 @@ def test_a_new_shard_takes_rows_only_into_itself_and_its_share(spark):
     assert len(sizes) == 40 and sizes.min() > 0.8 * 1500 and sizes.max() < 1.2 * 1500
 
 
+def test_growing_shard_by_shard_moves_rows_only_into_the_new_one(spark):
+    keys = spark.range(20_000).withColumnRenamed("id", "k")
+    for shards in range(40, 46):
+        keys = place(keys, "k", shard_tree(shards), f"s{shards}")
+    rows = keys.withColumn("text", F.lit(None).cast("string")).toPandas()
+    for shards in range(40, 45):
+        before, after = rows[f"s{shards}"], rows[f"s{shards + 1}"]
+        moved = before != after
+        assert set(after[moved]) == {shards} and 0.7 < moved.sum() / (20_000 / (shards + 1)) < 1.3
+        grown = shard_rows(keys.select("k", F.lit("t").alias("text")), shards, key="k").toPandas().set_index("k").sort_index()["grown_shard"]
+        assert (grown.to_numpy() == rows.set_index("k").sort_index()[f"s{shards + 1}"].to_numpy()).all()
+
+
+def plain_descent(key, tree, draw):
+    """The shard that a key reaches when each node's children are compared one by one."""
+    while tree.shard is None:
+        tree = max(tree.children, key=lambda child: draw[key, child.name] / child.total)
+    return tree.shard
+
+
+def test_places_equal_a_plain_descent(spark):
+    tree = shard_tree(13, founders=11, shards_per_rack=2, racks_per_region=3)
+    names, level = [], [tree]
+    while level:
+        level = [child for node in level for child in node.children]
+        names += [node.name for node in level]
+    keys = spark.range(300).withColumnRenamed("id", "k")
+    bits = F.shiftrightunsigned(F.xxhash64("k", "name"), 12).cast("double")
+    draws = keys.crossJoin(spark.createDataFrame([(n,) for n in names], "name string")).select("k", "name", F.ln((bits + 0.5) / 2.0**52).alias("draw"))
+    draw = {(r["k"], r["name"]): r["draw"] for r in draws.collect()}
+    for row in place(keys, "k", tree, "shard").collect():
+        assert row["shard"] == plain_descent(row["k"], tree, draw)
+
+
 def test_changed_weights_move_rows_only_into_changed_subtrees(spark):
     tree = shard_tree(12, shards_per_rack=2, racks_per_region=2)
     first, *others = tree.children
