@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until the links are stars: every node first hands its
     larger neighbours to its smallest one, then its smaller neighbours. Each step
-    is a sum per node and a join, so a node with very many links is no obstacle.
-    Every round is stored, which also cuts the lineage. Null ends and links of a
-    node to itself are ignored.
+    is a sum per node and a join. The sums are stored before the join, so that Spark can split
+    the links of a node that has very many. Every round is stored, which also cuts the lineage.
+    Null ends and links of a node to itself are ignored.
     """
     links = materialize(
         links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
@@ -35,11 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = after
         both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
         larger = (
-            both.join(_nearest(both), "node").where("other > node")
+            both.join(materialize(_nearest(both), "lowest"), "node").where("other > node")
             .select(F.col("other").alias("node"), F.col("lowest").alias("other"))
         )
         larger = materialize(larger.distinct(), "links")
-        lowest = _nearest(larger)
+        lowest = materialize(_nearest(larger), "lowest")
         smaller = (
             larger.join(lowest, "node").select(F.col("other").alias("node"), F.col("lowest").alias("other"))
             .unionByName(lowest.select("node", F.col("lowest").alias("other")))

@@ -2,8 +2,9 @@
 
 Every distinct fingerprint carries its Hamming distances to a few reference
 fingerprints. By the triangle inequality, two fingerprints within the radius
-differ by no more than the radius in each of these distances. Pairs whose largest
-difference exceeds it are discarded, and the survivors are compared bit by bit.
+differ by no more than the radius in each of these distances. Sorted by the first distance,
+a fingerprint only meets those within the radius of it there. Pairs whose largest difference in the
+others exceeds the radius are discarded, and the survivors are compared bit by bit.
 
 Distances of random fingerprints crowd around half their bits, so pivots alone
 would leave a share of all pairs that grows with the square of the input. Pairs
@@ -69,6 +70,14 @@ def block_masks(radius: int, blocks: int) -> list[int]:
     ]
 
 
+def block_count(fingerprints: int, radius: int) -> int:
+    """How many blocks to cut fingerprints into, so that few unrelated ones share the bits of a key."""
+    blocks = radius + 2
+    while fingerprints >> ((blocks - radius) * BITS // blocks + 3):
+        blocks += 1
+    return blocks
+
+
 def _find(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The root of each position."""
     while True:
@@ -87,11 +96,16 @@ def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
 
 
+def first_distance(prints: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """The bits in which each fingerprint differs from the first reference."""
+    return np.bitwise_count(prints ^ references[0])
+
+
 def links_within(key: np.ndarray, side: np.ndarray, prints: np.ndarray, radius: int, references: np.ndarray) -> np.ndarray:
     """The root position of every row, after joining rows of one key within the radius.
 
-    ``key`` is sorted. Rows meet the row 1, 2, ... places further on, as long as the
-    key lasts. Rows of one side are compared with the other side only; side -1 is
+    Rows are sorted by ``key`` and then by :func:`first_distance`. They meet the row 1, 2, ... places
+    further on, as long as the key lasts and that distance is within reach. Rows of one side are compared with the other side only; side -1 is
     compared with itself.
     """
     parent = np.arange(len(key))
@@ -100,7 +114,7 @@ def links_within(key: np.ndarray, side: np.ndarray, prints: np.ndarray, radius:
     while len(at):
         lag += 1
         at = at[at + lag < len(key)]
-        at = at[key[at] == key[at + lag]]
+        at = at[(key[at] == key[at + lag]) & (table[at + lag, 0] - table[at, 0] <= radius)]
         for i in range(0, len(at), 500_000):
             a = at[i : i + 500_000]
             a = a[(side[a] < 0) | (side[a] != side[a + lag])]
@@ -133,7 +147,8 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
         F.least(other, tile).alias("low"), F.greatest(other, tile).alias("high"),
         F.when(other == tile, -1).when(tile < other, 0).otherwise(1).alias("side"),
     ))
-    parts = max(1, -(-keyed.count() // ROWS_PER_PART))
+    rows = shared.agg(F.sum(F.col("n") * F.col("tiles"))).first()[0] or 0
+    parts = 1 + rows // ROWS_PER_PART
     met = (
         keyed.join(shared, "key").select("fingerprint", "key", F.inline(meetings))
         .select("fingerprint", F.xxhash64("key", "low", "high").alias("key"), "side")
@@ -141,7 +156,8 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
     )
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["key", "fingerprint"], ignore_index=True)
+        distance = first_distance(part["fingerprint"].to_numpy().view(np.uint64), references)
+        part = part.assign(distance=distance).sort_values(["key", "distance", "fingerprint"], ignore_index=True)
         nodes = part["fingerprint"].to_numpy()
         root = links_within(part["key"].to_numpy(), part["side"].to_numpy(), nodes.view(np.uint64), radius, references)
         hung = root != np.arange(len(root))
@@ -151,7 +167,7 @@ def fingerprint_links(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle: int = 4, radius: int = 4, blocks: int = 6, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -173,7 +189,8 @@ def near_duplicates(
     )
     # Equal fingerprints are one class; only classes are compared.
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
-    components = connected_components(fingerprint_links(classes, radius, blocks))
+    classes = materialize(classes, "fingerprint-classes")
+    components = connected_components(fingerprint_links(classes, radius, block_count(classes.count(), radius)))
     rooted = classes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("root")
     )

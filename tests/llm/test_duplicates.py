@@ -45,6 +45,30 @@ def test_edits_take_the_next_document_and_likeness_follows(spark, odd_docs, no_d
     assert edited_fingerprints(no_docs).count() == 0
 
 
+def plain_weighted_fingerprint(text):
+    """Votes of neighbouring word pairs, each as heavy as its letters; hashes continue from word to word."""
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
+    pairs = list(zip(words, words[1:])) or [(w, "") for w in words]
+    votes = [0] * 64
+    for a, b in pairs:
+        value = xxhash.xxh64_intdigest(a.encode(), 42)
+        value = xxhash.xxh64_intdigest(b.encode(), value) if b else value
+        for bit in range(64):
+            votes[bit] += (len(a) + len(b)) * (1 if value >> bit & 1 else -1)
+    return sum(1 << bit for bit in range(64) if votes[bit] > 0)
+
+
+def test_fingerprints_equal_a_plain_vote(odd_docs):
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    for row in edited_fingerprints(docs).collect():
+        assert int(row["fingerprint"], 16) == plain_weighted_fingerprint(texts[row["doc_id"]])
+
+
+def test_larger_inputs_get_more_blocks():
+    assert [near_dedup.block_count(n, 4) for n in (0, 1 << 20, 1 << 26, 1 << 34)] == [6, 6, 7, 8]
+
+
 def test_block_tables_find_every_pair_within_the_radius(spark):
     random = np.random.default_rng(6)
     base = random.integers(-(1 << 63), (1 << 63) - 1, 60)
@@ -121,6 +145,11 @@ def test_components_of_long_chains_and_hubs(spark):
     assert connected_components(spark.createDataFrame([], "node long, other long")).count() == 0
 
 
+def test_line_runs_leave_no_tables_behind(spark, odd_docs):
+    assert drop_repeated_lines(odd_docs).count() == odd_docs.count()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 def plain_line_dedup(rows, least=10):
     key = lambda line: lower(line.strip(" \t\n\x0b\f\r"))
     holders = defaultdict(set)
