@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.llm.tables import packed
-from quantpanel.sources.sinks import fresh_dir, materialize
+from quantpanel.sources.sinks import fresh_dir, materialize, remove_scratch
 
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -80,6 +80,13 @@ class LineRuns:
         self._compact()
         return lost
 
+    def drop(self) -> None:
+        """Remove all runs; what :meth:`add` returned stays."""
+        for name in self.paths:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        remove_scratch(self.spark, list(self.paths.values()))
+        self.levels, self.paths = [[]], {}
+
     def _runs(self) -> list[str]:
         return [run for level in self.levels for run in level]
 
@@ -150,6 +157,7 @@ def drop_repeated_lines(
             batch = batch.where(above if high is not None else above | F.col(key).isNull())
         dropped = runs.add(batch, key, text)
         lost = dropped if lost is None else lost.unionByName(dropped)
+    runs.drop()
     return without_lines(docs, lost, key, text)
 
 
