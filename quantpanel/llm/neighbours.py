@@ -3,7 +3,8 @@
 A vector is taken relative to the nearest of a few centroids, turned by a random
 rotation and reduced to the signs of its components. From these packed bits and
 two scalars, the vector's length and how well the signs align with it, a search
-estimates every distance together with a bound on the error. Only vectors whose
+estimates distances together with a bound on the error. Cells of centroids that are too far away
+are left out whole. Of the rest, only vectors whose
 lower bound is within reach of the best upper bounds are measured exactly.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quantpanel.sources.sinks import materialize
 
-ROWS_PER_BLOCK = 65_536
+ROWS_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 4_096
 
 
@@ -75,22 +76,31 @@ def search_block(rows: pd.DataFrame, queries: pd.DataFrame, coder: Coder, k: int
     signs = np.unpackbits(packed, axis=1, count=width).astype(np.float32) * 2 - 1
     spread = bound * np.sqrt(np.maximum(1 - aligned**2, 0) / max(width - 1, 1)) / aligned
     groups = [(c, np.flatnonzero(cell == c)) for c in np.unique(cell)]
+    centres = coder.centroids[[c for c, _ in groups]]
+    radius = np.array([length[members].max() for _, members in groups])
     found = []
     for query, wanted in zip(queries["id"].to_numpy(), queries["vector"]):
-        low, high = np.empty(len(ids)), np.empty(len(ids))
-        for c, members in groups:
+        low = np.full(len(ids), np.inf)
+        own = ids == query
+        others = len(ids) - own.sum()
+        if not others:
+            continue
+        # Cells come nearest first. By the triangle inequality no member is nearer than its centroid less the cell's radius.
+        least = np.maximum(np.linalg.norm(centres - wanted, axis=1) - radius, 0) ** 2
+        best, limit = np.empty(0), np.inf
+        for at in np.argsort(least):
+            if least[at] * (1 - 1e-9) > limit:
+                break
+            c, members = groups[at]
             turned = (wanted - coder.centroids[c]) @ coder.rotation
             reach = np.linalg.norm(turned)
             estimate = signs[members] @ turned.astype(np.float32) / np.sqrt(width) / aligned[members]
             middle = length[members] ** 2 + reach**2 - 2 * length[members] * estimate
             error = 2 * length[members] * reach * spread[members] + 1e-5 * (reach**2 + length[members] ** 2)
-            low[members], high[members] = middle - error, middle + error
-        own = ids == query
-        low[own] = high[own] = np.inf
-        others = len(ids) - own.sum()
-        if not others:
-            continue
-        limit = np.partition(high, min(k, others) - 1)[min(k, others) - 1]
+            low[members] = middle - error
+            best = np.sort(np.concatenate([best, (middle + error)[~own[members]]]))[:k]
+            if len(best) == min(k, others):
+                limit = best[-1]
         near = np.flatnonzero((low <= limit) & ~own)
         score = np.sqrt(((vectors[near] - wanted) ** 2).sum(axis=1))
         best = np.lexsort((ids[near], score))[:k]
