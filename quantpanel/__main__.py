@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
     parser.add_argument("--out", required=True, help="output path")
     parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
-    parser.add_argument("--signal-name", help="run this signal's submitted backtests (configured-backtests)")
+    parser.add_argument("--signal-name", help="run this signal's submitted backtests, not those of the trailing-return signal (configured-backtests)")
     parser.add_argument("--gamma", type=float, default=50.0, help="risk aversion for backtest, above 0")
     parser.add_argument(
         "--constraints", default="ZeroBeta,ZeroInvestment", help="comma-separated constraints for backtest, or empty"
@@ -54,8 +54,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
     parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
     args = parser.parse_args(argv)
-    if args.job == "configured-backtests" and not args.signal_name:
-        parser.error("configured-backtests needs --signal-name")
     spark = get_session(f"quantpanel {args.job}")
     if args.job == "signal":
         write_signal(research.create_trailing_return_signal(spark, args.tables), args.out)
