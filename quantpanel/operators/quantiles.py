@@ -39,6 +39,28 @@ def assign_quantiles(
     )
 
 
+def assign_by_reference(
+    df: DataFrame, reference: str, signal_col: str = "alpha", num_bins: int = 5, out: str = "bin", keys: Sequence[str] = ("date",)
+) -> DataFrame:
+    """Bins ``1..num_bins`` by the breakpoints of the rows that the boolean column ``reference`` marks.
+
+    Breakpoint ``j`` is the lowest signal with at least ``j / num_bins`` of the date's reference
+    rows at or below it; a row's bin is one more than the breakpoints below its signal.
+    Counts of the reference rows below each row say the same without a join to the breakpoints.
+    Equal signals share a bin. Rows with a NULL signal are left out, and so are dates without reference rows.
+    """
+    if num_bins < 1:
+        raise ValueError("num_bins must be at least 1")
+    marked = F.count(F.when(F.col(reference), 1))
+    at_most = Window.partitionBy(*keys).orderBy(signal_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    below = marked.over(at_most) - marked.over(Window.partitionBy(*keys, signal_col))
+    counted = df.where(F.col(signal_col).isNotNull()).withColumns({"_below": below, "_all": marked.over(Window.partitionBy(*keys))})
+    passed = F.floor(F.col("_below") * num_bins / F.col("_all"))
+    return (
+        counted.where("_all > 0").withColumn(out, F.least(F.lit(num_bins), passed + 1).cast("int")).drop("_below", "_all")
+    )
+
+
 def quantile_returns(
     binned: DataFrame,
     num_bins: int = 5,
@@ -123,6 +145,7 @@ def quantile_performance(
 
 
 __all__ = [
+    "assign_by_reference",
     "assign_quantiles",
     "complete_dates",
     "cumulative_log_returns",

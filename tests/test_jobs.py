@@ -343,9 +343,6 @@ def test_weight_constraint_check_flags_and_enforces(spark):
 
 def test_pooled_ols_matches_lstsq_and_stores_coefficients(spark):
     folder = data_dir(SF)
-    model_dir = tempfile.mkdtemp(prefix="model-")
-    preds = research.pooled_ols_alpha_model(spark, folder, model_dir=os.path.join(model_dir, "m")).toPandas()
-    stored = spark.read.parquet(os.path.join(model_dir, "m")).toPandas().set_index("term")
     from quantpanel.plans.common import signal_with_forward
 
     rows = signal_with_forward(spark, folder).join(
@@ -353,14 +350,21 @@ def test_pooled_ols_matches_lstsq_and_stores_coefficients(spark):
         ["date", "barrid"],
         "left",
     ).toPandas()
+    cutoff = sorted(rows.date.unique())[rows.date.nunique() // 2]
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    preds = research.pooled_ols_alpha_model(spark, folder, cutoff, model_dir).toPandas()
+    stored = spark.read.parquet(model_dir).toPandas().set_index("term")["coefficient"]
     feats = ["score", "predicted_beta", "specific_risk", "size", "value"]
-    train = rows[pd.to_datetime(rows.date) <= pd.Timestamp("2018-01-01")].dropna(subset=feats + ["next_return"])
-    if len(train) > 10:
-        A = np.column_stack([np.ones(len(train)), train[feats].to_numpy(float)])
-        coef = np.linalg.lstsq(A, train["next_return"].to_numpy(), rcond=None)[0]
-        assert stored.loc["intercept", "coefficient"] == pytest.approx(coef[0], rel=1e-6)
-    test = rows[pd.to_datetime(rows.date) > pd.Timestamp("2018-01-01")].dropna(subset=feats)
-    assert len(preds) == len(test)
+    train = rows[rows.date <= cutoff].dropna(subset=feats + ["next_return"])
+    assert len(train) > 1000
+    A = np.column_stack([np.ones(len(train)), train[feats].to_numpy(float)])
+    coef = np.linalg.lstsq(A, train["next_return"].to_numpy(), rcond=None)[0]
+    assert [stored[term] for term in ("intercept", *feats)] == pytest.approx(list(coef), rel=1e-6, abs=1e-10)
+    test = rows[rows.date > cutoff].dropna(subset=feats)
+    both = preds.merge(test, on=["date", "barrid"])
+    assert len(both) == len(preds) == len(test) > 0
+    want = coef[0] + both[feats].to_numpy(float) @ coef[1:]
+    assert np.allclose(both["predicted_return"], want, rtol=1e-6, atol=1e-10)
 
 
 def test_command_line_writes_the_signal(spark):
