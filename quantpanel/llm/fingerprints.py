@@ -1,4 +1,4 @@
-"""SimHash fingerprints of texts, their likeness, and all pairs within a Hamming radius.
+"""SimHash fingerprints of texts, their likeness, and all that lie within a Hamming radius of each other.
 
 A text's terms are its pairs of neighbouring words. Each term's 64-bit hash votes
 on every bit with the term's weight, its letters: long words are rare and say
@@ -15,10 +15,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantpanel.sources.sinks import materialize
+
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 LOW_HALVES = 0x0000000100000001
 BITS = 64
+ROWS_PER_TILE = 2_048
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -31,6 +34,11 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lpad(F.lower(F.hex(fingerprint)), 16, "0")
 
 
+def from_hex(digits: Column) -> Column:
+    """The fingerprint that 16 hex digits stand for, as a signed number."""
+    return F.conv(digits, 16, -10).cast("long")
+
+
 def simhash(texts: DataFrame, keys: list[str], text: str, out: str = "fingerprint") -> DataFrame:
     """One row per ``keys`` (which must tell rows apart) with the fingerprint of ``text``.
 
@@ -65,31 +73,67 @@ def simhash(texts: DataFrame, keys: list[str], text: str, out: str = "fingerprin
     return summed.select(*keys, fingerprint.alias(out))
 
 
-def near_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, column: str = "fingerprint") -> DataFrame:
-    """All pairs ``left < right`` of distinct fingerprints that differ in 1 to ``radius`` bits.
+def table_masks(radius: int, blocks: int) -> list[int]:
+    """One bit mask for each permuted table: every choice of the blocks on which its keys agree, as signed numbers.
 
-    The bits are cut into ``blocks`` blocks. Two fingerprints within the radius
-    agree on at least ``blocks - radius`` of them, so there is one table for each
-    choice of that many blocks, keyed by their bits.
+    Two fingerprints within the radius differ in at most ``radius`` of the blocks, so they agree in at least one table.
     """
     if not 0 < radius < blocks:
         raise ValueError("the radius must be at least 1 and below the number of blocks")
     edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
-    masks = []
-    for chosen in combinations(range(blocks), blocks - radius):
-        mask = sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen)
-        masks.append(mask - (1 << BITS) if mask >= 1 << (BITS - 1) else mask)
+    masks = [sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen) for chosen in combinations(range(blocks), blocks - radius)]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+
+
+def _near_in_tables(classes: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """``left, right, copies, bits`` for distinct fingerprints within the radius, each ordered pair once.
+
+    ``classes`` has a distinct ``fingerprint`` and its ``copies``. A block with many fingerprints is
+    cut into tiles, and any two tiles meet in a place of their own. A pair that shares
+    several tables counts in the first of them.
+    """
+    masks = table_masks(radius, blocks)
     tables = F.array(*[F.lit(m).cast("long") for m in masks])
-    distinct = fingerprints.select(F.col(column).alias("left")).where("left is not null").distinct()
-    keyed = distinct.select("left", F.posexplode(tables).alias("table", "mask")).select(
-        "left", "table", F.col("left").bitwiseAND(F.col("mask")).alias("block")
+    keyed = materialize(
+        classes.select("fingerprint", "copies", F.posexplode(tables).alias("table", "mask"))
+        .select("fingerprint", "copies", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")),
+        "block_tables",
+    )
+    shared = keyed.groupBy("table", "block").agg(F.count("*").alias("n")).where("n > 1").select(
+        "table", "block", F.ceil(F.col("n") / ROWS_PER_TILE).cast("int").alias("tiles")
     )
-    other = keyed.withColumnRenamed("left", "right")
-    differing = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
+    tiled = keyed.join(shared, ["table", "block"]).withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    left = tiled.select("table", "block", F.col("own").alias("row"), others.alias("column"), F.col("fingerprint").alias("left"))
+    right = tiled.select("table", "block", others.alias("row"), F.col("own").alias("column"), F.col("fingerprint").alias("right"), "copies")
+    differing = F.col("left").bitwiseXOR(F.col("right"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(F.lit(m).cast("long")) == 0, i) for i, m in enumerate(masks)])
     return (
-        keyed.join(other, ["table", "block"]).where((F.col("left") < F.col("right")) & (differing <= radius))
-        .select("left", "right", differing.alias("bits")).distinct()
+        left.join(right, ["table", "block", "row", "column"])
+        .where((F.bit_count(differing) <= radius) & (F.col("left") != F.col("right")) & (first == F.col("table")))
+        .select("left", "right", "copies", F.bit_count(differing).alias("bits"))
+    )
+
+
+def near_pairs(fingerprints: DataFrame, radius: int = 3, blocks: int = 6, column: str = "fingerprint") -> DataFrame:
+    """All pairs ``left < right`` of distinct fingerprints that differ in 1 to ``radius`` bits; null ones are left out."""
+    classes = fingerprints.select(F.col(column).alias("fingerprint")).where("fingerprint is not null").distinct()
+    return _near_in_tables(classes.withColumn("copies", F.lit(1)), radius, blocks).where("left < right").select("left", "right", "bits")
+
+
+def with_near_count(rows: DataFrame, radius: int = 3, blocks: int = 6, column: str = "fingerprint", out: str = "n_near") -> DataFrame:
+    """Each row with the number of other rows whose fingerprint differs from its own in at most ``radius`` bits.
+
+    Equal fingerprints are counted once for all their rows, and pairs are summed where they are
+    found, never stored. A null fingerprint gets a null count. ``rows`` is read twice: store it first if it is costly.
+    """
+    classes = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("fingerprint")).agg(F.count("*").alias("copies"))
+    classes = materialize(classes, "fingerprint_classes")
+    near = _near_in_tables(classes, radius, blocks).groupBy(F.col("left").alias("fingerprint")).agg(F.sum("copies").alias("near"))
+    counts = classes.join(near, "fingerprint", "left").select(
+        F.col("fingerprint").alias(column), (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias(out)
     )
+    return rows.join(materialize(counts, "near_counts"), column, "left").select(*rows.columns, out)
 
 
 def _bucket_heads(docs: DataFrame, buckets: int) -> tuple[Column, DataFrame]:
@@ -179,4 +223,4 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
 
 
-__all__ = ["as_hex", "edited_fingerprints", "likeness", "near_pairs", "simhash", "with_next_document"]
+__all__ = ["as_hex", "edited_fingerprints", "from_hex", "likeness", "near_pairs", "simhash", "table_masks", "with_near_count", "with_next_document"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantpanel.llm.bpe import encode_documents
-from quantpanel.llm.fingerprints import as_hex, edited_fingerprints
+from quantpanel.llm.fingerprints import as_hex, edited_fingerprints, from_hex, with_near_count
 from quantpanel.llm.line_dedup import drop_repeated_lines
 from quantpanel.llm.near_dedup import near_duplicates
 from quantpanel.llm.neighbours import nearest_neighbours
@@ -17,6 +17,7 @@ from quantpanel.llm.sharding import shard_rows
 from quantpanel.llm.tables import read_documents, tokenizer_file
 from quantpanel.llm.token_counts import count_tokens
 from quantpanel.llm.top_scores import highest_scores
+from quantpanel.sources.sinks import materialize
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,8 +59,9 @@ def encoding_digests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness."""
-    return edited_fingerprints(read_documents(spark, tables))
+    """Fingerprints of every document and of an edited copy, their likeness, and how many other documents are near it."""
+    prints = materialize(edited_fingerprints(read_documents(spark, tables)), "edited_fingerprints")
+    return with_near_count(prints.withColumn("_print", from_hex(F.col("fingerprint"))), column="_print").drop("_print")
 
 
 def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

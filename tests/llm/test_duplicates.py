@@ -9,9 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each
-from quantpanel.llm import near_dedup
+from quantpanel.llm import fingerprints, near_dedup
 from quantpanel.llm.components import connected_components
-from quantpanel.llm.fingerprints import edited_fingerprints, near_pairs
+from quantpanel.llm.fingerprints import as_hex, edited_fingerprints, from_hex, near_pairs, with_near_count
 from quantpanel.llm.line_dedup import drop_repeated_lines
 from quantpanel.llm.near_dedup import fingerprint, near_duplicates
 
@@ -69,7 +69,7 @@ def test_larger_inputs_get_more_blocks():
     assert [near_dedup.block_count(n, 4) for n in (0, 1 << 20, 1 << 26, 1 << 34)] == [6, 6, 7, 8]
 
 
-def test_block_tables_find_every_pair_within_the_radius(spark):
+def test_block_tables_find_every_pair_within_the_radius(spark, monkeypatch):
     random = np.random.default_rng(6)
     base = random.integers(-(1 << 63), (1 << 63) - 1, 60)
     prints = {int(b) for b in base}
@@ -80,7 +80,16 @@ def test_block_tables_find_every_pair_within_the_radius(spark):
             prints.add(value - (1 << 64) if value >> 63 else value)
     table = spark.createDataFrame([(p,) for p in prints] + [(None,)], "fingerprint long")
     got = {(r["left"], r["right"]) for r in near_pairs(table, 3).collect()}
-    assert got == {(a, b) for a in prints for b in prints if a < b and bin((a ^ b) & (1 << 64) - 1).count("1") <= 3}
+    near = lambda a, b: bin((a ^ b) & (1 << 64) - 1).count("1") <= 3
+    assert got == {(a, b) for a in prints for b in prints if a < b and near(a, b)}
+    # Small tiles split every shared block; a third of the rows are copies of one fingerprint.
+    monkeypatch.setattr(fingerprints, "ROWS_PER_TILE", 2)
+    rows = [*prints, *[min(prints)] * (len(prints) // 2)]
+    table = spark.createDataFrame([(i, p, "x") for i, p in enumerate([*rows, None])], "id long, fingerprint long, copies string")
+    counts = {r["id"]: r["n_near"] for r in with_near_count(table).collect()}
+    assert counts == {i: sum(near(p, q) for q in rows) - 1 for i, p in enumerate(rows)} | {len(rows): None}
+    assert table.where(from_hex(as_hex(F.col("fingerprint"))) != F.col("fingerprint")).count() == 0
+    assert with_near_count(table.where("false")).count() == 0
 
 
 def plain_fingerprint(text, size=4):
