@@ -15,9 +15,12 @@ import argparse
 import os
 import sys
 
-from quantpanel.plans import backtests, ingest, portfolios, reports, research
+from pyspark.sql import SparkSession
+
+from quantpanel.plans import backtests, ingest, portfolios, reports, research, studies
 from quantpanel.session import get_session
 from quantpanel.sources.panel import read_signal, write_signal
+from quantpanel.sources.sinks import temporary_tables
 
 TABLE_JOBS = {
     "panel-integrity": ingest.check_panel_integrity,
@@ -31,6 +34,7 @@ TABLE_JOBS = {
     "factor-regression": portfolios.factor_regression,
     "research-report": reports.research_report,
     "window-sweep": research.signal_window_sweep,
+    "confidence-intervals": studies.sharpe_confidence_intervals,
 }
 
 REPORT_JOBS = {
@@ -39,22 +43,8 @@ REPORT_JOBS = {
 }
 
 
-def main(argv: list[str] | None = None) -> int:
-    """Run one job and store its output; returns the exit status."""
-    parser = argparse.ArgumentParser(prog="quantpanel", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(["signal", "backtest", "configured-backtests", "check-weights", *TABLE_JOBS, *REPORT_JOBS]))
-    parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
-    parser.add_argument("--out", required=True, help="output path")
-    parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
-    parser.add_argument("--signal-name", help="run this signal's submitted backtests, not those of the trailing-return signal (configured-backtests)")
-    parser.add_argument("--gamma", type=float, default=50.0, help="risk aversion for backtest, above 0")
-    parser.add_argument(
-        "--constraints", default="ZeroBeta,ZeroInvestment", help="comma-separated constraints for backtest, or empty"
-    )
-    parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
-    parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
-    args = parser.parse_args(argv)
-    spark = get_session(f"quantpanel {args.job}")
+def run_job(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run the job that the arguments name and store its output; returns the exit status."""
     if args.job == "signal":
         write_signal(research.create_trailing_return_signal(spark, args.tables), args.out)
     elif args.job == "backtest":
@@ -81,5 +71,25 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def main(argv: list[str] | None = None) -> int:
+    """Run one job and store its output; returns the exit status."""
+    parser = argparse.ArgumentParser(prog="quantpanel", description=__doc__.splitlines()[0])
+    parser.add_argument("job", choices=sorted(["signal", "backtest", "configured-backtests", "check-weights", *TABLE_JOBS, *REPORT_JOBS]))
+    parser.add_argument("--tables", required=True, help="folder holding asset_days.parquet and the other tables")
+    parser.add_argument("--out", required=True, help="output path")
+    parser.add_argument("--signal", help="stored signal table to use instead of building one (backtest, signal-report)")
+    parser.add_argument("--signal-name", help="run this signal's submitted backtests, not those of the trailing-return signal (configured-backtests)")
+    parser.add_argument("--gamma", type=float, default=50.0, help="risk aversion for backtest, above 0")
+    parser.add_argument(
+        "--constraints", default="ZeroBeta,ZeroInvestment", help="comma-separated constraints for backtest, or empty"
+    )
+    parser.add_argument("--bins", type=int, default=5, help="quantile portfolios for signal-report, 2 to 10")
+    parser.add_argument("--sample", default="full", choices=["full", "in", "out"], help="sample for reports")
+    args = parser.parse_args(argv)
+    spark = get_session(f"quantpanel {args.job}")
+    with temporary_tables(spark):
+        return run_job(spark, args)
+
+
 if __name__ == "__main__":
     sys.exit(main())

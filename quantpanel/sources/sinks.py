@@ -11,12 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_SCRATCH: dict[int, str] = {}
+_OPEN_BLOCKS: list[list[str]] = []
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,13 +54,16 @@ def materialize(df: DataFrame, name: str, scratch: list[str] | None = None) -> D
 
     Cuts the lineage, so a lost executor recomputes from the stored table, not
     from the raw inputs. When ``scratch`` is given the folder is recorded there,
-    so the caller can remove it with :func:`remove_scratch` once done.
+    so the caller can remove it with :func:`remove_scratch` once done. Otherwise it
+    stays until the surrounding :func:`temporary_tables` block ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    if scratch is None and _OPEN_BLOCKS:
+        scratch = _OPEN_BLOCKS[-1]
     if scratch is not None:
         scratch.append(path)
+    df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -71,6 +76,21 @@ def remove_scratch(spark: SparkSession, scratch: list[str]) -> None:
         hpath.getFileSystem(conf).delete(hpath, True)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the jobs run within the block when it ends, also after an error.
+
+    The jobs' results read those tables, so store or collect them inside the block.
+    """
+    made: list[str] = []
+    _OPEN_BLOCKS.append(made)
+    try:
+        yield
+    finally:
+        _OPEN_BLOCKS.remove(made)
+        remove_scratch(spark, made)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a whole table, replacing any earlier one."""
     writer = df.write.mode("overwrite")
@@ -169,6 +189,7 @@ __all__ = [
     "remove_scratch",
     "replace_partitions",
     "store_tables",
+    "temporary_tables",
     "work_dir",
     "write_table",
 ]

@@ -32,6 +32,17 @@ def test_a_stopped_partition_swap_is_finished_later(spark, monkeypatch):
     assert stored == sorted([i for i in range(30) if i % 3 != 1] + [i + 100 for i in range(30) if i % 3 == 1])
 
 
+def test_intermediate_tables_go_when_their_block_ends(spark):
+    before = sinks.materialize(spark.range(3), "kept")
+    with pytest.raises(ValueError), sinks.temporary_tables(spark):
+        inside = sinks.materialize(spark.range(5), "dropped")
+        files = inside.inputFiles()
+        assert inside.count() == 5
+        raise ValueError
+    assert files and not any(sinks.path_exists(spark, os.path.dirname(f)) for f in files)
+    assert before.count() == 3
+
+
 def test_weight_check_fails_the_command_on_a_violation(spark):
     out = os.path.join(tempfile.mkdtemp(), "violations")
     status = main(["check-weights", "--tables", data_dir("sf0.01"), "--out", out])

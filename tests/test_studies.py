@@ -123,3 +123,23 @@ def test_quarantined_weights_carry_their_reason(spark):
     distinct = spark.read.parquet(os.path.join(data_dir("odd"), "run_weights.parquet")).distinct().count()
     assert clean + stored.where("status = 'quarantine'").count() == distinct
     assert stored.where("(status = 'quarantine') <> (reason is not null)").count() == 0
+
+
+def test_weights_bad_for_two_reasons_carry_the_first(spark, tmp_path):
+    day, later = dt.date(2020, 1, 2), dt.date(2021, 1, 4)
+    # Made-up weights: run 1 and asset A are known, the run's window is the year 2020.
+    weights = {
+        (1, day, "A", 0.5): None, (9, day, "A", None): "null_weight", (1, day, "A", float("nan")): "null_weight",
+        (9, later, "X", 0.1): "unknown_run", (1, later, "X", 0.1): "outside_window", (1, day, "X", 0.1): "unknown_asset",
+    }
+    tables = {
+        "run_weights": (list(weights), "run_id long, date date, barrid string, weight double"),
+        "backtest_runs": ([(1, dt.date(2020, 1, 1), dt.date(2020, 12, 31))], "run_id long, start_date date, end_date date"),
+        "asset_days": ([(day, "A")], "date date, barrid string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = str(tmp_path / "ingested")
+    assert ingest.ingest_run_weights(spark, str(tmp_path), out).count() == 1
+    reasons = sorted(str(r["reason"]) for r in spark.read.parquet(out).collect())
+    assert reasons == sorted(map(str, weights.values()))
