@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.sql import functions as F
 
 from quantpanel.functions.columns import utc_day
+from quantpanel.operators.performance import attach_next_returns, portfolio_returns
 from quantpanel.operators.quality import lag_days
 from quantpanel.plans.ingest import (
     RECORD_COLUMNS,
@@ -30,7 +31,7 @@ from quantpanel.plans.ingest import (
 )
 from quantpanel.plans.live_signal import read_live_signal, refresh_signal
 from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, with_partition
-from quantpanel.sources.sinks import fresh_dir, path_exists, write_table
+from quantpanel.sources.sinks import fresh_dir, list_partition_values, path_exists, replace_partitions, write_table
 from quantpanel.sources.tables import path_of
 
 
@@ -229,37 +230,48 @@ def delivery_counts_view(totals: DataFrame) -> DataFrame:
     )
 
 
-def _returns_for(
-    spark: SparkSession, weights_table: str, panel_table: str, run_dates: DataFrame
-) -> DataFrame:
-    """Portfolio returns of the given ``(run_id, date)`` pairs from the stored tables.
+ASSET_MONTHS = StructType(
+    [StructField("barrid", StringType()), StructField("first_return", DoubleType()), StructField("last_date", DateType())]
+)
 
-    Only the weight months holding those dates are read, and panel months from
-    the earliest of them on (an asset's next row can lie in a later month).
-    """
-    months = sorted(r["m"] for r in run_dates.select(month_key().alias("m")).distinct().collect())
-    if not months:
-        return spark.createDataFrame([], "run_id bigint, date date, return double")
-    weights = (
-        spark.read.parquet(weights_table)
-        .where(F.col(STORE_PARTITION).isin(months))
-        .drop(STORE_PARTITION)
-        .join(run_dates, ["run_id", "date"], "left_semi")
-        .where(F.col("weight").isNotNull())
+
+def _stored_months(spark: SparkSession, table: str, schema: StructType, months: list[int] | None) -> DataFrame:
+    """The rows of some months of a keyed table (of all without ``months``), the month included."""
+    rows = spark.read.schema(with_partition(schema, STORE_PARTITION)).parquet(table)
+    return rows if months is None else rows.where(F.col(STORE_PARTITION).isin(months))
+
+
+def _store_asset_months(spark: SparkSession, panel_table: str, months_table: str, months: list[int]) -> None:
+    """Keep each asset's first return and last date of every month, after the panel's ``months`` changed."""
+    built = bool(list_partition_values(spark, months_table, STORE_PARTITION))
+    ret = F.nanvl("return", F.lit(None).cast("double"))
+    edges = _stored_months(spark, panel_table, ASSET_DAYS, months if built else None).groupBy("barrid", STORE_PARTITION).agg(
+        F.min_by(ret, "date").alias("first_return"), F.max("date").alias("last_date")
     )
-    held = weights.select("barrid").distinct()
-    panel = (
-        spark.read.schema(with_partition(ASSET_DAYS, STORE_PARTITION))
-        .parquet(panel_table)
-        .where(F.col(STORE_PARTITION) >= months[0])
-        .drop(STORE_PARTITION)
-        .join(held, "barrid", "left_semi")
+    replace_partitions(edges, months_table, [STORE_PARTITION], reads_target=False)
+
+
+def _linked_days(spark: SparkSession, panel_table: str, months_table: str, months: list[int]) -> DataFrame:
+    """``date, barrid, previous_date, next_return`` of the panel rows in ``months``.
+
+    Neighbours in other months come from the table of asset months, so no other panel month is read.
+    """
+    by_month = Window.partitionBy("barrid").orderBy(STORE_PARTITION)
+    around = spark.read.schema(with_partition(ASSET_MONTHS, STORE_PARTITION)).parquet(months_table).select(
+        "barrid", STORE_PARTITION, F.lag("last_date").over(by_month).alias("_before"), F.lead("first_return").over(by_month).alias("_after")
+    ).where(F.col(STORE_PARTITION).isin(months))
+    within = Window.partitionBy("barrid", STORE_PARTITION).orderBy("date")
+    ret = F.nanvl("return", F.lit(None).cast("double"))
+    following = F.when(F.lead("date").over(within).isNull(), F.col("_after")).otherwise(F.lead(ret).over(within))
+    return _stored_months(spark, panel_table, ASSET_DAYS, months).join(around, ["barrid", STORE_PARTITION]).select(
+        "date", "barrid", F.coalesce(F.lag("date").over(within), "_before").alias("previous_date"), (following / 100).alias("next_return")
     )
-    order = Window.partitionBy("barrid").orderBy("date")
-    ret = F.nanvl(F.col("return"), F.lit(None).cast("double"))
-    fwd = panel.select("date", "barrid", (F.lead(ret).over(order) / 100).alias("next_return"))
-    contrib = F.col("weight") * F.coalesce(F.col("next_return"), F.lit(0.0))
-    return weights.join(fwd, ["date", "barrid"], "left").groupBy("run_id", "date").agg(F.sum(contrib).alias("return"))
+
+
+def _returns_of(weights: DataFrame, days: DataFrame) -> DataFrame:
+    """Portfolio returns of stored weights whose months ``days`` covers."""
+    held = weights.where(F.col("weight").isNotNull()).select("run_id", "date", "barrid", "weight")
+    return portfolio_returns(attach_next_returns(held, days))
 
 
 def _store_returns(returns: DataFrame, table: str) -> None:
@@ -277,17 +289,21 @@ def stream_returns(
 
     A weights batch recomputes its own run days. A panel batch changes the next
     return of each record's asset on its previous date, so it recomputes every
-    stored run day on those dates and on the records' own dates.
+    stored run day on those dates and on the records' own dates. Only the months of
+    these dates are read.
     """
     panel_table = os.path.join(store_dir, "panel")
+    months_table = os.path.join(store_dir, "asset_months")
     weights_table = os.path.join(store_dir, "weights")
     returns_table = os.path.join(store_dir, "returns")
 
     def on_weights(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_latest(batch.withColumn("_batch", F.lit(batch_id)), weights_table, ("run_id", "date", "barrid"), "_batch")
-        if path_exists(session, panel_table):
-            returns = _returns_for(session, weights_table, panel_table, batch.select("run_id", "date").distinct())
+        months = merge_latest(batch.withColumn("_batch", F.lit(batch_id)), weights_table, ("run_id", "date", "barrid"), "_batch")
+        if path_exists(session, months_table):
+            weights = _stored_months(session, weights_table, RUN_WEIGHTS, months)
+            touched = weights.join(batch.select("run_id", "date").distinct(), ["run_id", "date"], "left_semi")
+            returns = _returns_of(touched, _linked_days(session, panel_table, months_table, months))
         else:
             # Nothing is known of any asset yet; panel records will replace the days they touch.
             returns = batch.where("weight is not null").select("run_id", "date", F.lit(0.0).alias("return")).distinct()
@@ -295,26 +311,19 @@ def stream_returns(
 
     def on_panel(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_latest(batch, panel_table)
+        months = merge_latest(batch, panel_table)
+        _store_asset_months(session, panel_table, months_table, months)
         if not path_exists(session, weights_table):
             return
-        keys = batch.select("date", "barrid").distinct()
-        stored = (
-            read_keyed(session, panel_table, ASSET_DAYS)
-            .select("date", "barrid")
-            .join(keys.select("barrid").distinct(), "barrid", "left_semi")
-        )
-        order = Window.partitionBy("barrid").orderBy("date")
-        before = (
-            stored.withColumn("_prev", F.lag("date").over(order))
-            .join(keys, ["date", "barrid"], "left_semi")
-            .select(F.col("_prev").alias("date"))
-            .where(F.col("date").isNotNull())
+        changed = _linked_days(session, panel_table, months_table, months).join(
+            batch.select("date", "barrid").distinct(), ["date", "barrid"], "left_semi"
         )
-        dates = keys.select("date").unionByName(before).distinct()
-        weights = session.read.parquet(weights_table).select("run_id", "date")
-        run_dates = weights.join(dates, "date", "left_semi").distinct()
-        _store_returns(_returns_for(session, weights_table, panel_table, run_dates), returns_table)
+        # No more dates than the calendar has.
+        found = changed.select(F.explode(F.array("date", "previous_date")).alias("date")).where("date is not null").distinct()
+        dates = [r["date"] for r in found.collect()]
+        months = sorted({d.year * 100 + d.month for d in dates})
+        weights = _stored_months(session, weights_table, RUN_WEIGHTS, months).where(F.col("date").isin(dates))
+        _store_returns(_returns_of(weights, _linked_days(session, panel_table, months_table, months)), returns_table)
 
     run_until_caught_up(
         read_stream(spark, weights_source, RUN_WEIGHTS, max_files), on_weights, os.path.join(store_dir, "checkpoint_weights")
