@@ -31,7 +31,7 @@ from quantpanel.plans.ingest import (
 )
 from quantpanel.plans.live_signal import read_live_signal, refresh_signal
 from quantpanel.sources.schemas import ASSET_DAYS, RUN_WEIGHTS, with_partition
-from quantpanel.sources.sinks import fresh_dir, list_partition_values, path_exists, replace_partitions, write_table
+from quantpanel.sources.sinks import fresh_dir, list_partition_values, path_exists, replace_partitions, write_note, write_table
 from quantpanel.sources.tables import path_of
 
 
@@ -132,40 +132,33 @@ def stream_signal_by_period(
     """
     reports = os.path.join(store_dir, "reports")
     start_of = F.trunc(utc_day("loaded_at"), period)
-    next_start = {"quarter": "3 months", "month": "1 month", "week": "7 days"}[period]
+
+    def stored_reports(session: SparkSession) -> DataFrame:
+        # A report that was stopped half-way is no row.
+        return session.read.schema(BATCH_REPORT).option("mode", "DROPMALFORMED").json(reports)
 
     def handle(batch: DataFrame, micro_batch: int) -> None:
         session = batch.sparkSession
         done = set()
         if path_exists(session, reports):
-            stored = session.read.schema(BATCH_REPORT).parquet(os.path.join(reports, "*"))
-            done = {r["batch_start"] for r in stored.where(F.col("micro_batch") == micro_batch).collect()}
-        periods = batch.groupBy(start_of.alias("start")).agg(F.count("*").alias("records")).select(
-            "start", "records", F.unix_date("start").alias("first"), F.expr(f"unix_date(date(start + interval {next_start}))").alias("last")
-        )
-        for row in sorted(periods.collect()):
-            if row["start"] in done:
+            done = {r["batch_start"] for r in stored_reports(session).where(F.col("micro_batch") == micro_batch).collect()}
+        # Cut once, so that each period reads only its own records.
+        incoming = os.path.join(store_dir, "incoming", str(micro_batch))
+        write_table(batch.withColumn("start", start_of), incoming, ["start"])
+        counts = session.read.schema("loaded_at timestamp, start date").parquet(incoming).groupBy("start").count()
+        for start, records in sorted(tuple(r) for r in counts.collect()):
+            if start in done:
                 continue
-            # A range of the column itself reaches the scan, which so reads only this period.
-            first, last = (F.timestamp_micros(F.lit(row[c] * 86_400_000_000)) for c in ("first", "last"))
-            signal = refresh_signal(session, batch.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < last)), store_dir)
-            state = signal.agg(
-                F.lit(row["start"]).alias("batch_start"),
-                F.lit(row["records"]).alias("records"),
-                F.count("*").alias("signal_rows"),
-                F.count_distinct("date").alias("signal_dates"),
-                F.avg(F.abs("signal")).alias("mean_abs_signal"),
-                F.avg(F.abs("alpha")).alias("mean_abs_alpha"),
-                F.lit(micro_batch).cast("long").alias("micro_batch"),
-            )
-            write_table(state, os.path.join(reports, f"{micro_batch}-{row['start']}"))
+            state = refresh_signal(session, session.read.schema(ASSET_DAYS).parquet(os.path.join(incoming, f"start={start}")), store_dir)
+            report = {"batch_start": str(start), "records": records, **state, "micro_batch": micro_batch}
+            write_note(session, os.path.join(reports, f"{micro_batch}-{start}.json"), report)
 
     run_until_caught_up(read_stream(spark, source, max_files=max_files), handle, os.path.join(store_dir, "checkpoint"))
     if not path_exists(spark, reports):
         return spark.createDataFrame([], BATCH_REPORT).drop("micro_batch")
     figures = ["signal_rows", "signal_dates", "mean_abs_signal", "mean_abs_alpha"]
     return (
-        spark.read.schema(BATCH_REPORT).parquet(os.path.join(reports, "*")).groupBy("batch_start")
+        stored_reports(spark).groupBy("batch_start")
         .agg(F.sum("records").alias("records"), F.max_by(F.struct(*figures), "micro_batch").alias("state"))
         .select("batch_start", "records", "state.*")
     )

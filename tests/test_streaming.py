@@ -199,3 +199,17 @@ def test_signal_by_quarter_equals_full_builds_also_after_a_stop(spark, monkeypat
         for figure, column in (("mean_abs_signal", "signal"), ("mean_abs_alpha", "alpha")):
             assert row[figure] is None if signal.empty else np.isclose(row[figure], signal[column].abs().mean(), rtol=1e-9)
     assert got[starts[6]]["signal_rows"] > 0
+
+
+def test_an_update_of_the_signal_takes_few_jobs(spark):
+    raw = spark.read.schema(ASSET_DAYS).parquet(os.path.join(data_dir("sf0.01"), "asset_days.parquet"))
+    store = tempfile.mkdtemp(prefix="few-jobs-")
+    last = F.lit(raw.agg(F.max("loaded_at")).first()[0] - dt.timedelta(days=90))
+    live_signal.refresh_signal(spark, raw.where(F.col("loaded_at") <= last), store)
+    context = spark.sparkContext
+    try:
+        context.setJobGroup("one-update", "one update")
+        live_signal.refresh_signal(spark, raw.where(F.col("loaded_at") > last), store)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("one-update")) <= 12
